@@ -114,21 +114,21 @@ def _px(system: str, code: str) -> str:
     )
 
 
-def _px_union() -> str:
+def px_union_sql(carry: str = "medpar_id, ltst_clm_acrtn_dt") -> str:
     slots = facts.STAY_PX_GROUP.slots
     parts = []
     for i, (code, version, date) in enumerate(slots, start=1):
         earlier = [f"CASE WHEN {c} IS NOT NULL THEN {d} END" for c, _, d in reversed(slots[: i - 1])]
         start = "coalesce(" + ", ".join([date, *earlier, "admsn_dt"]) + ")"
         parts.append(
-            f"SELECT medpar_id, ltst_clm_acrtn_dt, {i} AS slot, {_px(version, code)} AS concept_cd,"
+            f"SELECT {carry}, {i} AS slot, {_px(version, code)} AS concept_cd,"
             f" 'PX_SOURCE:CL' AS modifier_cd, CAST({start} AS TIMESTAMP) AS start_date"
             f" FROM inpatient_stays WHERE {code} IS NOT NULL AND {_px(version, code)} IS NOT NULL"
         )
     return "\nUNION ALL\n".join(parts)
 
 
-STAY_PROCEDURE_FACTS_SQL = _px_union()
+STAY_PROCEDURE_FACTS_SQL = px_union_sql()
 
 CARRIER_LINE_FACTS_SQL = f"""
 WITH l AS (SELECT *, coalesce(prf_physn_npi, '@') AS provider_id, CAST(clm_thru_dt AS TIMESTAMP) AS thru
