@@ -63,3 +63,41 @@ def attach_patients(facts: DataFrame, mapping: DataFrame, id_col: str = "bene_id
     if "provider_id" in out.columns:
         out = out.withColumn("provider_id", F.coalesce(F.col("provider_id"), F.lit(NONE)))
     return out
+
+
+def key_facts(facts: DataFrame, stays: DataFrame, patients: DataFrame) -> DataFrame:
+    """Attach ``encounter_num`` and ``patient_num`` to facts in the common load shape.
+
+    Facts with their own stay id take the stay's number; the others take the encounter of their
+    person-day (a containing stay, else a stable day encounter). Only distinct person-days go through the
+    range join. ``patients`` maps ``bene_id`` to ``patient_num``; facts of unmapped people drop.
+    """
+    numbers = stay_encounter_numbers(stays)
+    own = facts.where(F.col("stay_id").isNotNull()).join(
+        numbers.select(F.col("medpar_id").alias("stay_id"), "encounter_num"), "stay_id", "left"
+    )
+    other = facts.where(F.col("stay_id").isNull()).withColumn("day", F.to_date("start_date"))
+    days = attach_day_encounters(other.select("bene_id", "day"), stays, numbers)
+    other = other.join(days, ["bene_id", "day"], "left").drop("day")
+    keyed = own.unionByName(other)
+    return keyed.join(patients.select("bene_id", "patient_num"), "bene_id").withColumn(
+        "instance_num", F.col("src_ix") * 1000 + F.col("position")
+    )
+
+
+def gate_null_start(facts: DataFrame, max_share: float = 0.01):
+    """Share of facts without a start date; returns ``(kept facts, report row, passed)``.
+
+    The counts come from one aggregate over the facts; facts without a start are dropped when the share
+    is at most ``max_share``, otherwise the upload must be refused.
+    """
+    row = facts.agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(F.col("start_date").isNull()).alias("null_start")
+    ).first()
+    total, missing = int(row["total"]), int(row["null_start"])
+    share = (missing / total) if total else 0.0
+    passed = share <= max_share
+    report = facts.sparkSession.createDataFrame(
+        [(total, missing, share, passed)], "total long, null_start long, share double, passed boolean"
+    )
+    return facts.where(F.col("start_date").isNotNull()), report, passed

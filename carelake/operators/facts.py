@@ -248,40 +248,49 @@ def bene_summary_facts(summary: DataFrame, spec: TableSpec = BENE_SUMMARY_SPEC)
     return emit(summary, carry, plain_candidates(summary, spec, start, end))
 
 
-def carrier_line_facts(lines: DataFrame) -> DataFrame:
-    """Claim lines to procedure, diagnosis, drug, code and amount facts; provider is the performing NPI."""
+def line_candidates() -> list[Column]:
+    """Candidate facts of a claim line: procedure, diagnosis, drug, modifier, place of service and amounts."""
     thru = as_midnight(F.col("clm_thru_dt"))
     px_start = as_midnight(F.coalesce(F.col("line_1st_expns_dt"), F.col("clm_thru_dt")))
-    candidates = [
-        fact(F.col("hcpcs_cd").isNotNull(), cpt_or_hcpcs(F.col("hcpcs_cd")), start=px_start),
+    return [
+        fact(F.col("hcpcs_cd").isNotNull(), cpt_or_hcpcs(F.col("hcpcs_cd")), start=px_start, position=0),
         fact(
             F.col("line_icd_dgns_cd").isNotNull(),
             dx_concept(F.col("line_icd_dgns_vrsn_cd"), F.col("line_icd_dgns_cd")),
             modifier=f"DX:LINE_ICD_DGNS{PDX_SUFFIX}",
             start=thru,
+            position=1,
         ),
-        fact(F.col("line_ndc_cd").isNotNull(), scheme_concept("NDC", F.col("line_ndc_cd")), start=thru),
+        fact(F.col("line_ndc_cd").isNotNull(), scheme_concept("NDC", F.col("line_ndc_cd")), start=thru, position=2),
         fact(F.col("hcpcs_1st_mdfr_cd").isNotNull(), scheme_concept("HCPCS_1ST_MDFR_CD", F.col("hcpcs_1st_mdfr_cd")),
-             start=thru),
+             start=thru, position=3),
         fact(F.col("line_place_of_srvc_cd").isNotNull(),
-             scheme_concept("LINE_PLACE_OF_SRVC_CD", F.col("line_place_of_srvc_cd")), start=thru),
+             scheme_concept("LINE_PLACE_OF_SRVC_CD", F.col("line_place_of_srvc_cd")), start=thru, position=4),
         fact(F.col("line_srvc_cnt").isNotNull(), F.lit("LINE_SRVC_CNT:"), valtype="N", tval=F.lit(NUMERIC_TVAL),
-             nval=F.col("line_srvc_cnt"), start=thru),
+             nval=F.col("line_srvc_cnt"), start=thru, position=5),
         fact(F.col("line_nch_pmt_amt").isNotNull(), F.lit("LINE_NCH_PMT_AMT:"), valtype="N",
-             tval=F.lit(NUMERIC_TVAL), nval=F.col("line_nch_pmt_amt"), start=thru),
+             tval=F.lit(NUMERIC_TVAL), nval=F.col("line_nch_pmt_amt"), start=thru, position=6),
     ]
+
+
+def carrier_line_facts(lines: DataFrame) -> DataFrame:
+    """Claim lines to procedure, diagnosis, drug, code and amount facts; provider is the performing NPI."""
     carry = ["clm_id", "line_num", "bene_id", F.coalesce(F.col("prf_physn_npi"), F.lit(NONE)).alias("provider_id")]
-    return emit(lines, carry, candidates)
+    return emit(lines, carry, line_candidates())
 
 
-def drug_fill_facts(fills: DataFrame) -> DataFrame:
-    """Prescription fills to a product fact and a fill-number fact, both carrying quantity and supply."""
+def fill_candidates() -> list[Column]:
+    """Candidate facts of a prescription fill: the product and the fill number, dated on the service day."""
     day = as_midnight(F.col("srvc_dt"))
-    candidates = [
+    return [
         fact(F.col("prod_srvc_id").isNotNull(), scheme_concept("NDC", F.col("prod_srvc_id")), start=day, end=day),
         fact(F.col("fill_num").isNotNull(), F.lit("FILL_NUM:"), valtype="N", tval=F.lit(NUMERIC_TVAL),
-             nval=F.col("fill_num"), start=day, end=day),
+             nval=F.col("fill_num"), start=day, end=day, position=1),
     ]
+
+
+def drug_fill_facts(fills: DataFrame) -> DataFrame:
+    """Prescription fills to a product fact and a fill-number fact, both carrying quantity and supply."""
     carry = [
         "pde_id",
         "bene_id",
@@ -289,9 +298,124 @@ def drug_fill_facts(fills: DataFrame) -> DataFrame:
         F.col("days_suply_num").cast("double").alias("confidence_num"),
         F.coalesce(F.col("prscrbr_id"), F.lit(NONE)).alias("provider_id"),
     ]
-    return emit(fills, carry, candidates)
+    return emit(fills, carry, fill_candidates())
 
 
 def lines_with_claim_dates(lines: DataFrame, claims: DataFrame) -> DataFrame:
     """Every claim line with its claim header's start date (null when the claim is absent)."""
     return lines.join(claims.select("clm_id", "clm_from_dt"), "clm_id", "left")
+
+
+# ---------------------------------------------------------------------------------------------------------
+# Whole-table fact loads: every table's facts in one common shape, ready for keys and audit columns.
+
+
+@dataclass(frozen=True)
+class LoadSpec:
+    """Roles of one claims table in the fact load.
+
+    ``key`` columns identify a source row; ``start``/``end``/``update`` give the fact dates; ``provider``
+    the provider column; ``stay`` the column holding the fact's own stay id, if any.
+    """
+
+    key: tuple[str, ...]
+    start: str | None
+    end: str | None
+    update: str | None
+    provider: str | None = None
+    stay: str | None = None
+    roles: tuple[str, ...] = ()
+    schemes: dict = field(default_factory=dict)
+    wide_text: tuple[str, ...] = ()
+
+
+def _slot_columns(groups) -> tuple[str, ...]:
+    cols = []
+    for g in groups:
+        for code, version, date in g.slots:
+            cols += [c for c in (code, version, date) if c]
+    return tuple(cols)
+
+
+_POA = tuple(f"poa_dgns_{n}_ind_cd" for n in range(1, 11))
+
+LOAD_SPECS = {
+    "bene_summary": LoadSpec(("bene_id", "bene_enrollmt_ref_yr"), None, "extract_dt", None, wide_text=("zip_cd",)),
+    "inpatient_stays": LoadSpec(
+        ("medpar_id", "ltst_clm_acrtn_dt"), "admsn_dt", "dschrg_dt", "ltst_clm_acrtn_dt", "org_npi_num", "medpar_id",
+        roles=_slot_columns(STAY_DX_GROUPS + (STAY_PX_GROUP,)) + _POA, schemes={"drg_cd": "MSDRG"},
+    ),
+    "carrier_claims": LoadSpec(
+        ("clm_id",), "clm_from_dt", "clm_thru_dt", "nch_wkly_proc_dt", roles=_slot_columns(CARRIER_DX_GROUPS)
+    ),
+    "carrier_lines": LoadSpec(("clm_id", "line_num"), "clm_thru_dt", "clm_thru_dt", "line_last_expns_dt", "prf_physn_npi"),
+    "drug_events": LoadSpec(("pde_id",), "srvc_dt", "srvc_dt", "srvc_dt", "prscrbr_id"),
+}
+
+LOAD_COLUMNS = [
+    "source_table", "bene_id", "stay_id", "src_ix", "position", "provider_id", "concept_cd", "modifier_cd",
+    "valtype_cd", "tval_char", "nval_num", "quantity_num", "confidence_num", "start_date", "end_date", "update_date",
+]
+
+
+def source_row_index(df: DataFrame, key: tuple[str, ...]) -> Column:
+    """Stable 48-bit index of a source row from its declared key (no shuffle, no numbering pass)."""
+    text = F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in key])
+    return F.conv(F.substring(F.md5(text), 1, 12), 16, 10).cast("long")
+
+
+def table_facts(name: str, df: DataFrame) -> DataFrame:
+    """All facts of one claims table in the common load shape (see :data:`LOAD_COLUMNS`), in one pass."""
+    spec = LOAD_SPECS[name]
+    src_df = df.withColumn("__src", source_row_index(df, spec.key))
+    end = as_midnight(F.col(spec.end)) if spec.end else None
+    if name == "bene_summary":
+        start = as_midnight(year_start(F.col("bene_enrollmt_ref_yr")))
+        candidates = plain_candidates(df, BENE_SUMMARY_SPEC, start, end)
+    elif name == "carrier_lines":
+        candidates = line_candidates()
+    elif name == "drug_events":
+        candidates = fill_candidates()
+    else:
+        start = as_midnight(F.col(spec.start))
+        roles = {*spec.key, spec.start, spec.end, spec.update, spec.provider, "bene_id", "extract_dt", *spec.roles}
+        plain_spec = TableSpec(roles=tuple(r for r in roles if r), wide_text=spec.wide_text, schemes=spec.schemes)
+        candidates = plain_candidates(df, plain_spec, start, end)
+        if name == "inpatient_stays":
+            candidates += diagnosis_candidates(df, STAY_DX_GROUPS, start, end, pdx_groups=("DGNS",))
+            candidates += procedure_candidates(df, STAY_PX_GROUP, F.col("admsn_dt"))
+        elif name == "carrier_claims":
+            candidates += diagnosis_candidates(df, CARRIER_DX_GROUPS, start, end)
+    carry = [
+        "bene_id",
+        "__src",
+        (F.coalesce(F.col(spec.provider), F.lit(NONE)) if spec.provider else F.lit(NONE)).alias("provider_id"),
+        (as_midnight(F.col(spec.update)) if spec.update else F.lit(None).cast("timestamp_ntz")).alias("update_date"),
+        (F.col(spec.stay) if spec.stay else F.lit(None).cast("string")).alias("stay_id"),
+    ]
+    if name == "drug_events":
+        carry += [F.col("qty_dspnsd_num").cast("double").alias("quantity_num"),
+                  F.col("days_suply_num").cast("double").alias("confidence_num")]
+    return _conform(emit(src_df, carry, candidates), name)
+
+
+def _conform(facts: DataFrame, name: str) -> DataFrame:
+    cols = {
+        "source_table": F.lit(name),
+        "bene_id": F.col("bene_id"),
+        "stay_id": F.col("stay_id"),
+        "src_ix": F.col("__src"),
+        "position": F.col("position"),
+        "provider_id": F.col("provider_id"),
+        "concept_cd": F.col("concept_cd"),
+        "modifier_cd": F.col("modifier_cd"),
+        "valtype_cd": F.col("valtype_cd"),
+        "tval_char": F.col("tval_char"),
+        "nval_num": F.col("nval_num"),
+        "quantity_num": F.col("quantity_num") if "quantity_num" in facts.columns else F.lit(None).cast("double"),
+        "confidence_num": F.col("confidence_num") if "confidence_num" in facts.columns else F.lit(None).cast("double"),
+        "start_date": F.col("start_date"),
+        "end_date": F.col("end_date"),
+        "update_date": F.col("update_date"),
+    }
+    return facts.select(*[cols[c].alias(c) for c in LOAD_COLUMNS])
