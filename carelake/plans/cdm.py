@@ -11,13 +11,28 @@ from carelake.operators import cdm
 from carelake.operators import dimensions as dims
 from carelake.operators import facts as fct
 from carelake.operators import terminology as term
+from carelake.functions.shape import conform
 from carelake.plans.terminology import diagnosis_facts, require_unique
 from carelake.session import work_dir
 from carelake.sources.store import write_new
 from carelake.sources.tables import read_table
 
 AS_OF = dt.date(2017, 1, 1)
-UPSERT_CUTOFF = dt.date(2015, 1, 1)
+
+# Released columns of the Common Data Model tables.
+DEMOGRAPHIC_COLUMNS = (
+    "patid string, birth_date date, birth_time string, sex string, hispanic string, race string, raw_sex string, "
+    "raw_race string, biobank_flag string, sexual_orientation string, gender_identity string"
+)
+DISPENSING_COLUMNS = (
+    "dispensingid string, patid string, dispense_date date, ndc string, dispense_sup double, dispense_amt double, "
+    "raw_ndc string"
+)
+DIAGNOSIS_COLUMNS = (
+    "diagnosisid string, patid string, admit_date date, dx string, dx_type string, dx_source string, "
+    "dx_origin string, pdx string"
+)
+PROCEDURES_COLUMNS = "proceduresid string, patid string, px_date date, px string, px_type string, px_source string"
 
 
 def _t(spark, d, name):
@@ -41,33 +56,36 @@ def latest_person_record(spark: SparkSession, source_dir: str, as_of: dt.date =
     return dims.latest_person_record(_t(spark, source_dir, "bene_summary"), _t(spark, source_dir, "code_map"), as_of)
 
 
-def patient_dimension_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Vitals of earlier extracts (upload 1) merged with vitals of all extracts (upload 2).
+def merge_patient_dimension(
+    spark: SparkSession,
+    existing: DataFrame,
+    summary: DataFrame,
+    medicaid: DataFrame,
+    upload_id: int,
+    folder: str,
+    as_of: dt.date = AS_OF,
+) -> DataFrame:
+    """Vitals derived from the summaries merged into an existing patient dimension.
 
-    The merged dimension is written to a new folder and read back, so the existing one is never
+    The merged dimension is written to ``folder``/merged and read back, so the existing one is never
     overwritten while it is read.
     """
-    summary = _t(spark, source_dir, "bene_summary")
-    medicaid = _t(spark, source_dir, "medicaid_summary")
-    before = F.col("extract_dt") < F.lit(UPSERT_CUTOFF)
-    folder = work_dir(spark, "patient-dimension")
-    existing_path = write_new(
-        dims.patient_vitals(summary.where(before), medicaid.where(before), AS_OF).withColumn("upload_id", F.lit(1).cast("long")),
-        f"{folder}/existing",
-    )
-    derived = dims.patient_vitals(summary, medicaid, AS_OF)
-    merged = dims.upsert_patients(spark.read.parquet(existing_path), derived, 2)
-    return spark.read.parquet(write_new(merged, f"{folder}/merged"))
+    derived = dims.patient_vitals(summary, medicaid, as_of)
+    merged = dims.upsert_patients(existing, derived, upload_id)
+    return spark.read.parquet(write_new(merged, f"{folder.rstrip('/')}/merged"))
 
 
 def cdm_demographic(spark: SparkSession, source_dir: str) -> DataFrame:
     """DEMOGRAPHIC table."""
-    return cdm.cdm_demographic(patient_vitals(spark, source_dir), patient_demographics(spark, source_dir))
+    return conform(
+        cdm.cdm_demographic(patient_vitals(spark, source_dir), patient_demographics(spark, source_dir)),
+        DEMOGRAPHIC_COLUMNS,
+    )
 
 
 def cdm_dispensing(spark: SparkSession, source_dir: str) -> DataFrame:
     """DISPENSING table."""
-    return cdm.cdm_dispensing(_t(spark, source_dir, "drug_events"))
+    return conform(cdm.cdm_dispensing(_t(spark, source_dir, "drug_events")), DISPENSING_COLUMNS)
 
 
 def cdm_death(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,11 +100,14 @@ def cdm_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
     facts = diagnosis_facts(spark, source_dir).select(
         F.col("fact_id").alias("diagnosisid"), F.col("bene_id").alias("patid"), "concept_cd", "modifier_cd", "start_date"
     )
-    return cdm.cdm_diagnosis(
-        facts,
-        lookup,
-        term.modifier_lookup(ontology, term.DX_SOURCE_ROOT, "dx_source"),
-        term.modifier_lookup(ontology, term.PDX_ROOT, "pdx"),
+    return conform(
+        cdm.cdm_diagnosis(
+            facts,
+            lookup,
+            term.modifier_lookup(ontology, term.DX_SOURCE_ROOT, "dx_source"),
+            term.modifier_lookup(ontology, term.PDX_ROOT, "pdx"),
+        ),
+        DIAGNOSIS_COLUMNS,
     )
 
 
@@ -105,7 +126,7 @@ def procedure_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 def cdm_procedures(spark: SparkSession, source_dir: str) -> DataFrame:
     """PROCEDURES table from stay procedure facts."""
     lookup = term.procedure_code_lookup(_t(spark, source_dir, "ontology_terms"))
-    return cdm.cdm_procedures(procedure_facts(spark, source_dir), lookup)
+    return conform(cdm.cdm_procedures(procedure_facts(spark, source_dir), lookup), PROCEDURES_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------------------------
@@ -174,33 +195,6 @@ LEFT JOIN labels r ON r.column_name = 'BENE_RACE_CD' AND r.code = l.bene_race_cd
 """
 
 
-def _vitals_sql(where: str) -> str:
-    return f"""
-WITH r AS (
-  SELECT bene_id, bene_birth_dt AS birth, bene_death_dt AS death FROM bene_summary WHERE bene_id IS NOT NULL AND {where}
-  UNION ALL SELECT bene_id, el_dob, el_dod FROM medicaid_summary WHERE bene_id IS NOT NULL AND {where}
-), p AS (SELECT bene_id, max(birth) AS birth_date, max(death) AS death_date FROM r GROUP BY bene_id)
-SELECT bene_id, birth_date, death_date,
-       CAST(floor((coalesce(least(death_date, DATE '2017-01-01'), DATE '2017-01-01') - birth_date) / 365.25) AS INTEGER)
-         AS age_in_years_num,
-       CASE WHEN death_date IS NOT NULL THEN 'Y' ELSE 'N' END AS vital_status_cd
-FROM p"""
-
-
-PATIENT_DIMENSION_UPSERT_SQL = f"""
-WITH e AS ({_vitals_sql("extract_dt < DATE '2015-01-01'")}), d AS ({_vitals_sql("TRUE")})
-SELECT coalesce(e.bene_id, d.bene_id) AS bene_id,
-       coalesce(d.birth_date, e.birth_date) AS birth_date, coalesce(d.death_date, e.death_date) AS death_date,
-       coalesce(d.vital_status_cd, e.vital_status_cd) AS vital_status_cd,
-       coalesce(d.age_in_years_num, e.age_in_years_num) AS age_in_years_num,
-       CAST(CASE WHEN e.bene_id IS NULL THEN 2
-            WHEN coalesce(d.birth_date, e.birth_date) IS DISTINCT FROM e.birth_date
-              OR coalesce(d.death_date, e.death_date) IS DISTINCT FROM e.death_date
-              OR coalesce(d.vital_status_cd, e.vital_status_cd) IS DISTINCT FROM e.vital_status_cd THEN 2
-            ELSE 1 END AS BIGINT) AS upload_id
-FROM e FULL OUTER JOIN d ON e.bene_id = d.bene_id
-"""
-
 CDM_DISPENSING_SQL = """
 SELECT CAST(pde_id AS VARCHAR) AS dispensingid, bene_id AS patid, srvc_dt AS dispense_date, prod_srvc_id AS ndc,
        CAST(days_suply_num AS DOUBLE) AS dispense_sup, qty_dspnsd_num AS dispense_amt, prod_srvc_id AS raw_ndc
@@ -226,7 +220,7 @@ WITH mods AS (
                   THEN substr(c_name, strpos(c_name, ':') + 1, 2) END) AS pdx
   FROM ontology_terms WHERE c_basecode IS NOT NULL AND strpos(c_name, ':') > 0 GROUP BY c_basecode
 )
-SELECT f.bene_id AS patid, CAST(f.start_date AS DATE) AS admit_date, l.dx, l.dx_type,
+SELECT f.fact_id AS diagnosisid, f.bene_id AS patid, CAST(f.start_date AS DATE) AS admit_date, l.dx, l.dx_type,
        coalesce(m.dx_source, 'NI') AS dx_source, 'CL' AS dx_origin, coalesce(m.pdx, 'NI') AS pdx
 FROM ({DIAGNOSIS_FACTS_SQL}) f
 JOIN ({DIAGNOSIS_CODE_LOOKUP_SQL}) l ON l.concept_cd = f.concept_cd
@@ -250,7 +244,8 @@ lookup AS (
     AND c_synonym_cd = 'N' AND coalesce(m_applied_path, '@') = '@' AND c_basecode IS NOT NULL
     AND NOT starts_with(c_basecode, 'PROCEDURE:')
 )
-SELECT f.bene_id AS patid, CAST(f.start_date AS DATE) AS px_date, l.px, l.px_type, 'CL' AS px_source
+SELECT 'IP:' || f.medpar_id || ':' || CAST(f.ltst_clm_acrtn_dt AS VARCHAR) || ':' || f.slot AS proceduresid,
+       f.bene_id AS patid, CAST(f.start_date AS DATE) AS px_date, l.px, l.px_type, 'CL' AS px_source
 FROM f JOIN lookup l ON l.concept_cd = f.concept_cd
 """
 

@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions.shape import conform
 from carelake.operators import deid
 from carelake.session import work_dir
 from carelake.sources.store import write_new
@@ -21,8 +22,6 @@ log = logging.getLogger(__name__)
 
 SECRET_SETTING = "spark.carelake.deid.secret"
 EXAMPLE_SECRET = "example-secret"
-# Deliveries before this date stand for the prior delivery in the incremental jobs.
-PRIOR_CUTOFF = dt.date(2015, 1, 1)
 
 
 def secret_of(spark: SparkSession) -> str:
@@ -33,13 +32,8 @@ def secret_of(spark: SparkSession) -> str:
     return secret
 
 
-def _tables(spark, source_dir, before: dt.date | None = None, since: dt.date | None = None):
-    tables = read_tables(spark, source_dir, CLAIMS_TABLES)
-    if before is not None:
-        tables = {k: v.where(F.col("extract_dt") < F.lit(before)) for k, v in tables.items()}
-    if since is not None:
-        tables = {k: v.where(F.col("extract_dt") >= F.lit(since)) for k, v in tables.items()}
-    return tables
+def _tables(spark, source_dir):
+    return read_tables(spark, source_dir, CLAIMS_TABLES)
 
 
 def date_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,24 +77,20 @@ def patient_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
     return deid.patient_mapping(_bene_map(spark, tables), _medicaid_map(spark, tables), "CMS", "CMS")
 
 
-def widen_date_spans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current delivery's person spans widened by the prior delivery's (earlier extracts)."""
-    prior = deid.person_date_spans(deid.date_events(_tables(spark, source_dir, before=PRIOR_CUTOFF)))
-    current = deid.person_date_spans(deid.date_events(_tables(spark, source_dir, since=PRIOR_CUTOFF)))
-    return deid.widen_spans(current, prior)
+def widen_delivery_spans(current: dict[str, DataFrame], prior: dict[str, DataFrame]) -> DataFrame:
+    """Person spans of a delivery widened by the spans of an earlier delivery, so birth shifts stay valid."""
+    return deid.widen_spans(
+        deid.person_date_spans(deid.date_events(current)), deid.person_date_spans(deid.date_events(prior))
+    )
 
 
-def yearly_pseudonym_increment(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pseudonyms for a new delivery: returning people keep theirs, newcomers are numbered above the prior.
+def increment_pseudonyms(spark: SparkSession, tables: dict[str, DataFrame], prior: DataFrame, folder: str) -> DataFrame:
+    """Pseudonym map for a new delivery given the prior map.
 
-    The prior map is built from extracts before the cut-off and written to its own folder; the new map is
-    written to a new folder, so the prior map is never changed.
+    Returning people keep their pseudonym and both shifts; newcomers are numbered above the prior maximum.
+    The new map is written to ``folder``/current and read back, so the prior map is never changed.
     """
-    folder = work_dir(spark, "pseudonyms")
-    prior_path = write_new(_bene_map(spark, _tables(spark, source_dir, before=PRIOR_CUTOFF)), f"{folder}/prior")
-    prior = spark.read.parquet(prior_path)
-    new_map = _bene_map(spark, _tables(spark, source_dir), prior=prior)
-    new_path = write_new(new_map, f"{folder}/current")
+    new_path = write_new(_bene_map(spark, tables, prior=prior), f"{folder.rstrip('/')}/current")
     return (
         spark.read.parquet(new_path)
         .join(prior.select("bene_id", F.lit(True).alias("returning")), "bene_id", "left")
@@ -109,11 +99,21 @@ def yearly_pseudonym_increment(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
+# Columns of the released tables that the rewrite rules touch; every other column passes through unchanged.
+RELEASED_SUMMARY_COLUMNS = (
+    "bene_id string, bene_enrollmt_ref_yr int, bene_birth_dt date, bene_death_dt date, age_at_end_ref_yr int, "
+    "county_cd string, zip_cd string, extract_dt date"
+)
+RELEASED_STAY_COLUMNS = (
+    "medpar_id string, bene_id string, admsn_dt date, dschrg_dt date, bene_age_cnt int, extract_dt date"
+)
+
+
 def deidentify_bene_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Released person-year summary: pseudonyms, shifted dates, masked births, capped ages, no county or zip."""
     tables = _tables(spark, source_dir)
     released, _ = deid.deidentify(tables["bene_summary"], _bene_map(spark, tables))
-    return released
+    return conform(released, RELEASED_SUMMARY_COLUMNS)
 
 
 def bene_summary_decisions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def deidentify_inpatient_stays(spark: SparkSession, source_dir: str) -> DataFram
     """Released hospital stays: pseudonyms, shifted dates, admission ages capped by the 89-year rule."""
     tables = _tables(spark, source_dir)
     released, _ = deid.deidentify(tables["inpatient_stays"], _bene_map(spark, tables))
-    return released
+    return conform(released, RELEASED_STAY_COLUMNS)
 
 
 def deidentified_age_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -252,16 +252,6 @@ LEFT JOIN ({DOB_SHIFT_MONTHS_SQL}) d
   ON d.bene_id IS NULL AND d.msis_id = p.msis_id AND d.state_cd = p.state_cd
 """
 
-WIDEN_DATE_SPANS_SQL = f"""
-SELECT c.bene_id, c.msis_id, c.state_cd,
-       CASE WHEN p.min_dt IS NULL THEN c.min_dt ELSE least(c.min_dt, p.min_dt) END AS min_dt,
-       CASE WHEN p.max_dt IS NULL THEN c.max_dt ELSE greatest(c.max_dt, p.max_dt) END AS max_dt
-FROM ({_spans_sql("extract_dt >= DATE '2015-01-01'")}) c
-LEFT JOIN ({_spans_sql("extract_dt < DATE '2015-01-01'")}) p
-  ON c.bene_id IS NOT DISTINCT FROM p.bene_id AND c.msis_id IS NOT DISTINCT FROM p.msis_id
- AND c.state_cd IS NOT DISTINCT FROM p.state_cd
-"""
-
 DEIDENTIFY_INPATIENT_STAYS_SQL = f"""
 SELECT s.medpar_id, CAST(m.bene_id_deid AS VARCHAR) AS bene_id,
        s.admsn_dt + m.date_shift_days AS admsn_dt, s.dschrg_dt + m.date_shift_days AS dschrg_dt,

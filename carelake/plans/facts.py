@@ -6,39 +6,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.numbering import ntile_ranges
+from carelake.functions.shape import conform
 from carelake.operators import encounters as enc
 from carelake.operators import facts
 from carelake.sources.tables import read_table
 
+# Released columns of each fact job.
+CARRIER_DIAGNOSIS_COLUMNS = (
+    "clm_id bigint, bene_id string, slot int, concept_cd string, modifier_cd string, start_date timestamp, "
+    "end_date timestamp"
+)
+STAY_DIAGNOSIS_COLUMNS = (
+    "medpar_id string, bene_id string, ltst_clm_acrtn_dt date, slot int, concept_cd string, modifier_cd string, "
+    "start_date timestamp, end_date timestamp"
+)
+STAY_PROCEDURE_COLUMNS = (
+    "medpar_id string, ltst_clm_acrtn_dt date, slot int, concept_cd string, modifier_cd string, start_date timestamp"
+)
+CARRIER_LINE_COLUMNS = (
+    "clm_id bigint, line_num int, concept_cd string, modifier_cd string, provider_id string, start_date timestamp, "
+    "tval_char string, nval_num double"
+)
+BENE_SUMMARY_FACT_COLUMNS = (
+    "bene_id string, bene_enrollmt_ref_yr int, concept_cd string, tval_char string, nval_num double, "
+    "start_date timestamp, end_date timestamp"
+)
+DRUG_FILL_COLUMNS = (
+    "pde_id bigint, concept_cd string, nval_num double, quantity_num double, confidence_num double, "
+    "start_date timestamp, provider_id string"
+)
+LINE_DATE_COLUMNS = "clm_id bigint, line_num int, clm_thru_dt date, clm_from_dt date"
+
 
 def carrier_diagnosis_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """One coded diagnosis fact per filled slot of every physician claim."""
-    return facts.carrier_diagnosis_facts(read_table(spark, source_dir, "carrier_claims"))
+    return conform(facts.carrier_diagnosis_facts(read_table(spark, source_dir, "carrier_claims")), CARRIER_DIAGNOSIS_COLUMNS)
 
 
 def stay_diagnosis_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Admitting, numbered and external-cause diagnosis facts of every hospital stay row."""
-    return facts.stay_diagnosis_facts(read_table(spark, source_dir, "inpatient_stays"))
+    return conform(facts.stay_diagnosis_facts(read_table(spark, source_dir, "inpatient_stays")), STAY_DIAGNOSIS_COLUMNS)
 
 
 def stay_procedure_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Surgical procedure facts of every hospital stay row, dates filled within the stay."""
-    return facts.stay_procedure_facts(read_table(spark, source_dir, "inpatient_stays"))
+    return conform(facts.stay_procedure_facts(read_table(spark, source_dir, "inpatient_stays")), STAY_PROCEDURE_COLUMNS)
 
 
 def carrier_line_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Procedure, diagnosis, drug, code and amount facts of every claim line."""
-    return facts.carrier_line_facts(read_table(spark, source_dir, "carrier_lines"))
+    return conform(facts.carrier_line_facts(read_table(spark, source_dir, "carrier_lines")), CARRIER_LINE_COLUMNS)
 
 
 def bene_summary_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """One fact per non-null cell of the person-year summaries."""
-    return facts.bene_summary_facts(read_table(spark, source_dir, "bene_summary"))
+    return conform(facts.bene_summary_facts(read_table(spark, source_dir, "bene_summary")), BENE_SUMMARY_FACT_COLUMNS)
 
 
 def drug_fill_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product and fill-number facts of every prescription fill."""
-    return facts.drug_fill_facts(read_table(spark, source_dir, "drug_events"))
+    return conform(facts.drug_fill_facts(read_table(spark, source_dir, "drug_events")), DRUG_FILL_COLUMNS)
 
 
 def stay_encounter_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,7 +83,7 @@ def attach_claim_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
 def lines_with_claim_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every claim line with its claim's start date."""
     lines = read_table(spark, source_dir, "carrier_lines")
-    return facts.lines_with_claim_dates(lines, read_table(spark, source_dir, "carrier_claims"))
+    return conform(facts.lines_with_claim_dates(lines, read_table(spark, source_dir, "carrier_claims")), LINE_DATE_COLUMNS)
 
 
 def claims_key_ranges(spark: SparkSession, source_dir: str, n: int = 200) -> DataFrame:

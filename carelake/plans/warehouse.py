@@ -83,27 +83,6 @@ def null_start_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-RERUN_LABEL = "carrier_claims_diagnoses"
-STOP_BEFORE = dt.date(2014, 1, 1)
-
-
-def fact_upload_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Diagnosis facts of an upload rerun after a stopped attempt: equal to one uninterrupted run.
-
-    The stopped attempt wrote facts of earlier extracts and no final ledger row; the rerun reopens the same
-    label, writes a complete new attempt and records it, so readers see the rerun's facts only.
-    """
-    claims = read_table(spark, source_dir, "carrier_claims")
-    warehouse = work_dir(spark, "rerun")
-    upload_id, attempt = up.begin_upload(spark, warehouse, RERUN_LABEL, SOURCE_CD, "carrier_diagnosis_facts")
-    partial = fct.carrier_diagnosis_facts(claims.where(F.col("extract_dt") < F.lit(STOP_BEFORE)))
-    up.write_attempt(partial, warehouse, upload_id, attempt)
-    up.load_upload(fct.carrier_diagnosis_facts(claims), warehouse, RERUN_LABEL, SOURCE_CD, "carrier_diagnosis_facts")
-    return up.uploaded_facts(spark, warehouse).select(
-        "clm_id", "bene_id", "slot", "concept_cd", "modifier_cd", "start_date", "end_date", "upload_id"
-    )
-
-
 def _yearly_diagnosis_uploads(spark, source_dir, warehouse, step_log=None):
     claims = read_table(spark, source_dir, "carrier_claims")
     years = sorted(r[0] for r in claims.select(F.year("extract_dt")).distinct().collect())

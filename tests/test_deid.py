@@ -15,7 +15,6 @@ CASES = [
     (plans.dob_shift_months, plans.DOB_SHIFT_MONTHS_SQL),
     (plans.bene_pseudonyms, plans.BENE_PSEUDONYMS_SQL),
     (plans.medicaid_pseudonyms, plans.MEDICAID_PSEUDONYMS_SQL),
-    (plans.widen_date_spans, plans.WIDEN_DATE_SPANS_SQL),
     (plans.deidentify_inpatient_stays, plans.DEIDENTIFY_INPATIENT_STAYS_SQL),
     (plans.deidentify_bene_summary, plans.DEIDENTIFY_BENE_SUMMARY_SQL),
 ]
@@ -60,11 +59,6 @@ def test_pseudonyms_are_dense_stable_and_keep_prior(spark, sf001):
     assert all(-364 <= r.date_shift_days <= 0 for r in rows)
     again = {r.bene_id: tuple(r) for r in plans.bene_pseudonyms(spark, sf001).collect()}
     assert again == {r.bene_id: tuple(r) for r in rows}
-    inc = plans.yearly_pseudonym_increment(spark, sf001).collect()
-    returning = [r for r in inc if r.returning]
-    new = sorted(r.bene_id_deid for r in inc if not r.returning)
-    top = max(r.bene_id_deid for r in returning)
-    assert new == list(range(top + 1, top + 1 + len(new)))
 
 
 def test_age_audit_passes(spark, sf001):

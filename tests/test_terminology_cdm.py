@@ -28,8 +28,6 @@ CASES = [
       "sexual_orientation", "gender_identity"]),
     (cdm_plans.latest_person_record, cdm_plans.LATEST_PERSON_RECORD_SQL,
      ["bene_id", "ref_yr", "vital_status", "birth_date", "sex_cd", "race_cd", "age"]),
-    (cdm_plans.patient_dimension_upsert, cdm_plans.PATIENT_DIMENSION_UPSERT_SQL,
-     ["bene_id", "birth_date", "death_date", "vital_status_cd", "age_in_years_num", "upload_id"]),
     (cdm_plans.cdm_dispensing, cdm_plans.CDM_DISPENSING_SQL,
      ["dispensingid", "patid", "dispense_date", "ndc", "dispense_sup", "dispense_amt", "raw_ndc"]),
     (cdm_plans.cdm_death, cdm_plans.CDM_DEATH_SQL,
