@@ -16,7 +16,7 @@ from carelake.functions.shape import conform
 from carelake.operators import deid
 from carelake.session import work_dir
 from carelake.sources.store import write_new
-from carelake.sources.tables import CLAIMS_TABLES, read_table, read_tables
+from carelake.sources.tables import CLAIMS_TABLES, read_table, read_tables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -140,7 +140,8 @@ def deidentify_delivery(spark: SparkSession, source_dir: str, out_dir: str | Non
     """The whole de-identification run, returning the age audit of the released delivery.
 
     Spans and birth shifts come first, then the pseudonym maps, which are written to their own folder
-    before any table is rewritten; every claims table is then released to ``out_dir`` and audited.
+    before any table is rewritten; every claims table is then released to ``out_dir``/released, a source
+    folder the later jobs read like any other, and audited.
     """
     out = (out_dir or work_dir(spark, "deid")).rstrip("/")
     tables = _tables(spark, source_dir)
@@ -155,9 +156,9 @@ def deidentify_delivery(spark: SparkSession, source_dir: str, out_dir: str | Non
     released = {}
     for name, df in tables.items():
         rewritten, decisions = deid.deidentify(df, bene_map, medicaid_map)
-        write_new(rewritten, f"{out}/released/{name}")
+        path = write_new(rewritten, table_path(f"{out}/released", name))
         write_new(deid.decisions_frame(spark, decisions), f"{out}/decisions/{name}")
-        released[name] = spark.read.parquet(f"{out}/released/{name}")
+        released[name] = spark.read.parquet(path)
     return deid.age_audit(released)
 
 

@@ -157,11 +157,15 @@ def step_log_views(log: DataFrame) -> DataFrame:
 # Visits and encounter-based reports
 
 
-def keyed_visit_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keyed facts of stays, claims and lines, written once to a run folder and read back for reuse."""
+def keyed_visit_facts(spark: SparkSession, source_dir: str, patients: DataFrame | None = None) -> DataFrame:
+    """Keyed facts of stays, claims and lines, written once to a run folder and read back for reuse.
+
+    ``patients`` maps ``bene_id`` to ``patient_num``; by default the pseudonym map of the delivery.
+    """
     tables = read_tables(spark, source_dir, CLAIMS_TABLES)
     folder = work_dir(spark, "visits")
-    patients = _patients(_written_bene_map(spark, tables, folder))
+    if patients is None:
+        patients = _patients(_written_bene_map(spark, tables, folder))
     facts = None
     for name in VISIT_TABLES:
         part = fct.table_facts(name, tables[name])
@@ -175,14 +179,14 @@ def _visits(spark, source_dir, keyed):
     return dimensions.visit_dimension(dimensions.encounter_code_facts(keyed, ranks))
 
 
-def visit_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+def visit_dimension(spark: SparkSession, source_dir: str, patients: DataFrame | None = None) -> DataFrame:
     """Visit dimension of the claims: one row per encounter and patient."""
-    return _visits(spark, source_dir, keyed_visit_facts(spark, source_dir))
+    return _visits(spark, source_dir, keyed_visit_facts(spark, source_dir, patients))
 
 
-def cdm_encounter(spark: SparkSession, source_dir: str) -> DataFrame:
+def cdm_encounter(spark: SparkSession, source_dir: str, patients: DataFrame | None = None) -> DataFrame:
     """ENCOUNTER table from the visit dimension."""
-    return cdm.cdm_encounter(visit_dimension(spark, source_dir))
+    return cdm.cdm_encounter(visit_dimension(spark, source_dir, patients))
 
 
 def encounters_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
