@@ -65,14 +65,17 @@ def attach_patients(facts: DataFrame, mapping: DataFrame, id_col: str = "bene_id
     return out
 
 
-def key_facts(facts: DataFrame, stays: DataFrame, patients: DataFrame) -> DataFrame:
+def key_facts(facts: DataFrame, stays: DataFrame, patients: DataFrame, numbers: DataFrame | None = None) -> DataFrame:
     """Attach ``encounter_num`` and ``patient_num`` to facts in the common load shape.
 
     Facts with their own stay id take the stay's number; the others take the encounter of their
     person-day (a containing stay, else a stable day encounter). Only distinct person-days go through the
     range join. ``patients`` maps ``bene_id`` to ``patient_num``; facts of unmapped people drop.
+    ``numbers`` are the stay numbers of :func:`stay_encounter_numbers`; pass them when keying several
+    tables so the stays are numbered once.
     """
-    numbers = stay_encounter_numbers(stays)
+    if numbers is None:
+        numbers = stay_encounter_numbers(stays)
     own = facts.where(F.col("stay_id").isNotNull()).join(
         numbers.select(F.col("medpar_id").alias("stay_id"), "encounter_num"), "stay_id", "left"
     )

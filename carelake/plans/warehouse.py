@@ -57,14 +57,16 @@ def _written_bene_map(spark, tables, folder):
 def claims_fact_load(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load every claims table into keyed, audited facts, one upload per table; returns the run's ledger.
 
-    The pseudonym map is written once and reused for every table. Each upload drops facts without a
-    start date and is refused when they exceed 1%.
+    The pseudonym map and the stay numbers are written once and reused for every table. Each upload drops
+    facts without a start date and is refused when they exceed 1%.
     """
     warehouse = warehouse or work_dir(spark, "warehouse")
     tables = read_tables(spark, source_dir, CLAIMS_TABLES)
     patients = _patients(_written_bene_map(spark, tables, warehouse))
+    stays = tables["inpatient_stays"]
+    numbers = spark.read.parquet(write_new(encounters.stay_encounter_numbers(stays), f"{warehouse}/stay_numbers"))
     for name in LOAD_TABLES:
-        keyed = encounters.key_facts(fct.table_facts(name, tables[name]), tables["inpatient_stays"], patients)
+        keyed = encounters.key_facts(fct.table_facts(name, tables[name]), stays, patients, numbers)
         up.load_upload(observation_facts(keyed), warehouse, name, SOURCE_CD, "claims_fact_load", MAX_NULL_START_SHARE)
     return up.current_ledger(spark, warehouse).drop("seq")
 
