@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.operators.terminology import clean_code_map
@@ -166,32 +166,45 @@ def visit_dimension(code_facts: DataFrame) -> DataFrame:
     Ties survive and the greatest value wins. Inpatient plus emergency makes ``EI``. Start (min), end (max)
     and provider (min) come only from the winning type rows, so an encounter without a type fact has null
     dates; a null end falls back to start, while ``length_of_stay`` uses the raw end.
+
+    Everything is one ``groupBy`` of the encounter: the best value of a field is the greatest
+    ``(-priority, value)`` pair, and the winning type rows' dates and provider come from pairs led by the
+    priority, so the aggregate combines partially before the shuffle and no window is needed.
     """
     keys = ["encounter_num", "patient_num"]
-    best = F.min("priority").over(Window.partitionBy(*keys, "field"))
-    winners = code_facts.withColumn("best", best).where(F.col("priority") == F.col("best"))
     is_type = F.col("field") == "ENC_TYPE"
-    per = winners.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("field") == f, F.col("value"))).alias(f.lower()) for f in VISIT_FIELDS],
-        F.min(F.when(is_type, F.col("start_date"))).alias("start_date"),
-        F.max(F.when(is_type, F.col("end_date"))).alias("raw_end"),
-        F.min(F.when(is_type, F.col("provider_id"))).alias("providerid"),
-    )
-    types = code_facts.where(F.col("field") == "ENC_TYPE").groupBy(*keys).agg(
-        (F.max((F.col("value") == "IP").cast("int")) + F.max((F.col("value") == "ED").cast("int"))).alias("ipe")
+    neg = -F.col("priority")
+
+    def best(field: str):
+        return F.max(F.when(F.col("field") == field, F.struct(neg.alias("p"), F.col("value").alias("v"))))
+
+    per = code_facts.groupBy(*keys).agg(
+        *[best(f).alias(f"__{f}") for f in VISIT_FIELDS],
+        F.min(F.when(is_type & F.col("start_date").isNotNull(),
+                     F.struct(F.col("priority").alias("p"), F.col("start_date").alias("v")))).alias("__start"),
+        F.max(F.when(is_type, F.struct(neg.alias("p"), F.col("end_date").isNotNull().alias("known"),
+                                       F.col("end_date").alias("v")))).alias("__end"),
+        F.min(F.when(is_type & F.col("provider_id").isNotNull(),
+                     F.struct(F.col("priority").alias("p"), F.col("provider_id").alias("v")))).alias("__prov"),
+        F.max(F.when(is_type, F.struct(neg.alias("p")))).alias("__type_p"),
+        (F.max(F.when(is_type, (F.col("value") == "IP").cast("int")))
+         + F.max(F.when(is_type, (F.col("value") == "ED").cast("int")))).alias("ipe"),
     )
-    out = per.join(types, keys, "left")
-    enc_type = F.when(F.col("ipe") == 2, F.lit("EI")).otherwise(F.col("enc_type"))
-    return out.select(
+    type_p = -F.col("__type_p.p")
+    start = F.when(F.col("__start.p") == type_p, F.col("__start.v"))
+    raw_end = F.col("__end.v")
+    provider = F.when(F.col("__prov.p") == type_p, F.col("__prov.v"))
+    enc_type = F.when(F.col("ipe") == 2, F.lit("EI")).otherwise(F.col("__ENC_TYPE.v"))
+    return per.select(
         *keys,
         F.lit("A").alias("active_status_cd"),
-        "start_date",
-        F.coalesce(F.col("raw_end"), F.col("start_date")).alias("end_date"),
+        start.alias("start_date"),
+        F.coalesce(raw_end, start).alias("end_date"),
         enc_type.alias("inout_cd"),
-        (F.datediff(F.col("raw_end"), F.col("start_date")) + 1).cast("int").alias("length_of_stay"),
-        F.col("drg"),
-        F.col("discharge_status"),
-        F.col("discharge_disposition"),
-        F.col("admitting_source"),
-        "providerid",
+        (F.datediff(raw_end, start) + 1).cast("int").alias("length_of_stay"),
+        F.col("__DRG.v").alias("drg"),
+        F.col("__DISCHARGE_STATUS.v").alias("discharge_status"),
+        F.col("__DISCHARGE_DISPOSITION.v").alias("discharge_disposition"),
+        F.col("__ADMITTING_SOURCE.v").alias("admitting_source"),
+        provider.alias("providerid"),
     )

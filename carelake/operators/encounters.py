@@ -29,30 +29,25 @@ def attach_day_encounters(days: DataFrame, stays: DataFrame, numbers: DataFrame)
 
     A day inside one or more stays of that person (both ends inclusive; an open stay contains nothing)
     takes the number of the least ``medpar_id``; other days get a stable negative hash of the person-day.
-    Days are reduced to distinct person-days before the range join, so overlapping stays never
-    multiply facts and the join input stays small.
+    Each closed stay is expanded into the days it covers, so the lookup is an equi-join on
+    ``(bene_id, day)``: its work grows with days and stay-days, never with pairs of a person's days and
+    stays, and a person with very many claims spreads over many join partitions. Days are reduced to
+    distinct person-days first, so overlapping stays never multiply facts.
     """
-    spans = (
-        stays.where(F.col("dschrg_dt").isNotNull())
-        .select("medpar_id", F.col("bene_id").alias("s_bene"), "admsn_dt", "dschrg_dt")
+    stay_days = (
+        stays.where(F.col("dschrg_dt").isNotNull() & (F.col("dschrg_dt") >= F.col("admsn_dt")))
+        .select("medpar_id", "bene_id", F.explode(F.sequence("admsn_dt", "dschrg_dt")).alias("day"))
         .join(numbers.select("medpar_id", "encounter_num"), "medpar_id")
+        .groupBy("bene_id", "day")
+        .agg(F.min(F.struct("medpar_id", "encounter_num")).alias("best"))
     )
     d = days.select("bene_id", "day").where(F.col("bene_id").isNotNull() & F.col("day").isNotNull()).distinct()
-    matched = d.join(
-        spans,
-        (d["bene_id"] == spans["s_bene"]) & (d["day"] >= spans["admsn_dt"]) & (d["day"] <= spans["dschrg_dt"]),
-        "left",
-    )
-    return (
-        matched.groupBy("bene_id", "day")
-        .agg(F.min(F.struct("medpar_id", "encounter_num")).alias("best"))
-        .select(
-            "bene_id",
-            "day",
-            F.coalesce(F.col("best.encounter_num"), day_encounter_num(F.col("day"), F.col("bene_id"))).alias(
-                "encounter_num"
-            ),
-        )
+    return d.join(stay_days, ["bene_id", "day"], "left").select(
+        "bene_id",
+        "day",
+        F.coalesce(F.col("best.encounter_num"), day_encounter_num(F.col("day"), F.col("bene_id"))).alias(
+            "encounter_num"
+        ),
     )
 
 
