@@ -60,11 +60,11 @@ def dense_number(
     )
 
 
-def ntile_ranges(keys: DataFrame, key_col: str, n: int) -> DataFrame:
-    """Split distinct non-null keys into ``n`` ranges of near-equal count, as ``ntile(n)`` would.
+def ntile_assign(keys: DataFrame, key_col: str, n: int) -> tuple[DataFrame, int]:
+    """Distinct non-null keys with the number (1..n) of their range, as ``ntile(n)`` over the sorted keys.
 
-    The first ``N mod n`` ranges hold ``floor(N/n) + 1`` keys, the rest ``floor(N/n)``.
-    Returns ``chunk_num, chunk_size, first, last`` for each non-empty range.
+    The first ``N mod n`` ranges hold ``floor(N/n) + 1`` keys, the rest ``floor(N/n)``. Returns the
+    ``key_col, chunk_num`` table and the number of ranges in use.
     """
     distinct = keys.select(key_col).where(F.col(key_col).isNotNull()).distinct()
     numbered = dense_number(distinct, [key_col], "__rn")
@@ -75,12 +75,18 @@ def ntile_ranges(keys: DataFrame, key_col: str, n: int) -> DataFrame:
     tile = F.when(rn0 < r * (q + 1), F.floor(rn0 / (q + 1)) + 1).otherwise(
         F.floor((rn0 - r * (q + 1)) / max(q, 1)) + r + 1
     )
-    return (
-        numbered.withColumn("chunk_num", tile.cast("int"))
-        .groupBy("chunk_num")
-        .agg(
-            F.count(F.lit(1)).alias("chunk_size"),
-            F.min(key_col).alias("first"),
-            F.max(key_col).alias("last"),
-        )
+    used = min(n, total)
+    return numbered.select(key_col, tile.cast("int").alias("chunk_num")), used
+
+
+def ntile_ranges(keys: DataFrame, key_col: str, n: int) -> DataFrame:
+    """Split distinct non-null keys into ``n`` ranges of near-equal count, as ``ntile(n)`` would.
+
+    Returns ``chunk_num, chunk_size, first, last`` for each non-empty range.
+    """
+    assigned, _ = ntile_assign(keys, key_col, n)
+    return assigned.groupBy("chunk_num").agg(
+        F.count(F.lit(1)).alias("chunk_size"),
+        F.min(key_col).alias("first"),
+        F.max(key_col).alias("last"),
     )

@@ -65,7 +65,8 @@ def key_facts(facts: DataFrame, stays: DataFrame, patients: DataFrame, numbers:
 
     Facts with their own stay id take the stay's number; the others take the encounter of their
     person-day (a containing stay, else a stable day encounter). Only distinct person-days go through the
-    range join. ``patients`` maps ``bene_id`` to ``patient_num``; facts of unmapped people drop.
+    range join. ``patients`` maps ``bene_id`` to ``patient_num`` (other columns ride along); facts of
+    unmapped people drop.
     ``numbers`` are the stay numbers of :func:`stay_encounter_numbers`; pass them when keying several
     tables so the stays are numbered once.
     """
@@ -78,7 +79,7 @@ def key_facts(facts: DataFrame, stays: DataFrame, patients: DataFrame, numbers:
     days = attach_day_encounters(other.select("bene_id", "day"), stays, numbers)
     other = other.join(days, ["bene_id", "day"], "left").drop("day")
     keyed = own.unionByName(other)
-    return keyed.join(patients.select("bene_id", "patient_num"), "bene_id").withColumn(
+    return keyed.join(patients, "bene_id").withColumn(
         "instance_num", F.col("src_ix") * 1000 + F.col("position")
     )
 

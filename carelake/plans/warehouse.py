@@ -11,19 +11,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators import cdm, dimensions, encounters, quality
+from carelake.functions.numbering import ntile_assign
+from carelake.operators import cdm, deid, dimensions, encounters, quality
 from carelake.operators import facts as fct
 from carelake.operators import terminology as term
 from carelake.plans.deid import _bene_map
 from carelake.session import work_dir
 from carelake.sources import uploads as up
-from carelake.sources.store import write_new
+from carelake.sources.store import new_version_id, write_new
 from carelake.sources.tables import CLAIMS_TABLES, read_table, read_tables
 
 SOURCE_CD = "CMS"
 LOAD_TABLES = ("bene_summary", "inpatient_stays", "carrier_claims", "carrier_lines", "drug_events")
 VISIT_TABLES = ("inpatient_stays", "carrier_claims", "carrier_lines")
 MAX_NULL_START_SHARE = 0.01
+# Person-id ranges of a fact load: each table is loaded as one upload per range.
+KEY_RANGES = 20
 OBSERVATION_COLUMNS = [
     "encounter_num", "patient_num", "concept_cd", "provider_id", "start_date", "modifier_cd", "instance_num",
     "valtype_cd", "tval_char", "nval_num", "valueflag_cd", "quantity_num", "units_cd", "end_date", "location_cd",
@@ -31,8 +34,10 @@ OBSERVATION_COLUMNS = [
 ]
 
 
-def observation_facts(keyed: DataFrame, source_cd: str = SOURCE_CD, download_date: dt.datetime | None = None) -> DataFrame:
-    """Conform keyed facts to the observation fact columns, stamping source and dates."""
+def observation_facts(
+    keyed: DataFrame, source_cd: str = SOURCE_CD, download_date: dt.datetime | None = None, extra: tuple = ()
+) -> DataFrame:
+    """Conform keyed facts to the observation fact columns, stamping source and dates; ``extra`` ride along."""
     now = download_date or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     values = {
         "valueflag_cd": F.lit(None).cast("string"),
@@ -43,7 +48,7 @@ def observation_facts(keyed: DataFrame, source_cd: str = SOURCE_CD, download_dat
         "import_date": F.lit(now).cast("timestamp_ntz"),
         "sourcesystem_cd": F.lit(source_cd),
     }
-    return keyed.select(*[values.get(c, F.col(c)).alias(c) for c in OBSERVATION_COLUMNS])
+    return keyed.select(*[values.get(c, F.col(c)).alias(c) for c in OBSERVATION_COLUMNS], *extra)
 
 
 def _patients(bene_map: DataFrame) -> DataFrame:
@@ -54,20 +59,32 @@ def _written_bene_map(spark, tables, folder):
     return spark.read.parquet(write_new(_bene_map(spark, tables), f"{folder}/bene_map"))
 
 
-def claims_fact_load(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Load every claims table into keyed, audited facts, one upload per table; returns the run's ledger.
+def claims_fact_load(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None, ranges: int = KEY_RANGES
+) -> DataFrame:
+    """Load every claims table into keyed, audited facts, one upload per table and person-id range.
 
-    The pseudonym map and the stay numbers are written once and reused for every table. Each upload drops
-    facts without a start date and is refused when they exceed 1%.
+    Person ids are split into ``ranges`` ranges of near-equal count (as text, in order). The pseudonym map,
+    the range of each person and the stay numbers are written once per run, under ``runs/``, and reused
+    for every table; each
+    table's ranges are written by one job. Each upload's facts without a start date are dropped, and the
+    upload is refused when they exceed 1%. Returns the run's ledger.
     """
     warehouse = warehouse or work_dir(spark, "warehouse")
+    run = f"{warehouse}/runs/{new_version_id()}"
     tables = read_tables(spark, source_dir, CLAIMS_TABLES)
-    patients = _patients(_written_bene_map(spark, tables, warehouse))
+    bene_map = _written_bene_map(spark, tables, run)
+    people = deid.person_universe(tables)
+    assigned, used = ntile_assign(people, "bene_id", ranges)
+    patients = spark.read.parquet(write_new(_patients(bene_map).join(assigned, "bene_id"), f"{run}/patients"))
     stays = tables["inpatient_stays"]
-    numbers = spark.read.parquet(write_new(encounters.stay_encounter_numbers(stays), f"{warehouse}/stay_numbers"))
+    numbers = spark.read.parquet(write_new(encounters.stay_encounter_numbers(stays), f"{run}/stay_numbers"))
+    chunks = list(range(1, used + 1))
     for name in LOAD_TABLES:
         keyed = encounters.key_facts(fct.table_facts(name, tables[name]), stays, patients, numbers)
-        up.load_upload(observation_facts(keyed), warehouse, name, SOURCE_CD, "claims_fact_load", MAX_NULL_START_SHARE)
+        facts = observation_facts(keyed, extra=("chunk_num",))
+        up.load_ranged_uploads(facts, warehouse, name, SOURCE_CD, "chunk_num", chunks, "claims_fact_load",
+                               MAX_NULL_START_SHARE)
     return up.current_ledger(spark, warehouse).drop("seq")
 
 
