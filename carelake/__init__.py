@@ -9,7 +9,7 @@ The package is a set of plain ``DataFrame -> DataFrame`` operators:
 * ``carelake.operators`` the table transformations: de-identification, claims to facts, dimensions,
                          terminology, Common Data Model tables, enrollment, linkage, cohorts, quality reports.
 * ``carelake.plans``     jobs that wire operators to a folder of tables; each takes ``(spark, source_dir)``.
-* ``carelake.streaming`` incremental intake of yearly deliveries as they land.
+* ``carelake.streaming`` intake of delivery year files as they land, exactly once (Structured Streaming).
 """
 
 __version__ = "0.1.0"

@@ -1 +1 @@
-"""Incremental intake of deliveries as they land in a folder."""
+"""Incremental intake of delivery files as they land in a folder (Structured Streaming)."""
