@@ -207,7 +207,7 @@ GROUP BY bene_id, msis_id, state_cd
 
 PERSON_DATE_SPANS_SQL = _spans_sql()
 
-# Oracle-style months between two dates: whole when the days match or both are month ends.
+# Months between two dates: whole when the days match or both are month ends, else a fraction of 31 days.
 _MONTHS_BETWEEN = """((year(max_dt) - year(min_dt)) * 12 + month(max_dt) - month(min_dt)
   + CASE WHEN day(max_dt) = day(min_dt) OR (max_dt = last_day(max_dt) AND min_dt = last_day(min_dt)) THEN 0
          ELSE (day(max_dt) - day(min_dt)) / 31.0 END)"""
