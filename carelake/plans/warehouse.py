@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.numbering import ntile_assign
-from carelake.operators import cdm, deid, dimensions, encounters, quality
+from carelake.operators import cdm, dimensions, encounters, quality
 from carelake.operators import facts as fct
 from carelake.operators import terminology as term
 from carelake.plans.deid import _bene_map
@@ -74,8 +74,8 @@ def claims_fact_load(
     run = f"{warehouse}/runs/{new_version_id()}"
     tables = read_tables(spark, source_dir, CLAIMS_TABLES)
     bene_map = _written_bene_map(spark, tables, run)
-    people = deid.person_universe(tables)
-    assigned, used = ntile_assign(people, "bene_id", ranges)
+    # The pseudonym map already lists every person once: the ranges are cut from it, not from the tables.
+    assigned, used = ntile_assign(bene_map, "bene_id", ranges)
     patients = spark.read.parquet(write_new(_patients(bene_map).join(assigned, "bene_id"), f"{run}/patients"))
     stays = tables["inpatient_stays"]
     numbers = spark.read.parquet(write_new(encounters.stay_encounter_numbers(stays), f"{run}/stay_numbers"))
