@@ -21,6 +21,10 @@ MAX_AGE = 89
 # A person's data may span at most MAX_AGE years, in months.
 MAX_SPAN_MONTHS = 12 * MAX_AGE
 PERSON_KEYS = ["bene_id", "msis_id", "state_cd"]
+# Birth-date masking: by the month shift, or by a map birth date whose year 1900 marks a masked birth.
+BIRTH_MONTHS = "months"
+BIRTH_SENTINEL = "sentinel"
+SENTINEL_YEAR = 1900
 
 # Column-name rules of the rewrite, first match wins.
 BIRTH_DATE_COLUMNS = ("BENE_BIRTH_DT", "EL_DOB", "DOB_DT")
@@ -302,13 +306,20 @@ def deidentify(
     medicaid_map: DataFrame | None = None,
     admit_col: str = "admsn_dt",
     max_age: int = MAX_AGE,
+    birth_mode: str = BIRTH_MONTHS,
 ) -> tuple[DataFrame, list[Decision]]:
     """Rewrite any claims table by column-name rules; returns the released table and the decision list.
 
     Tables with ``msis_id`` and ``state_cd`` are Medicaid tables: they left-join the bene map, inner-join
     the Medicaid map and prefer the bene's shifts. Other tables inner-join the bene map, dropping unmapped
     rows.
+
+    Birth dates follow ``birth_mode``: ``months`` moves them by the person's birth-date month shift when
+    there is one (instead of the day shift); ``sentinel`` takes the bene map's own ``birth_date`` when its
+    year is 1900, which also caps the year-end age. Otherwise a birth date moves by the day shift.
     """
+    if birth_mode not in (BIRTH_MONTHS, BIRTH_SENTINEL):
+        raise ValueError(f"unknown birth mode {birth_mode}")
     decisions = deid_decisions(df)
     medicaid = medicaid_map is not None and "msis_id" in df.columns and "state_cd" in df.columns
     bm = bene_map.select(
@@ -316,6 +327,7 @@ def deidentify(
         F.col("bene_id_deid").alias("__bene_deid"),
         F.col("date_shift_days").alias("__b_shift"),
         F.col("dob_shift_months").alias("__b_dob"),
+        (F.col("birth_date") if birth_mode == BIRTH_SENTINEL else F.lit(None).cast("date")).alias("__b_birth"),
     )
     if medicaid:
         mm = medicaid_map.select(
@@ -337,12 +349,15 @@ def deidentify(
         shift = F.col("__b_shift")
         dob = F.col("__b_dob")
     shift = F.coalesce(shift, F.lit(0))
+    sentinel = F.coalesce(F.year(F.col("__b_birth")) == SENTINEL_YEAR, F.lit(False))
     dtypes = {f.name: f.dataType for f in df.schema.fields}
     exprs = []
     for d in decisions:
         c = F.col(d.column)
         if d.rule == "shift":
             e = _shift_date(c, shift, dtypes[d.column])
+        elif d.rule == "birth" and birth_mode == BIRTH_SENTINEL:
+            e = F.when(sentinel, F.col("__b_birth")).otherwise(_shift_date(c, shift, dtypes[d.column]))
         elif d.rule == "birth":
             e = F.when(dob.isNotNull(), add_months_keep_end(c, dob)).otherwise(_shift_date(c, shift, dtypes[d.column]))
         elif d.rule == "pseudonym":
@@ -350,7 +365,7 @@ def deidentify(
         elif d.rule == "drop_geo":
             e = F.lit(None).cast(dtypes[d.column])
         elif d.rule == "age_year_end":
-            e = F.when(c > max_age, F.lit(max_age)).otherwise(c)
+            e = F.when((c > max_age) | (c.isNotNull() & sentinel), F.lit(max_age)).otherwise(c)
         elif d.rule == "age_admit" and admit_col in df.columns and "extract_dt" in df.columns:
             years = F.round(months_between_exact(F.col("extract_dt"), F.col(admit_col)) / 12)
             e = F.when(c + years > max_age, F.lit(max_age)).otherwise(c)

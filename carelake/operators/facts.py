@@ -364,6 +364,30 @@ def source_row_index(df: DataFrame, key: tuple[str, ...]) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 12), 16, 10).cast("long")
 
 
+def scan_claims(
+    df: DataFrame, first: str | None = None, last: str | None = None, extract_year: int | None = None,
+    columns: list[str] | None = None,
+) -> DataFrame:
+    """Rows of a claims table for an inclusive person-id range, optionally of one extract year.
+
+    ``columns`` limits the scan to the columns a load reads (role columns are always kept). The filters
+    are plain comparisons, so they reach the Parquet scan as pushed filters.
+    """
+    cond = F.col("bene_id").isNotNull()
+    if first is not None:
+        cond = cond & (F.col("bene_id") >= F.lit(first))
+    if last is not None:
+        cond = cond & (F.col("bene_id") <= F.lit(last))
+    if extract_year is not None:
+        cond = cond & F.col("extract_dt").between(F.lit(f"{extract_year}-01-01").cast("date"),
+                                                  F.lit(f"{extract_year}-12-31").cast("date"))
+    out = df.where(cond)
+    if columns is not None:
+        keep = ["bene_id", "extract_dt", *[c for c in columns if c not in ("bene_id", "extract_dt")]]
+        out = out.select(*[c for c in keep if c in df.columns])
+    return out
+
+
 def table_facts(name: str, df: DataFrame) -> DataFrame:
     """All facts of one claims table in the common load shape (see :data:`LOAD_COLUMNS`), in one pass."""
     spec = LOAD_SPECS[name]

@@ -69,3 +69,17 @@ def test_age_audit_passes(spark, sf001):
 def test_patient_mapping_unique(spark, sf001):
     pm = plans.patient_mapping(spark, sf001)
     assert pm.count() == pm.select("patient_ide", "patient_ide_source").distinct().count()
+
+
+def test_sentinel_birth_mode(spark):
+    df = spark.createDataFrame(
+        [("x", dt.date(1921, 2, 28), 95, dt.date(2015, 12, 31)), ("y", dt.date(1950, 5, 5), 65, dt.date(2015, 12, 31))],
+        "bene_id string, bene_birth_dt date, age_at_end_ref_yr int, extract_dt date",
+    )
+    bene_map = spark.createDataFrame(
+        [("x", 1, -10, 3, dt.date(1900, 1, 1)), ("y", 2, -10, None, dt.date(1950, 5, 5))],
+        "bene_id string, bene_id_deid long, date_shift_days int, dob_shift_months int, birth_date date",
+    )
+    got = {r.bene_id: r for r in deid.deidentify(df, bene_map, birth_mode=deid.BIRTH_SENTINEL)[0].collect()}
+    assert got["1"].bene_birth_dt == dt.date(1900, 1, 1) and got["1"].age_at_end_ref_yr == 89
+    assert got["2"].bene_birth_dt == dt.date(1950, 4, 25) and got["2"].age_at_end_ref_yr == 65

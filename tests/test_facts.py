@@ -67,3 +67,18 @@ def test_key_ranges_cover_every_id_once(spark, sf001):
     assert sum(r.chunk_size for r in ranges) == total
     sizes = [r.chunk_size for r in sorted(ranges, key=lambda r: r.chunk_num)]
     assert max(sizes) - min(sizes) <= 1 and sizes == sorted(sizes, reverse=True)
+
+
+def test_scan_claims_pushes_range_and_year_to_the_scan(spark, sf001):
+    from carelake.operators import facts as fct
+    from carelake.sources.tables import read_table
+
+    claims = read_table(spark, sf001, "carrier_claims")
+    ids = sorted(r[0] for r in claims.select("bene_id").distinct().collect())
+    lo, hi = ids[10], ids[40]
+    got = fct.scan_claims(claims, lo, hi, 2013, ["clm_id", "clm_from_dt"])
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "bene_id" in plan
+    want = claims.where((claims.bene_id >= lo) & (claims.bene_id <= hi) & (claims.extract_dt.cast("string").startswith("2013")))
+    assert got.count() == want.count() > 0
+    assert got.columns == ["bene_id", "extract_dt", "clm_id", "clm_from_dt"]
