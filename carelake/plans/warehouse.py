@@ -199,8 +199,28 @@ def _visits(spark, source_dir, keyed):
 
 
 def visit_dimension(spark: SparkSession, source_dir: str, patients: DataFrame | None = None) -> DataFrame:
-    """Visit dimension of the claims: one row per encounter and patient."""
-    return _visits(spark, source_dir, keyed_visit_facts(spark, source_dir, patients))
+    """Visit dimension of the claims: one row per encounter and patient.
+
+    Only facts whose concept sets a visit field are keyed: an encounter depends on the person and day
+    alone, so choosing the facts first gives the same visits while the person-day lookup and the shuffles
+    carry a fraction of the facts.
+    """
+    tables = read_tables(spark, source_dir, CLAIMS_TABLES)
+    if patients is None:
+        patients = _patients(_written_bene_map(spark, tables, work_dir(spark, "visits")))
+    ranks = term.encounter_code_ranks(read_table(spark, source_dir, "ontology_terms"))
+    field_concepts = ranks.select("concept_cd").distinct().withColumn("__sets_field", F.lit(True))
+    facts = None
+    for name in VISIT_TABLES:
+        part = fct.table_facts(name, tables[name])
+        facts = part if facts is None else facts.unionByName(part)
+    chosen = (
+        facts.join(field_concepts, "concept_cd", "left")
+        .where(F.col("__sets_field").isNotNull() | F.col("concept_cd").startswith(dimensions.DRG_PREFIX))
+        .drop("__sets_field")
+    )
+    keyed = encounters.key_facts(chosen, tables["inpatient_stays"], patients)
+    return dimensions.visit_dimension(dimensions.encounter_code_facts(keyed, ranks))
 
 
 def cdm_encounter(spark: SparkSession, source_dir: str, patients: DataFrame | None = None) -> DataFrame:
