@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,17 +71,25 @@ def _type_fields(df: DataFrame, layout: list[Field], keep: list[str]) -> tuple[D
 def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """``file_name, line_no, line`` for every line of the files; line numbers are 1-based per file.
 
-    Lines are numbered with ``zipWithIndex``, which keeps each file's order across its partitions without
-    moving the lines anywhere.
+    A file is read in splits, each split's lines in order within one task. A line's number is its position
+    in its split plus the lines of the file's earlier splits. The split table has one row per split, so it
+    is broadcast whatever the file sizes; a file scan's partitions are fixed, so the row ids repeat exactly
+    when a task is retried.
     """
-    frames = []
-    for path in paths:
-        lines = spark.sparkContext.textFile(path).zipWithIndex().map(lambda p, n=path: (n, p[1] + 1, p[0]))
-        frames.append(spark.createDataFrame(lines, REJECT_SCHEMA))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("__mid"),
+    )
+    splits = lines.groupBy("file_name", "__block").agg(
+        F.min("__mid").alias("__first"), F.count(F.lit(1)).alias("__n")
+    )
+    earlier = Window.partitionBy("file_name").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+    return lines.join(F.broadcast(offsets), ["file_name", "__block"]).select(
+        "file_name", (F.col("__mid") - F.col("__first") + F.col("__before") + 1).alias("line_no"), "line"
+    )
 
 
 def read_fixed_width(spark: SparkSession, paths: list[str], layout: list[Field]) -> tuple[DataFrame, DataFrame]:
