@@ -45,12 +45,18 @@ def write_version(df: DataFrame, dest: str, fmt: str = "parquet", **options) ->
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def current_version(spark: SparkSession, dest: str) -> str | None:
     """Path of the newest version of the table at ``dest``, or None if none was written."""
-    try:
-        log = spark.read.parquet(f"{dest.rstrip('/')}/{VERSION_LOG}")
-    except Exception:
+    log_path = f"{dest.rstrip('/')}/{VERSION_LOG}"
+    if not path_exists(spark, log_path):
         return None
+    log = spark.read.parquet(log_path)
     row = log.orderBy(F.col("version").desc()).select("path").first()
     return row[0] if row else None
 
