@@ -220,10 +220,12 @@ def active_descendants(ontology: DataFrame, roots: list[str]) -> DataFrame:
 
 
 def concept_patient_counts(
-    terms: DataFrame, facts: DataFrame, min_cell: int = 11, patient_col: str = "bene_id"
+    terms: DataFrame, facts: DataFrame, min_cell: int = 11, patient_col: str = "bene_id", reset: bool = False
 ) -> DataFrame:
     """Distinct patients under every term, masked: containers -1, non-concept terms -2, small counts -5.
 
+    A term that already has a count keeps it unless ``reset``; only null counts are filled.
+
     Child counts cannot be summed (a patient may sit under several children), so patients are deduplicated
     per concept, joined to every ancestor of the concept's terms, and counted distinct per ancestor in one
     job. The distinct count aggregates partially on (ancestor, patient) first, so even the root, which
@@ -249,6 +251,8 @@ def concept_patient_counts(
         .when(n < min_cell, F.lit(-5))
         .otherwise(n)
     )
+    if not reset and "c_totalnum" in terms.columns:
+        total = F.coalesce(F.col("c_totalnum"), total)
     return terms.join(counts, terms["c_fullname"] == counts["ancestor"], "left").select(
         "c_fullname", "c_synonym_cd", "c_name", total.cast("long").alias("c_totalnum")
     )

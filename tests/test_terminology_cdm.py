@@ -76,3 +76,17 @@ def test_visit_inpatient_plus_emergency_and_ties(spark):
     assert got[1].length_of_stay == 5
     assert got[2].inout_cd == "AV" and got[2].end_date == t(2014, 2, 1) and got[2].length_of_stay is None
     assert got[3].start_date is None
+
+
+def test_counts_fill_only_missing_unless_reset(spark):
+    from carelake.operators import terminology as term
+
+    terms = spark.createDataFrame(
+        [("\\A\\", "N", "A", "FA", 7, "x", "concept_dimension"), ("\\A\\B\\", "N", "B", "LA", None, "c1", "concept_dimension")],
+        "c_fullname string, c_synonym_cd string, c_name string, c_visualattributes string, c_totalnum long, "
+        "c_basecode string, c_tablename string",
+    )
+    facts = spark.createDataFrame([(f"p{i}", "c1") for i in range(12)], "bene_id string, concept_cd string")
+    kept = {r.c_fullname: r.c_totalnum for r in term.concept_patient_counts(terms, facts).collect()}
+    fresh = {r.c_fullname: r.c_totalnum for r in term.concept_patient_counts(terms, facts, reset=True).collect()}
+    assert kept == {"\\A\\": 7, "\\A\\B\\": 12} and fresh == {"\\A\\": 12, "\\A\\B\\": 12}
