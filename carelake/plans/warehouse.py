@@ -27,6 +27,8 @@ VISIT_TABLES = ("inpatient_stays", "carrier_claims", "carrier_lines")
 MAX_NULL_START_SHARE = 0.01
 # Person-id ranges of a fact load: each table is loaded as one upload per range.
 KEY_RANGES = 20
+# Upload keys of a load: table number times this, plus the range number.
+RANGE_KEY = 100_000
 OBSERVATION_COLUMNS = [
     "encounter_num", "patient_num", "concept_cd", "provider_id", "start_date", "modifier_cd", "instance_num",
     "valtype_cd", "tval_char", "nval_num", "valueflag_cd", "quantity_num", "units_cd", "end_date", "location_cd",
@@ -65,10 +67,9 @@ def claims_fact_load(
     """Load every claims table into keyed, audited facts, one upload per table and person-id range.
 
     Person ids are split into ``ranges`` ranges of near-equal count (as text, in order). The pseudonym map,
-    the range of each person and the stay numbers are written once per run, under ``runs/``, and reused
-    for every table; each
-    table's ranges are written by one job. Each upload's facts without a start date are dropped, and the
-    upload is refused when they exceed 1%. Returns the run's ledger.
+    the range of each person and the stay numbers are written once per run, under ``runs/``; the facts of
+    all tables are keyed together and every upload is written by one job. Each upload's facts without a
+    start date are dropped, and the upload is refused when they exceed 1%. Returns the run's ledger.
     """
     warehouse = warehouse or work_dir(spark, "warehouse")
     run = f"{warehouse}/runs/{new_version_id()}"
@@ -79,12 +80,16 @@ def claims_fact_load(
     patients = spark.read.parquet(write_new(_patients(bene_map).join(assigned, "bene_id"), f"{run}/patients"))
     stays = tables["inpatient_stays"]
     numbers = spark.read.parquet(write_new(encounters.stay_encounter_numbers(stays), f"{run}/stay_numbers"))
-    chunks = list(range(1, used + 1))
-    for name in LOAD_TABLES:
-        keyed = encounters.key_facts(fct.table_facts(name, tables[name]), stays, patients, numbers)
-        facts = observation_facts(keyed, extra=("chunk_num",))
-        up.load_ranged_uploads(facts, warehouse, name, SOURCE_CD, "chunk_num", chunks, "claims_fact_load",
-                               MAX_NULL_START_SHARE)
+    facts, labels = None, {}
+    for t, name in enumerate(LOAD_TABLES):
+        part = fct.table_facts(name, tables[name]).withColumn("__table", F.lit(t))
+        facts = part if facts is None else facts.unionByName(part)
+        labels.update({t * RANGE_KEY + c: f"{name}_{c:03d}" for c in range(1, used + 1)})
+    # All tables are keyed together: one person-day lookup and one write for the whole load.
+    keyed = encounters.key_facts(facts, stays, patients, numbers)
+    keyed = keyed.withColumn("__upload", F.col("__table") * RANGE_KEY + F.col("chunk_num"))
+    up.load_ranged_uploads(observation_facts(keyed, extra=("__upload",)), warehouse, labels, SOURCE_CD, "__upload",
+                           "claims_fact_load", MAX_NULL_START_SHARE)
     return up.current_ledger(spark, warehouse).drop("seq")
 
 
