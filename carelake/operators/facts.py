@@ -242,10 +242,12 @@ def plain_candidates(df: DataFrame, spec: TableSpec, start: Column, end: Column,
 
 def bene_summary_facts(summary: DataFrame, spec: TableSpec = BENE_SUMMARY_SPEC) -> DataFrame:
     """Person-year summary rows to one fact per non-null cell, dated 1 January to the extract date."""
-    start = as_midnight(year_start(F.col("bene_enrollmt_ref_yr")))
-    end = as_midnight(F.col("extract_dt"))
+    # Row dates are computed once per row, not once per candidate fact.
+    dated = summary.withColumns(
+        {"__start": as_midnight(year_start(F.col("bene_enrollmt_ref_yr"))), "__end": as_midnight(F.col("extract_dt"))}
+    )
     carry = [F.col("bene_id").alias("bene_id"), F.col("bene_enrollmt_ref_yr").alias("bene_enrollmt_ref_yr")]
-    return emit(summary, carry, plain_candidates(summary, spec, start, end))
+    return emit(dated, carry, plain_candidates(summary, spec, F.col("__start"), F.col("__end")))
 
 
 def line_candidates() -> list[Column]:
@@ -391,17 +393,21 @@ def scan_claims(
 def table_facts(name: str, df: DataFrame) -> DataFrame:
     """All facts of one claims table in the common load shape (see :data:`LOAD_COLUMNS`), in one pass."""
     spec = LOAD_SPECS[name]
-    src_df = df.withColumn("__src", source_row_index(df, spec.key))
-    end = as_midnight(F.col(spec.end)) if spec.end else None
+    # Row dates are computed once per row, not once per candidate fact.
+    row_start = as_midnight(year_start(F.col("bene_enrollmt_ref_yr"))) if name == "bene_summary" else (
+        as_midnight(F.col(spec.start)) if spec.start else F.lit(None).cast("timestamp_ntz"))
+    row_end = as_midnight(F.col(spec.end)) if spec.end else F.lit(None).cast("timestamp_ntz")
+    src_df = df.withColumns({"__src": source_row_index(df, spec.key), "__start": row_start, "__end": row_end})
+    end = F.col("__end") if spec.end else None
     if name == "bene_summary":
-        start = as_midnight(year_start(F.col("bene_enrollmt_ref_yr")))
+        start = F.col("__start")
         candidates = plain_candidates(df, BENE_SUMMARY_SPEC, start, end)
     elif name == "carrier_lines":
         candidates = line_candidates()
     elif name == "drug_events":
         candidates = fill_candidates()
     else:
-        start = as_midnight(F.col(spec.start))
+        start = F.col("__start")
         roles = {*spec.key, spec.start, spec.end, spec.update, spec.provider, "bene_id", "extract_dt", *spec.roles}
         plain_spec = TableSpec(roles=tuple(r for r in roles if r), wide_text=spec.wide_text, schemes=spec.schemes)
         candidates = plain_candidates(df, plain_spec, start, end)
