@@ -215,14 +215,21 @@ class TableSpec:
 BENE_SUMMARY_SPEC = TableSpec(roles=("bene_id", "extract_dt"), wide_text=("zip_cd",))
 
 
-def plain_candidates(df: DataFrame, spec: TableSpec, start: Column, end: Column, skip=()) -> list[Column]:
-    """One candidate fact per non-role column, classed by type: code, text, number or date."""
+def plain_candidates(
+    df: DataFrame, spec: TableSpec, start: Column, end: Column, skip=(), only: frozenset | None = None
+) -> list[Column]:
+    """One candidate fact per non-role column, classed by type: code, text, number or date.
+
+    With ``only``, columns whose scheme is not listed give no candidate.
+    """
     out = []
     for f in df.schema.fields:
         name = f.name
         if name in spec.roles or name in skip:
             continue
         scheme = spec.schemes.get(name, name.upper())
+        if only is not None and scheme not in only:
+            continue
         c = F.col(name)
         present = c.isNotNull()
         if isinstance(f.dataType, T.StringType):
@@ -250,11 +257,21 @@ def bene_summary_facts(summary: DataFrame, spec: TableSpec = BENE_SUMMARY_SPEC)
     return emit(dated, carry, plain_candidates(summary, spec, F.col("__start"), F.col("__end")))
 
 
-def line_candidates() -> list[Column]:
-    """Candidate facts of a claim line: procedure, diagnosis, drug, modifier, place of service and amounts."""
+# Schemes of the claim-line candidates, in candidate order.
+LINE_SCHEMES = (
+    ("CPT", "HCPCS"), ("ICD9", "ICD10"), ("NDC",), ("HCPCS_1ST_MDFR_CD",), ("LINE_PLACE_OF_SRVC_CD",),
+    ("LINE_SRVC_CNT",), ("LINE_NCH_PMT_AMT",),
+)
+
+
+def line_candidates(only: frozenset | None = None) -> list[Column]:
+    """Candidate facts of a claim line: procedure, diagnosis, drug, modifier, place of service and amounts.
+
+    With ``only``, candidates whose schemes are not listed are left out (positions stay as they are).
+    """
     thru = as_midnight(F.col("clm_thru_dt"))
     px_start = as_midnight(F.coalesce(F.col("line_1st_expns_dt"), F.col("clm_thru_dt")))
-    return [
+    every = [
         fact(F.col("hcpcs_cd").isNotNull(), cpt_or_hcpcs(F.col("hcpcs_cd")), start=px_start, position=0),
         fact(
             F.col("line_icd_dgns_cd").isNotNull(),
@@ -273,6 +290,9 @@ def line_candidates() -> list[Column]:
         fact(F.col("line_nch_pmt_amt").isNotNull(), F.lit("LINE_NCH_PMT_AMT:"), valtype="N",
              tval=F.lit(NUMERIC_TVAL), nval=F.col("line_nch_pmt_amt"), start=thru, position=6),
     ]
+    if only is None:
+        return every
+    return [c for c, schemes in zip(every, LINE_SCHEMES) if only.intersection(schemes)]
 
 
 def carrier_line_facts(lines: DataFrame) -> DataFrame:
@@ -390,8 +410,12 @@ def scan_claims(
     return out
 
 
-def table_facts(name: str, df: DataFrame) -> DataFrame:
-    """All facts of one claims table in the common load shape (see :data:`LOAD_COLUMNS`), in one pass."""
+def table_facts(name: str, df: DataFrame, schemes: frozenset | None = None) -> DataFrame:
+    """All facts of one claims table in the common load shape (see :data:`LOAD_COLUMNS`), in one pass.
+
+    ``schemes`` limits the facts to those concept schemes (e.g. the codes that set visit fields), so the
+    unpivot emits only facts that will be used; code slots are kept only when all schemes are.
+    """
     spec = LOAD_SPECS[name]
     # Row dates are computed once per row, not once per candidate fact.
     row_start = as_midnight(year_start(F.col("bene_enrollmt_ref_yr"))) if name == "bene_summary" else (
@@ -401,21 +425,24 @@ def table_facts(name: str, df: DataFrame) -> DataFrame:
     end = F.col("__end") if spec.end else None
     if name == "bene_summary":
         start = F.col("__start")
-        candidates = plain_candidates(df, BENE_SUMMARY_SPEC, start, end)
+        candidates = plain_candidates(df, BENE_SUMMARY_SPEC, start, end, only=schemes)
     elif name == "carrier_lines":
-        candidates = line_candidates()
+        candidates = line_candidates(schemes)
     elif name == "drug_events":
-        candidates = fill_candidates()
+        candidates = fill_candidates() if schemes is None or "NDC" in schemes or "FILL_NUM" in schemes else []
     else:
         start = F.col("__start")
         roles = {*spec.key, spec.start, spec.end, spec.update, spec.provider, "bene_id", "extract_dt", *spec.roles}
         plain_spec = TableSpec(roles=tuple(r for r in roles if r), wide_text=spec.wide_text, schemes=spec.schemes)
-        candidates = plain_candidates(df, plain_spec, start, end)
-        if name == "inpatient_stays":
+        candidates = plain_candidates(df, plain_spec, start, end, only=schemes)
+        if schemes is None and name == "inpatient_stays":
             candidates += diagnosis_candidates(df, STAY_DX_GROUPS, start, end, pdx_groups=("DGNS",))
             candidates += procedure_candidates(df, STAY_PX_GROUP, F.col("admsn_dt"))
-        elif name == "carrier_claims":
+        elif schemes is None and name == "carrier_claims":
             candidates += diagnosis_candidates(df, CARRIER_DX_GROUPS, start, end)
+    if not candidates:
+        # Keeps the fact columns while emitting nothing.
+        candidates = [fact(F.lit(False), F.lit(None).cast("string"))]
     carry = [
         "bene_id",
         "__src",

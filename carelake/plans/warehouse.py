@@ -215,9 +215,13 @@ def visit_dimension(spark: SparkSession, source_dir: str, patients: DataFrame |
         patients = _patients(_written_bene_map(spark, tables, work_dir(spark, "visits")))
     ranks = term.encounter_code_ranks(read_table(spark, source_dir, "ontology_terms"))
     field_concepts = ranks.select("concept_cd").distinct().withColumn("__sets_field", F.lit(True))
+    # The schemes that can set a visit field: one per source column, a handful in all.
+    schemes = frozenset(
+        r[0] for r in ranks.select(F.substring_index("concept_cd", ":", 1)).distinct().collect()
+    ) | {dimensions.DRG_PREFIX.rstrip(":")}
     facts = None
     for name in VISIT_TABLES:
-        part = fct.table_facts(name, tables[name])
+        part = fct.table_facts(name, tables[name], schemes)
         facts = part if facts is None else facts.unionByName(part)
     chosen = (
         facts.join(field_concepts, "concept_cd", "left")
