@@ -145,9 +145,12 @@ def deidentify_delivery(spark: SparkSession, source_dir: str, out_dir: str | Non
     """
     out = (out_dir or work_dir(spark, "deid")).rstrip("/")
     tables = _tables(spark, source_dir)
-    shifts = deid.dob_shift(deid.person_date_spans(deid.date_events(tables)))
     secret = secret_of(spark)
     maps = f"{out}/maps"
+    # Spans and birth shifts read every table once; both pseudonym maps reuse the written result.
+    shifts = spark.read.parquet(
+        write_new(deid.dob_shift(deid.person_date_spans(deid.date_events(tables))), f"{maps}/dob_shift")
+    )
     write_new(deid.assign_pseudonyms(deid.person_universe(tables), secret, shifts), f"{maps}/bene_map")
     write_new(deid.medicaid_persons(tables["medicaid_summary"], secret, shifts), f"{maps}/medicaid_map")
     bene_map = spark.read.parquet(f"{maps}/bene_map")
