@@ -45,10 +45,12 @@ FACT_COLUMNS = (
 )
 
 
-def _links(spark: SparkSession, source_dir: str) -> DataFrame:
+def _links(spark: SparkSession, source_dir: str, bene_map: DataFrame | None = None) -> DataFrame:
     patients = read_table(spark, source_dir, "site_patients")
     crosswalk = read_table(spark, source_dir, "site_crosswalk")
-    return lk.link_crosswalk(patients, crosswalk, _bene_map(spark, _tables(spark, source_dir)))
+    if bene_map is None:
+        bene_map = _bene_map(spark, _tables(spark, source_dir))
+    return lk.link_crosswalk(patients, crosswalk, bene_map)
 
 
 def link_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,8 +58,10 @@ def link_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
     return conform(_links(spark, source_dir), LINK_COLUMNS)
 
 
-def _trusted(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
-    links = _links(spark, source_dir)
+def _trusted(
+    spark: SparkSession, source_dir: str, folder: str | None = None, bene_map: DataFrame | None = None
+) -> DataFrame:
+    links = _links(spark, source_dir, bene_map)
     if folder:
         links = spark.read.parquet(write_new(links, f"{folder}/links"))
     trusted = lk.trusted_links(lk.flag_ambiguous_links(links))
@@ -71,11 +75,11 @@ def trusted_links(spark: SparkSession, source_dir: str) -> DataFrame:
     return conform(_trusted(spark, source_dir), TRUSTED_COLUMNS)
 
 
-def _keys(spark, source_dir, folder=None):
+def _keys(spark, source_dir, folder=None, bene_map=None):
     patients = read_table(spark, source_dir, "site_patients")
     visits = read_table(spark, source_dir, "site_visits")
     constants = lk.site_constants(spark, SITES, patients, visits)
-    keys = lk.patient_keys(patients, _trusted(spark, source_dir, folder), constants)
+    keys = lk.patient_keys(patients, _trusted(spark, source_dir, folder, bene_map), constants)
     if folder:
         keys = spark.read.parquet(write_new(keys, f"{folder}/patient_keys"))
     return patients, visits, constants, keys
@@ -103,13 +107,14 @@ def rekey_site_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 def integrate_sites(spark: SparkSession, source_dir: str, folder: str | None = None) -> dict[str, DataFrame]:
     """Link, re-key, merge and audit all sites; the merged tables are written under ``folder``."""
     folder = folder or work_dir(spark, "site-integration")
-    patients, visits, constants, keys = _keys(spark, source_dir, folder)
+    # The pseudonym map is written once: the links and the claims side of the merge both read it.
+    bene_map = spark.read.parquet(write_new(_bene_map(spark, _tables(spark, source_dir)), f"{folder}/bene_map"))
+    patients, visits, constants, keys = _keys(spark, source_dir, folder, bene_map)
     facts = read_table(spark, source_dir, "site_facts")
     ontology = read_table(spark, source_dir, "ontology_terms")
     rk_patients = spark.read.parquet(write_new(lk.rekey_patients(patients, keys), f"{folder}/site_patients"))
     rk_visits = spark.read.parquet(write_new(lk.rekey_visits(visits, keys, constants), f"{folder}/site_visits"))
     rk_facts = spark.read.parquet(write_new(lk.rekey_facts(facts, keys, constants), f"{folder}/site_facts"))
-    bene_map = _bene_map(spark, _tables(spark, source_dir))
     claims_patients = bene_map.select(F.col("bene_id_deid").alias("patient_num"))
     concepts = None
     for site in SITES:
