@@ -349,6 +349,7 @@ class LoadSpec:
     roles: tuple[str, ...] = ()
     schemes: dict = field(default_factory=dict)
     wide_text: tuple[str, ...] = ()
+    year: str | None = None
 
 
 def _slot_columns(groups) -> tuple[str, ...]:
@@ -361,8 +362,16 @@ def _slot_columns(groups) -> tuple[str, ...]:
 
 _POA = tuple(f"poa_dgns_{n}_ind_cd" for n in range(1, 11))
 
+# The Medicaid person-year summary: ids are roles, the residence zip code is text.
+MEDICAID_SUMMARY_SPEC = TableSpec(
+    roles=("bene_id", "extract_dt", "msis_id", "state_cd"), wide_text=("el_rsdnc_zip_cd_ltst",)
+)
+
 LOAD_SPECS = {
-    "bene_summary": LoadSpec(("bene_id", "bene_enrollmt_ref_yr"), None, "extract_dt", None, wide_text=("zip_cd",)),
+    "bene_summary": LoadSpec(("bene_id", "bene_enrollmt_ref_yr"), None, "extract_dt", None, wide_text=("zip_cd",),
+                             year="bene_enrollmt_ref_yr"),
+    "medicaid_summary": LoadSpec(("msis_id", "state_cd", "max_yr_dt"), None, "extract_dt", None,
+                                 wide_text=("el_rsdnc_zip_cd_ltst",), year="max_yr_dt"),
     "inpatient_stays": LoadSpec(
         ("medpar_id", "ltst_clm_acrtn_dt"), "admsn_dt", "dschrg_dt", "ltst_clm_acrtn_dt", "org_npi_num", "medpar_id",
         roles=_slot_columns(STAY_DX_GROUPS + (STAY_PX_GROUP,)) + _POA, schemes={"drg_cd": "MSDRG"},
@@ -418,14 +427,15 @@ def table_facts(name: str, df: DataFrame, schemes: frozenset | None = None) -> D
     """
     spec = LOAD_SPECS[name]
     # Row dates are computed once per row, not once per candidate fact.
-    row_start = as_midnight(year_start(F.col("bene_enrollmt_ref_yr"))) if name == "bene_summary" else (
+    row_start = as_midnight(year_start(F.col(spec.year))) if spec.year else (
         as_midnight(F.col(spec.start)) if spec.start else F.lit(None).cast("timestamp_ntz"))
     row_end = as_midnight(F.col(spec.end)) if spec.end else F.lit(None).cast("timestamp_ntz")
     src_df = df.withColumns({"__src": source_row_index(df, spec.key), "__start": row_start, "__end": row_end})
     end = F.col("__end") if spec.end else None
-    if name == "bene_summary":
+    if name in ("bene_summary", "medicaid_summary"):
         start = F.col("__start")
-        candidates = plain_candidates(df, BENE_SUMMARY_SPEC, start, end, only=schemes)
+        summary_spec = BENE_SUMMARY_SPEC if name == "bene_summary" else MEDICAID_SUMMARY_SPEC
+        candidates = plain_candidates(df, summary_spec, start, end, only=schemes)
     elif name == "carrier_lines":
         candidates = line_candidates(schemes)
     elif name == "drug_events":

@@ -22,7 +22,7 @@ from carelake.sources.store import new_version_id, write_new
 from carelake.sources.tables import CLAIMS_TABLES, read_table, read_tables
 
 SOURCE_CD = "CMS"
-LOAD_TABLES = ("bene_summary", "inpatient_stays", "carrier_claims", "carrier_lines", "drug_events")
+LOAD_TABLES = ("bene_summary", "medicaid_summary", "inpatient_stays", "carrier_claims", "carrier_lines", "drug_events")
 VISIT_TABLES = ("inpatient_stays", "carrier_claims", "carrier_lines")
 MAX_NULL_START_SHARE = 0.01
 # Person-id ranges of a fact load: each table is loaded as one upload per range.

@@ -33,7 +33,7 @@ def test_fact_load_by_range(spark, sf001, tmp_path):
         F.min("bene_id").alias("lo"), F.max("bene_id").alias("hi")).collect())
     assert all(a[1] < b[0] for a, b in zip(bounds, bounds[1:]))
     per_patient = facts.groupBy("patient_num").agg(F.count_distinct("upload_id").alias("n"))
-    assert per_patient.where("n > 5").count() == 0
+    assert per_patient.where(f"n > {len(wh.LOAD_TABLES)}").count() == 0
 
 
 def test_rerun_replaces_uploads(spark, sf001, tmp_path):
