@@ -91,6 +91,18 @@ def age_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.age_distribution(read_table(spark, source_dir, "site_patients"), SITE_AS_OF)
 
 
+def patients_without_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People in the medical or drug enrollment spans who have no day shift.
+
+    The month shift of ENROLLMENT drops such people, so this is the check to run before it.
+    """
+    spans = enr_plans.medical_enrollment_spans(spark, source_dir).unionByName(
+        enr_plans.drug_enrollment_spans(spark, source_dir)
+    )
+    shifts = deid_plans.bene_pseudonyms(spark, source_dir).select("bene_id")
+    return enr.people_without_shift(spans, shifts).select(F.col("bene_id").alias("patid"))
+
+
 def shifted_enrollment(spark: SparkSession, source_dir: str) -> DataFrame:
     """ENROLLMENT: medical and drug spans moved by each person's day shift in whole months.
 
@@ -241,3 +253,11 @@ SELECT s.grp, r.bin, s.lo_all + (r.bin - 1) * (s.hi_all - s.lo_all) / 25 AS lo,
        coalesce(b.n_bin, 0) AS n_bin, s.n, s.mean_age, s.sd_age
 FROM s CROSS JOIN (SELECT unnest(range(1, 26)) AS bin) r LEFT JOIN b ON b.grp = s.grp AND b.bin = r.bin
 """
+
+PATIENTS_WITHOUT_SHIFT_SQL = f"""
+SELECT DISTINCT patid FROM (
+  SELECT patid FROM ({enr_plans.MEDICAL_ENROLLMENT_SPANS_SQL}) m
+  UNION ALL SELECT patid FROM ({enr_plans.DRUG_ENROLLMENT_SPANS_SQL}) d
+) s
+WHERE patid NOT IN (SELECT bene_id FROM ({deid_plans.BENE_PSEUDONYMS_SQL}) p WHERE bene_id IS NOT NULL)
+"""

@@ -50,3 +50,19 @@ def test_shifted_enrollment_moves_whole_months(spark, sf001):
     out = reports.shifted_enrollment(spark, sf001)
     assert out.where("day(enr_start_date) <> 1").count() == 0
     assert out.where("enr_end_date <> last_day(enr_end_date)").count() == 0
+
+
+@pytest.mark.parametrize("which", DIRS)
+def test_patients_without_shift_matches_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same_rows(reports.patients_without_shift(spark, d), d, reports.PATIENTS_WITHOUT_SHIFT_SQL)
+
+
+def test_people_without_shift_are_reported(spark):
+    from pyspark.sql import Row
+
+    from carelake.operators import enrollment as enr
+
+    spans = spark.createDataFrame([Row(patid="a"), Row(patid="b"), Row(patid="b")])
+    shifts = spark.createDataFrame([Row(bene_id="a", date_shift_days=-3)])
+    assert [r.bene_id for r in enr.people_without_shift(spans, shifts).collect()] == ["b"]
