@@ -13,7 +13,6 @@ from carelake.operators import facts as fct
 from carelake.operators import terminology as term
 from carelake.functions.shape import conform
 from carelake.plans.terminology import diagnosis_facts, require_unique
-from carelake.session import work_dir
 from carelake.sources.store import write_new
 from carelake.sources.tables import read_table
 

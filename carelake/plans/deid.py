@@ -6,7 +6,6 @@ The secret key comes from the session setting ``spark.carelake.deid.secret``. Wi
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession

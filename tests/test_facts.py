@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from carelake.operators import facts
 from carelake.plans import facts as plans
