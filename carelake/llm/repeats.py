@@ -1,14 +1,15 @@
 """Finding every text window that occurs more than once in a corpus.
 
-Documents are dealt into blocks. A block hashes its candidate windows, drops its own duplicates and sends the
+Documents are dealt into blocks. A block describes its windows by hashes, drops its own duplicates and sends the
 sorted hashes, cut into hash ranges, to the tasks that own those ranges. A range task sees the hashes of all
-blocks, judges them and answers each block with one bit per hash. A passage that a third of all documents share
+blocks, judges them and answers each block with one byte per hash. A passage that a third of all documents share
 therefore costs one entry per block, never one per document, and no task holds more than one hash range.
 
-Long windows are not compared at once. In each window of ``size`` units the gram with the smallest hash stands
-for the window, so equal windows have equal representatives and neighbouring windows mostly share one. Only
-windows whose representative is repeated go on to the next, longer gram and at last to the whole window. The
-early levels may let unique windows through; the last level compares whole windows and decides.
+Windows are not compared one by one at first. In each window of ``size`` units the gram with the smallest hash
+stands for the window. Equal windows have equal representatives, and neighbouring windows mostly share one, so
+they form runs. Windows whose representative is unique are out. Where the text under a whole run is repeated, so
+is every window in it. Only runs with the same representative in different surroundings, as at the edge of a
+shared passage, are compared window by window.
 """
 
 from __future__ import annotations
@@ -21,15 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.units import gram_hashes, scramble, sliding_min, text_column
+from carelake.llm.units import gram_hashes, join_hashes, scramble, sliding_min, text_column
 from carelake.session import shuffle_partitions
 
-CHUNK = 1 << 18
+CHUNK = 1 << 15
 _POSITION_BITS = np.uint64(20)
 _POSITIONS = np.uint64((1 << 20) - 1)
 
-SENT = "bucket int, block int, keys binary, notes binary"
-JUDGED = "block int, level int, bucket int, n int, hits binary"
+SENT = "bucket int, block int, keys binary, runs binary, notes binary"
+JUDGED = "block int, level int, bucket int, answers binary"
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -52,70 +53,105 @@ def _values(planes: bytes) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
 
 
-def send(block: int, keys: np.ndarray, notes: np.ndarray, ranges: int) -> pa.Table:
-    """One row per hash range: the block's sorted distinct ``keys`` in it, with a 64-bit note on each."""
+def send(block: int, keys: np.ndarray, runs: np.ndarray, notes: np.ndarray, ranges: int) -> pa.Table:
+    """One row per hash range: the block's sorted ``keys`` in it, each with the hash of its run and a note."""
     range_of = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
     cuts = np.searchsorted(range_of, np.arange(ranges + 1, dtype=np.uint64))
     used = np.flatnonzero(np.diff(cuts))
-    notes = notes.astype(np.int64)
     pieces = [slice(cuts[r], cuts[r + 1]) for r in used]
     return pa.table(
         {
             "bucket": pa.array(used, pa.int32()),
             "block": pa.array([block] * len(used), pa.int32()),
             "keys": pa.array([_planes(np.diff(keys[p], prepend=np.uint64(0))) for p in pieces], pa.binary()),
+            "runs": pa.array([runs[p].tobytes() for p in pieces], pa.binary()),
             "notes": pa.array([_planes(notes[p]) for p in pieces], pa.binary()),
         }
     )
 
 
-def seen_again(keys: np.ndarray, notes: np.ndarray) -> np.ndarray:
-    """Keys that two blocks hold, or one block more than once (its note is not 0)."""
-    _, where, times = np.unique(keys, return_inverse=True, return_counts=True)
-    return (times[where] > 1) | (notes != 0)
+# A judge's answers, added up.
+REPEATED, MIXED, FIRST = 1, 2, 4
 
 
-def seen_earlier(keys: np.ndarray, notes: np.ndarray) -> np.ndarray:
-    """Keys that another block holds with a smaller note."""
-    distinct, where = np.unique(keys, return_inverse=True)
-    least = np.full(len(distinct), NO_ID)
-    np.minimum.at(least, where, notes)
-    return notes > least[where]
+def distinct_runs(keys: np.ndarray, runs: np.ndarray, notes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal (key, run) pairs together, smallest note first, and where each pair begins."""
+    order = np.lexsort((notes, runs, keys)) if len(runs) else np.lexsort((notes, keys))
+    fresh = np.ones(len(keys), bool)
+    fresh[1:] = keys[order][1:] != keys[order][:-1]
+    if len(runs):
+        fresh[1:] |= runs[order][1:] != runs[order][:-1]
+    return order, fresh
 
 
-def judge(sent: DataFrame, level: int, rule: Callable) -> DataFrame:
-    """Apply ``rule(keys, notes)`` to each hash range and answer every block with a bit per key."""
+def answers_to(keys: np.ndarray, runs: np.ndarray, notes: np.ndarray, earlier_only: bool) -> np.ndarray:
+    """For each entry: is it REPEATED, is its key MIXED (several runs), is it the FIRST entry of its run?
+
+    Notes are document ids with ``earlier_only``: an entry is repeated if another has a smaller one. Otherwise
+    they tell whether the entry stands for several places: then it is repeated, as are two equal entries.
+    """
+    order, fresh = distinct_runs(keys, runs, notes)
+    pair = np.cumsum(fresh) - 1
+    sorted_notes = notes[order]
+    if earlier_only:
+        repeated = sorted_notes > sorted_notes[fresh][pair]
+    else:
+        repeated = (np.bincount(pair, minlength=1)[pair] > 1) | (sorted_notes > 0)
+    new_key = np.ones(len(keys), bool)
+    new_key[1:] = keys[order][1:] != keys[order][:-1]
+    key = np.cumsum(new_key) - 1
+    mixed = np.bincount(key[fresh], minlength=1)[key] > 1
+    answers = np.empty(len(keys), np.uint8)
+    answers[order] = repeated * REPEATED + mixed * MIXED + fresh * FIRST
+    return answers
+
+
+def judge(sent: DataFrame, level: int, earlier_only: bool) -> DataFrame:
+    """Compare the entries of each hash range and answer every block."""
 
     def answer(table: pa.Table) -> pa.Table:
         keys = [_values(k).cumsum(dtype=np.uint64) for k in table["keys"].to_pylist()]
-        notes = [_values(n).view(np.int64) for n in table["notes"].to_pylist()]
-        hits = rule(np.concatenate(keys), np.concatenate(notes))
-        sizes = [len(k) for k in keys]
-        parts = np.split(hits, np.cumsum(sizes)[:-1])
+        runs = np.frombuffer(b"".join(table["runs"].to_pylist()), np.uint64)
+        notes = np.concatenate([_values(n).view(np.int64) for n in table["notes"].to_pylist()])
+        found = answers_to(np.concatenate(keys), runs, notes, earlier_only)
+        parts = np.split(found, np.cumsum([len(k) for k in keys])[:-1])
         return pa.table(
             {
                 "block": table["block"],
-                "level": pa.array([level] * len(sizes), pa.int32()),
+                "level": pa.array([level] * len(keys), pa.int32()),
                 "bucket": table["bucket"],
-                "n": pa.array(sizes, pa.int32()),
-                "hits": pa.array([np.packbits(p).tobytes() for p in parts], pa.binary()),
+                "answers": pa.array([p.tobytes() for p in parts], pa.binary()),
             }
         )
 
     return sent.groupBy("bucket").applyInArrow(answer, JUDGED)
 
 
-def read_hits(judged: pa.Table, level: int) -> np.ndarray:
-    """A level's answers to one block, aligned with the keys it sent."""
-    rows = [r for r in judged.to_pylist() if r["level"] == level]
-    rows.sort(key=lambda r: r["bucket"])
-    bits = [np.unpackbits(np.frombuffer(r["hits"], np.uint8), count=r["n"]) for r in rows]
-    return np.concatenate([np.zeros(0, np.uint8), *bits]).astype(bool)
+def read_answers(judged: pa.Table, level: int) -> np.ndarray:
+    """A level's answers to one block, in the order of the keys that it sent."""
+    rows = sorted((r["bucket"], r["answers"]) for r in judged.to_pylist() if r["level"] == level)
+    return np.frombuffer(b"".join(a for _, a in rows), np.uint8)
+
+
+@dataclass
+class Runs:
+    """Neighbouring windows of a block that share a representative (``key``); ``text`` hashes all they cover."""
+
+    key: np.ndarray
+    text: np.ndarray
+    begin: np.ndarray
+    length: np.ndarray
+
+    def windows(self, chosen: np.ndarray) -> np.ndarray:
+        """Starts of the windows of the chosen runs."""
+        length = self.length[chosen]
+        skipped = np.cumsum(length) - length
+        return np.repeat(self.begin[chosen] - skipped, length) + np.arange(int(length.sum()))
 
 
 @dataclass(frozen=True)
 class Search:
-    """Windows of ``size`` units, narrowed by grams of the lengths ``grams`` before whole windows are compared.
+    """Windows of ``size`` units, represented by grams of the lengths ``grams``, the last at least half a window.
 
     ``units`` turns a text array into (units, units per text); bytes or 64-bit hashes serve as units.
     """
@@ -132,40 +168,33 @@ class Search:
             fits[max(begin, end - self.size + 1) : end] = False
         return fits
 
-    def representatives(self, units: np.ndarray, open_: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of the grams that stand for the open windows, and how many windows in a row each stands for."""
-        keys, runs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for begin in range(0, len(units) - self.size + 1, CHUNK):
-            part = units[begin : begin + CHUNK + self.size - 1]
-            chosen = open_[begin : begin + len(part) - self.size + 1]
-            if not chosen.any():
+    def runs(self, units: np.ndarray, open_: np.ndarray, gram: int) -> tuple[Runs, np.ndarray]:
+        """The runs of the open windows, and the hashes of all grams."""
+        hashes = np.zeros(max(len(units) - gram + 1, 0), np.uint64)
+        keys, begins, lengths = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for at in range(0, len(units) - self.size + 1, CHUNK):
+            part = units[at : at + CHUNK + self.size - 1]
+            windows = np.flatnonzero(open_[at : at + len(part) - self.size + 1])
+            if not len(windows):
                 continue
-            grams = gram_hashes(part, gram) & ~_POSITIONS
-            grams |= np.arange(len(grams), dtype=np.uint64)
-            least = sliding_min(grams, self.size - gram + 1)[chosen]
-            first = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
+            grams = gram_hashes(part, gram)
+            hashes[at : at + len(grams)] = grams
+            placed = (grams & ~_POSITIONS) | np.arange(len(grams), dtype=np.uint64)
+            least = sliding_min(placed, self.size - gram + 1)[windows]
+            fresh = np.ones(len(windows), bool)
+            fresh[1:] = (least[1:] != least[:-1]) | (windows[1:] != windows[:-1] + 1)
+            first = np.flatnonzero(fresh)
             keys.append(scramble(scramble(least[first] >> _POSITION_BITS)) & ~_POSITIONS)
-            runs.append(np.diff(first, append=len(least)))
-        return np.concatenate(keys), np.concatenate(runs)
-
-    def open_windows(self, units: np.ndarray, lengths: np.ndarray, hits: list[np.ndarray]) -> np.ndarray:
-        """Windows whose representatives were repeated at every level judged so far."""
-        open_ = self.starts(lengths)
-        for gram, hit in zip(self.grams, hits, strict=False):
-            keys, runs = self.representatives(units, open_, gram)
-            _, where = np.unique(keys, return_inverse=True)
-            open_[open_] = np.repeat(hit[where], runs)
-        return open_
-
-    def whole_windows(self, units: np.ndarray, open_: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and hash of every open window."""
-        keys = [np.zeros(0, np.uint64)]
-        for begin in range(0, len(units) - self.size + 1, CHUNK):
-            part = units[begin : begin + CHUNK + self.size - 1]
-            chosen = open_[begin : begin + len(part) - self.size + 1]
-            if chosen.any():
-                keys.append(gram_hashes(part, self.size)[chosen])
-        return np.flatnonzero(open_), np.concatenate(keys)
+            begins.append(windows[first] + at)
+            lengths.append(np.diff(first, append=len(windows)))
+        begin, length = np.concatenate(begins), np.concatenate(lengths)
+        ends = self.whole(hashes, begin, gram), self.whole(hashes, begin + length - 1, gram)
+        text = join_hashes(join_hashes(*ends), length.astype(np.uint64))
+        return Runs(np.concatenate(keys), text, begin, length), hashes
+
+    def whole(self, hashes: np.ndarray, starts: np.ndarray, gram: int) -> np.ndarray:
+        """Hash of the windows at ``starts``: their first and their last gram cover them."""
+        return join_hashes(hashes[starts], hashes[starts + self.size - gram])
 
 
 def covered(starts: np.ndarray, size: int, total: int) -> np.ndarray:
@@ -180,14 +209,6 @@ def _ids(table: pa.Table) -> np.ndarray:
     return table["id"].combine_chunks().fill_null(NO_ID).to_numpy(zero_copy_only=False)
 
 
-def _least_ids(ids: np.ndarray, lengths: np.ndarray, starts: np.ndarray, where: np.ndarray, n: int):
-    """The id of each window's document, and the smallest id for each distinct window."""
-    owner = ids[np.searchsorted(np.cumsum(lengths), starts, side="right")]
-    least = np.full(n, NO_ID)
-    np.minimum.at(least, where, owner)
-    return owner, least
-
-
 def rewrite_repeats(
     docs: DataFrame, search: Search, earlier_only: bool, rewrite: Callable, schema: str
 ) -> DataFrame:
@@ -197,48 +218,68 @@ def rewrite_repeats(
     it starts anywhere else. ``rewrite(table, covered units)`` returns the block's rows of ``schema``.
     """
     ranges = shuffle_partitions(docs.sparkSession)
+    *shorter, longest = search.grams
     last = len(search.grams)
-    judged = None
 
-    def look(table: pa.Table, answers: pa.Table | None, level: int) -> pa.Table:
-        block = table["block"][0].as_py()
+    def entries(keys: np.ndarray, texts: np.ndarray, ids: np.ndarray):
+        """Equal (key, text) pairs merged: the pairs' places in the input, the pair of each input, their notes."""
+        order, fresh = distinct_runs(keys, texts, ids)
+        pair = np.empty(len(keys), np.int64)
+        pair[order] = np.cumsum(fresh) - 1
+        first = order[fresh]
+        return first, pair, ids[first] if earlier_only else (np.bincount(pair, minlength=1) > 1).astype(np.int64)
+
+    def look(table: pa.Table, judged: pa.Table | None, level: int):
+        """What a block sends at ``level``; after the last level, the starts of its repeated windows."""
         units, lengths = search.units(text_column(table["text"]))
-        open_ = search.open_windows(units, lengths, [read_hits(answers, k) for k in range(level)])
-        if level < last:
-            keys, _ = search.representatives(units, open_, search.grams[level])
-            distinct, times = np.unique(keys, return_counts=True)
-            return send(block, distinct, times > 1, ranges)
-        starts, keys = search.whole_windows(units, open_)
-        distinct, where, times = np.unique(keys, return_inverse=True, return_counts=True)
-        notes = _least_ids(_ids(table), lengths, starts, where, len(distinct))[1] if earlier_only else times > 1
-        return send(block, distinct, notes, ranges)
-
-    def sent(level: int) -> DataFrame:
-        if not level:
-            return docs.groupBy("block").applyInArrow(lambda t: look(t, None, 0), SENT)
-        both = docs.groupBy("block").cogroup(judged.groupBy("block"))
-        return both.applyInArrow(lambda t, a: look(t, a, level) if t.num_rows else _nothing(SENT), SENT)
+        ends, ids = np.cumsum(lengths), _ids(table)
+        none = np.zeros(0, np.uint64)
+        open_ = search.starts(lengths)
+        for k, gram in enumerate(shorter):
+            runs, _ = search.runs(units, open_, gram)
+            keys, pair = np.unique(runs.key, return_inverse=True)
+            if k == level:
+                return keys, none, (np.bincount(pair, minlength=len(keys)) > 1).astype(np.int64)
+            open_[open_] = np.repeat((read_answers(judged, k) & REPEATED)[pair] > 0, runs.length)
+        runs, hashes = search.runs(units, open_, longest)
+        owner = ids[np.searchsorted(ends, runs.begin, side="right")]
+        first, pair, notes = entries(runs.key, runs.text, owner)
+        if level == last - 1:
+            return runs.key[first], runs.text[first], notes
+        answer = read_answers(judged, last - 1)[pair]
+        repeated = (answer & REPEATED) > 0
+        if earlier_only:
+            repeated |= owner > notes[pair]
+        speaks = np.zeros(len(pair), bool)
+        speaks[first] = True
+        unsure = ((answer & MIXED) > 0) & (~repeated | (speaks & ((answer & FIRST) > 0)))
+        starts = runs.windows(unsure)
+        windows = search.whole(hashes, starts, longest)
+        owner = np.repeat(owner[unsure], runs.length[unsure])
+        first, pair, notes = entries(windows, none, owner)
+        if level == last:
+            return windows[first], none, notes
+        hit = (read_answers(judged, last)[pair] & REPEATED) > 0
+        if earlier_only:
+            hit |= owner > notes[pair]
+        return np.union1d(runs.windows(repeated), starts[hit])
+
+    def sent(level: int, judged: DataFrame | None) -> DataFrame:
+        def block_sends(table: pa.Table, answers: pa.Table | None = None) -> pa.Table:
+            return send(table["block"][0].as_py(), *look(table, answers, level), ranges)
+
+        if judged is None:
+            return docs.groupBy("block").applyInArrow(lambda table: block_sends(table), SENT)
+        return docs.groupBy("block").cogroup(judged.groupBy("block")).applyInArrow(block_sends, SENT)
 
+    judged = None
     for level in range(last + 1):
-        rule = seen_earlier if earlier_only and level == last else seen_again
-        answers = judge(sent(level), level, rule)
+        answers = judge(sent(level, judged), level, earlier_only and level >= last - 1)
         judged = answers if judged is None else judged.unionByName(answers)
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
-        units, lengths = search.units(text_column(table["text"]))
-        open_ = search.open_windows(units, lengths, [read_hits(answers, k) for k in range(last)])
-        starts, keys = search.whole_windows(units, open_)
-        distinct, where = np.unique(keys, return_inverse=True)
-        hit = read_hits(answers, last)[where]
-        if earlier_only:
-            owner, least = _least_ids(_ids(table), lengths, starts, where, len(distinct))
-            hit |= owner > least[where]
-        return rewrite(table, covered(starts[hit], search.size, len(units)))
+        starts = look(table, answers, last + 1)
+        total = int(search.units(text_column(table["text"]))[1].sum())
+        return rewrite(table, covered(starts, search.size, total))
 
     return docs.groupBy("block").cogroup(judged.groupBy("block")).applyInArrow(finish, schema)
-
-
-def _nothing(schema: str) -> pa.Table:
-    kinds = {"int": pa.int32(), "binary": pa.binary()}
-    fields = [part.split() for part in schema.split(", ")]
-    return pa.table({name: pa.array([], kinds[kind]) for name, kind in fields})

@@ -4,43 +4,48 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from carelake.llm.repeats import Search, blocked, rewrite_repeats
-from carelake.llm.units import text_column, word_hashes, word_units
+from carelake.llm.units import SPACE, byte_units, find_words, text_array, text_column, word_hashes
 
 SCHEMA = "doc_id long, n_words long, n_removed long, kept string"
 
 
 def doubled_lengths(window: int, shortest: int) -> tuple[int, ...]:
     """Window lengths below ``window``, each at most twice the one before: 50 from 7 gives 7, 14, 28."""
-    lengths = []
-    length = shortest
-    while length < window:
-        lengths.append(length)
-        length *= 2
+    lengths = [min(shortest, window)]
+    while 2 * lengths[-1] < window:
+        lengths.append(2 * lengths[-1])
     return tuple(lengths)
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words, lengths = word_units(texts)
-    return word_hashes(words), lengths
+    data, sizes = byte_units(texts)
+    first, stop, lengths = find_words(data, sizes)
+    return word_hashes(data, first, stop), lengths
 
 
 def _without(table: pa.Table, removed: np.ndarray) -> pa.Table:
-    words, lengths = word_units(text_column(table["text"]))
-    ends = np.cumsum(lengths)
-    gone = np.concatenate([[0], np.cumsum(removed)])
-    n_removed = gone[ends] - gone[ends - lengths]
-    offsets = np.concatenate([[0], np.cumsum(lengths - n_removed)]).astype(np.int32)
-    kept = pa.ListArray.from_arrays(pa.array(offsets), words.filter(pa.array(~removed)))
+    data, sizes = byte_units(text_column(table["text"]))
+    first, stop, lengths = find_words(data, sizes)
+    kept = ~removed
+    owner = np.repeat(np.arange(len(lengths)), lengths)[kept]
+    # Each kept word takes the white space after it along, but for the last one of a document.
+    along = np.append(owner[1:] == owner[:-1], False)[: len(owner)]
+    change = np.zeros(len(data) + 1, np.int8)
+    change[first[kept]] += 1
+    change[stop[kept] + along] -= 1
+    chosen = np.cumsum(change[:-1], dtype=np.int8) > 0
+    n_kept = np.bincount(owner, minlength=len(lengths))
+    bytes_kept = np.bincount(owner, weights=(stop - first)[kept] + along, minlength=len(lengths))
+    text = data[chosen]
     return pa.table(
         {
             "doc_id": table["id"],
             "n_words": pa.array(lengths),
-            "n_removed": pa.array(n_removed.astype(np.int64)),
-            "kept": pc.binary_join(kept, " "),
+            "n_removed": pa.array(lengths - n_kept),
+            "kept": text_array(np.where(SPACE[text], np.uint8(32), text), bytes_kept, pa.string()),
         }
     )
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from carelake.llm.repeats import Search, blocked, rewrite_repeats
-from carelake.llm.units import byte_units, text_column
+from carelake.llm.units import byte_units, text_array, text_column
 
 SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
@@ -23,17 +23,13 @@ def _without(table: pa.Table, removed: np.ndarray) -> pa.Table:
     opens[firsts] = removed[firsts]
     gone, spans = (np.concatenate([[0], np.cumsum(x)]) for x in (removed, opens))
     n_removed = (gone[ends] - gone[begins]).astype(np.int64)
-    offsets = np.concatenate([[0], np.cumsum(lengths - n_removed)]).astype(np.int32)
-    kept = pa.Array.from_buffers(
-        pa.binary(), len(lengths), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(data[~removed].tobytes())]
-    )
     return pa.table(
         {
             "doc_id": table["id"],
             "n_bytes": pa.array(lengths),
             "n_removed": pa.array(n_removed),
             "n_spans": pa.array((spans[ends] - spans[begins]).astype(np.int64)),
-            "kept": kept,
+            "kept": text_array(data[~removed], lengths - n_removed, pa.binary()),
         }
     )
 
@@ -54,5 +50,5 @@ def remove_repeated_bytes(
     empty; texts shorter than ``threshold`` are kept whole. Null ids are returned as they are, other columns
     ignored.
     """
-    search = Search(byte_units, threshold, (threshold // 2,) if threshold > 1 else ())
+    search = Search(byte_units, threshold, ((threshold + 1) // 2,))
     return rewrite_repeats(blocked(docs, id_col, text_col), search, False, _without, SCHEMA)

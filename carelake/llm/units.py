@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -19,6 +20,10 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x
 
 
+#: Longer words are hashed one by one.
+LONG_WORD = 64
+SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 BYTE_HASHES = scramble((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _ODD)
 
 
@@ -40,21 +45,54 @@ def byte_units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2], np.uint8)[first : first + total], lengths
 
 
-def word_units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words of the texts in a row (runs free of ASCII white space), and the number of words of each text."""
-    pieces = pc.ascii_split_whitespace(texts)
-    flat = pieces.flatten()
-    owner = np.repeat(np.arange(len(texts)), pc.list_value_length(pieces).to_numpy(zero_copy_only=False))
-    full = pc.greater(pc.binary_length(flat), 0)
-    owner = owner[full.to_numpy(zero_copy_only=False)]
-    return flat.filter(full), np.bincount(owner, minlength=len(texts)).astype(np.int64)
-
-
-def word_hashes(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    coded = words.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    return pd.util.hash_array(distinct, categorize=False)[coded.indices.to_numpy()]
+def text_array(data: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The reverse of ``byte_units``: bytes in a row as an array of texts of the given lengths."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(data.tobytes())]
+    return pa.Array.from_buffers(kind, len(lengths), buffers)
+
+
+def find_words(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin and end of every word (a run free of ASCII white space), and the number of words of each text."""
+    ends = np.cumsum(lengths)
+    begins = ends - lengths
+    filled = lengths > 0
+    space = SPACE[data]
+    opens, closes = ~space, ~space
+    opens[1:] &= space[:-1]
+    closes[:-1] &= space[1:]
+    # Words end where their text ends, whatever follows in the next one.
+    opens[begins[filled]] = ~space[begins[filled]]
+    closes[ends[filled] - 1] = ~space[ends[filled] - 1]
+    first = np.flatnonzero(opens)
+    return first, np.flatnonzero(closes) + 1, np.searchsorted(first, ends) - np.searchsorted(first, begins)
+
+
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from every position on as one number, zeros following the last byte."""
+    padded = np.concatenate([data, np.zeros(15, np.uint8)])
+    numbers = np.empty(len(data) // 8 * 8 + 8, np.uint64)
+    for shift in range(8):
+        numbers[shift::8] = padded[shift : shift + len(numbers)].view("<u8")
+    return numbers[: len(data)]
+
+
+def word_hashes(data: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word, eight bytes at a time; very long words one by one."""
+    sizes = stop - first
+    numbers = eight_bytes(data)
+    hashes = sizes.astype(np.uint64)
+    rest = np.arange(len(first))
+    for done in range(0, LONG_WORD, 8):
+        rest = rest[sizes[rest] > done]
+        if not len(rest):
+            return hashes
+        part = numbers[first[rest] + done] & _FIRST_BYTES[np.minimum(sizes[rest] - done, 8)]
+        hashes[rest] = scramble(scramble(hashes[rest] * _ODD + part))
+    for k in np.flatnonzero(sizes > LONG_WORD):
+        digest = hashlib.blake2b(data[first[k] : stop[k]].tobytes(), digest_size=8).digest()
+        hashes[k] = np.frombuffer(digest, np.uint64)[0]
+    return hashes
 
 
 def gram_hashes(units: np.ndarray, length: int) -> np.ndarray:
@@ -62,19 +100,29 @@ def gram_hashes(units: np.ndarray, length: int) -> np.ndarray:
 
     Two overlapping halves that cover a run decide it, so any length is reached in about log2(length) steps.
     """
-    grams = BYTE_HASHES[units] if units.dtype == np.uint8 else units
-    if len(grams) < length:
+    if len(units) < length:
         return np.zeros(0, np.uint64)
     reached = 1
+    if units.dtype != np.uint8:
+        grams = units
+    elif length < 8:
+        grams = BYTE_HASHES[units]
+    else:
+        grams, reached = scramble(eight_bytes(units)[: len(units) - 7]), 8
     while reached < length:
         step = min(reached, length - reached)
-        joined = grams[:-step] * _ODD
-        joined += grams[step:]
-        grams = scramble(joined)
+        grams = join_hashes(grams[:-step], grams[step:])
         reached += step
     return grams
 
 
+def join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hash of each pair, in this order."""
+    joined = left * _ODD
+    joined += right
+    return scramble(joined)
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """Minimum of every ``width`` consecutive values."""
     reached = 1
