@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.llm.near_copies import group_near_copies
 from carelake.llm.substrings import remove_earlier_sequences
 from carelake.llm.suffixes import remove_repeated_bytes
 
@@ -23,3 +24,8 @@ def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents without the 200-byte strings that occur again anywhere; the bytes left as a digest."""
     found = remove_repeated_bytes(_table(spark, source_dir, "documents"), threshold=200)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents with the smallest id among their near copies: 80% of five-word shingles in common, link by link."""
+    return group_near_copies(_table(spark, source_dir, "documents"), shingle=5, percent=80)

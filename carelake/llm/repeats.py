@@ -168,41 +168,52 @@ class Search:
             fits[max(begin, end - self.size + 1) : end] = False
         return fits
 
-    def runs(self, units: np.ndarray, open_: np.ndarray, gram: int) -> tuple[Runs, np.ndarray]:
-        """The runs of the open windows, and the hashes of all grams."""
-        hashes = np.zeros(max(len(units) - gram + 1, 0), np.uint64)
-        keys, begins, lengths = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    def runs(self, units: np.ndarray, open_: np.ndarray, gram: int) -> Runs:
+        """The runs of the open windows."""
+        keys, texts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+        begins, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for at in range(0, len(units) - self.size + 1, CHUNK):
             part = units[at : at + CHUNK + self.size - 1]
             windows = np.flatnonzero(open_[at : at + len(part) - self.size + 1])
             if not len(windows):
                 continue
             grams = gram_hashes(part, gram)
-            hashes[at : at + len(grams)] = grams
             placed = (grams & ~_POSITIONS) | np.arange(len(grams), dtype=np.uint64)
             least = sliding_min(placed, self.size - gram + 1)[windows]
             fresh = np.ones(len(windows), bool)
             fresh[1:] = (least[1:] != least[:-1]) | (windows[1:] != windows[:-1] + 1)
             first = np.flatnonzero(fresh)
+            length = np.diff(first, append=len(windows))
+            begin = windows[first]
+            ends = self.whole(grams, begin, gram), self.whole(grams, begin + length - 1, gram)
             keys.append(scramble(scramble(least[first] >> _POSITION_BITS)) & ~_POSITIONS)
-            begins.append(windows[first] + at)
-            lengths.append(np.diff(first, append=len(windows)))
-        begin, length = np.concatenate(begins), np.concatenate(lengths)
-        ends = self.whole(hashes, begin, gram), self.whole(hashes, begin + length - 1, gram)
-        text = join_hashes(join_hashes(*ends), length.astype(np.uint64))
-        return Runs(np.concatenate(keys), text, begin, length), hashes
-
-    def whole(self, hashes: np.ndarray, starts: np.ndarray, gram: int) -> np.ndarray:
+            texts.append(join_hashes(join_hashes(*ends), length.astype(np.uint64)))
+            begins.append(begin + at)
+            lengths.append(length)
+        return Runs(*map(np.concatenate, (keys, texts, begins, lengths)))
+
+    def whole(self, grams: np.ndarray, starts: np.ndarray, gram: int) -> np.ndarray:
         """Hash of the windows at ``starts``: their first and their last gram cover them."""
-        return join_hashes(hashes[starts], hashes[starts + self.size - gram])
+        return join_hashes(grams[starts], grams[starts + self.size - gram])
+
+    def windows(self, units: np.ndarray, starts: np.ndarray, gram: int) -> np.ndarray:
+        """Hash of the window at each of the ascending ``starts``."""
+        hashes = [np.zeros(0, np.uint64)]
+        cuts = np.searchsorted(starts, np.arange(0, len(units) + CHUNK, CHUNK))
+        for k, (begin, end) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+            if begin < end:
+                at, here = k * CHUNK, starts[begin:end]
+                hashes.append(self.whole(gram_hashes(units[at : at + CHUNK + self.size - 1], gram), here - at, gram))
+        return np.concatenate(hashes)
 
 
 def covered(starts: np.ndarray, size: int, total: int) -> np.ndarray:
-    """Units inside any window that begins at one of ``starts``."""
-    change = np.zeros(total + 1, np.int32)
-    change[starts] += 1
-    np.subtract.at(change, starts + size, 1)
-    return np.cumsum(change[:-1]) > 0
+    """Units inside any window that begins at one of ``starts``, which may repeat."""
+    begins = np.zeros(total + 1, np.int8)
+    begins[starts] = 1
+    change = begins.copy()
+    change[size:] -= begins[: max(total + 1 - size, 0)]
+    return np.cumsum(change[:-1], dtype=np.int32) > 0
 
 
 def _ids(table: pa.Table) -> np.ndarray:
@@ -230,18 +241,18 @@ def rewrite_repeats(
         return first, pair, ids[first] if earlier_only else (np.bincount(pair, minlength=1) > 1).astype(np.int64)
 
     def look(table: pa.Table, judged: pa.Table | None, level: int):
-        """What a block sends at ``level``; after the last level, the starts of its repeated windows."""
+        """What a block sends at ``level``; after the last level, the units in repeated windows."""
         units, lengths = search.units(text_column(table["text"]))
         ends, ids = np.cumsum(lengths), _ids(table)
         none = np.zeros(0, np.uint64)
         open_ = search.starts(lengths)
         for k, gram in enumerate(shorter):
-            runs, _ = search.runs(units, open_, gram)
+            runs = search.runs(units, open_, gram)
             keys, pair = np.unique(runs.key, return_inverse=True)
             if k == level:
                 return keys, none, (np.bincount(pair, minlength=len(keys)) > 1).astype(np.int64)
             open_[open_] = np.repeat((read_answers(judged, k) & REPEATED)[pair] > 0, runs.length)
-        runs, hashes = search.runs(units, open_, longest)
+        runs = search.runs(units, open_, longest)
         owner = ids[np.searchsorted(ends, runs.begin, side="right")]
         first, pair, notes = entries(runs.key, runs.text, owner)
         if level == last - 1:
@@ -254,7 +265,7 @@ def rewrite_repeats(
         speaks[first] = True
         unsure = ((answer & MIXED) > 0) & (~repeated | (speaks & ((answer & FIRST) > 0)))
         starts = runs.windows(unsure)
-        windows = search.whole(hashes, starts, longest)
+        windows = search.windows(units, starts, longest)
         owner = np.repeat(owner[unsure], runs.length[unsure])
         first, pair, notes = entries(windows, none, owner)
         if level == last:
@@ -262,7 +273,7 @@ def rewrite_repeats(
         hit = (read_answers(judged, last)[pair] & REPEATED) > 0
         if earlier_only:
             hit |= owner > notes[pair]
-        return np.union1d(runs.windows(repeated), starts[hit])
+        return covered(np.concatenate([runs.windows(repeated), starts[hit]]), search.size, len(units))
 
     def sent(level: int, judged: DataFrame | None) -> DataFrame:
         def block_sends(table: pa.Table, answers: pa.Table | None = None) -> pa.Table:
@@ -278,8 +289,6 @@ def rewrite_repeats(
         judged = answers if judged is None else judged.unionByName(answers)
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
-        starts = look(table, answers, last + 1)
-        total = int(search.units(text_column(table["text"]))[1].sum())
-        return rewrite(table, covered(starts, search.size, total))
+        return rewrite(table, look(table, answers, last + 1))
 
     return docs.groupBy("block").cogroup(judged.groupBy("block")).applyInArrow(finish, schema)

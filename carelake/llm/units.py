@@ -22,7 +22,10 @@ def scramble(x: np.ndarray) -> np.ndarray:
 
 #: Longer words are hashed one by one.
 LONG_WORD = 64
+#: Words that are hashed together.
+STRETCH = 4096
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 BYTE_HASHES = scramble((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _ODD)
 
@@ -78,7 +81,16 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(data: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, eight bytes at a time; very long words one by one."""
+    """A 64-bit hash of each word. Goes through the text in short stretches, which stay in the processor's cache."""
+    parts = [np.zeros(0, np.uint64)]
+    for k in range(0, len(first), STRETCH):
+        begin, end = first[k : k + STRETCH], stop[k : k + STRETCH]
+        parts.append(_hash_stretch(data[begin[0] : end[-1]], begin - begin[0], end - begin[0]))
+    return np.concatenate(parts)
+
+
+def _hash_stretch(data: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Eight bytes of all words at a time; very long words one by one."""
     sizes = stop - first
     numbers = eight_bytes(data)
     hashes = sizes.astype(np.uint64)
@@ -111,9 +123,12 @@ def gram_hashes(units: np.ndarray, length: int) -> np.ndarray:
         grams, reached = scramble(eight_bytes(units)[: len(units) - 7]), 8
     while reached < length:
         step = min(reached, length - reached)
-        grams = join_hashes(grams[:-step], grams[step:])
+        # Each level has its own odd factor, so that swapped parts make a difference.
+        joined = grams[:-step] * np.uint64(0x9E3779B97F4A7C15 * (2 * reached + 1) & 0xFFFFFFFFFFFFFFFF)
+        joined += grams[step:]
+        grams = joined
         reached += step
-    return grams
+    return scramble(grams)
 
 
 def join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
