@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.llm.decontamination import find_contamination
 from carelake.llm.near_copies import group_near_copies
 from carelake.llm.substrings import remove_earlier_sequences
 from carelake.llm.suffixes import remove_repeated_bytes
@@ -29,3 +30,18 @@ def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents with the smallest id among their near copies: 80% of five-word shingles in common, link by link."""
     return group_near_copies(_table(spark, source_dir, "documents"), shingle=5, percent=80)
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of each document inside ten-word passages of benchmark items, and the items as a digest."""
+    found = find_contamination(
+        _table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"), window=10
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
