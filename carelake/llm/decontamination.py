@@ -87,14 +87,14 @@ def find_contamination(
     item_id_col: str = "item_id",
     item_text_col: str = "text",
 ) -> DataFrame:
-    """``doc_id, n_words, n_hit, item_ids``: words of each document inside a window that a benchmark item has too.
+    """``doc_id, digest, n_words, n_hit, item_ids``: words of each document inside a window that a benchmark item has too.
 
     A window is ``window`` consecutive words of an item; a shorter item is one window. Of every window only the
     smallest hash of its seven-word grams is looked up among the items' (winnowing), so any shared span of
     ``window`` words is found. Documents with a match are then compared window by window, which extends each match
     to its whole length.
 
-    One row per input row, repeated rows included. Null texts have no words. ``item_ids`` lists the items with
+    One row per input row, repeated rows included; ``digest`` is the text's ``xxhash64``. Null texts have no words. ``item_ids`` lists the items with
     windows in the document, as strings in order; items without id are counted in ``n_hit`` only. Other columns
     are ignored. Short items need one more pass over the documents for each of their at most ``window - 1``
     lengths.
@@ -108,7 +108,9 @@ def find_contamination(
     counted = docs.select("id", "digest", n_words.cast("long").alias("n_words"))
     if not sizes:
         none = F.array().cast("array<string>")
-        return counted.select(F.col("id").alias("doc_id"), "n_words", F.lit(0).cast("long").alias("n_hit"), none.alias("item_ids"))
+        return counted.select(
+            F.col("id").alias("doc_id"), "digest", "n_words", F.lit(0).cast("long").alias("n_hit"), none.alias("item_ids")
+        )
     hits = None
     for size in sizes:
         found = _hits(docs, items.where(F.col("size") == size), size)
@@ -124,6 +126,7 @@ def find_contamination(
     same = counted["id"].eqNullSafe(per_doc["id"]) & (counted["digest"] == per_doc["digest"])
     return counted.join(per_doc, same, "left").select(
         counted["id"].alias("doc_id"),
+        counted["digest"],
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.llm.boilerplate import remove_widespread_lines
 from carelake.llm.decontamination import find_contamination
+from carelake.llm.mixing import mix_sources
 from carelake.llm.near_copies import group_near_copies
+from carelake.llm.nearest import nearest_neighbours
 from carelake.llm.substrings import remove_earlier_sequences
 from carelake.llm.suffixes import remove_repeated_bytes
+from carelake.llm.token_counts import count_section_tokens
+from carelake.llm.token_files import read_token_files, write_token_files
+from carelake.llm.toxicity import predict_toxicity
+from carelake.session import work_dir
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -45,3 +54,47 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which sources weigh 5, 2, 1 in turn and fill 150% of all words."""
+    mixed = mix_sources(_table(spark, source_dir, "documents"), weights=(5, 2, 1), share=1.5, cap=2)
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return mixed.select("doc_id", "size", "source_size", "target", taken, "copies")
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from the labelled ones, and the verdict."""
+    found = predict_toxicity(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+    return found.select("doc_id", "p_quality", "p_toxic", "toxic")
+
+
+def encode_documents(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the documents' token ids to flat files, read them back and describe each document's ids."""
+    folder = work_dir(spark, "tokens")
+    tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    write_token_files(docs, os.path.join(tokenizer_dir, "word_bpe_49k.json"), folder, end_id=1)
+    n_tokens = (F.octet_length("tokens") / 4).cast("long").alias("n_tokens")
+    return read_token_files(spark, folder).select("doc_id", "start", n_tokens, F.crc32("tokens").alias("ids_crc32"))
+
+
+def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place in the token files, its number of ids and their checksum."""
+    return encode_documents(spark, _table(spark, source_dir, "documents"))
+
+
+def section_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every line of every document, each document encoded as a whole."""
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return count_section_tokens(_table(spark, source_dir, "documents"), ranks, rule="first")
+
+
+def boilerplate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents without the lines that five or more sources share; the rest as a digest."""
+    found = remove_widespread_lines(_table(spark, source_dir, "documents"), min_sites=5)
+    return found.select("doc_id", "n_lines", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest other embeddings of each one whose id is divisible by 50."""
+    return nearest_neighbours(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)

@@ -49,4 +49,4 @@ def test_no_rows(spark):
     full = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert find_contamination(docs, items).count() == 0
     assert find_contamination(docs, full.withColumnRenamed("doc_id", "item_id")).count() == 0
-    assert [tuple(r) for r in find_contamination(full, items).collect()] == [(1, 2, 0, [])]
+    assert [tuple(r)[2:] for r in find_contamination(full, items).collect()] == [(2, 0, [])]
