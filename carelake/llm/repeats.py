@@ -35,13 +35,14 @@ NO_ID = np.iinfo(np.int64).max
 
 
 def blocked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``block, id, text``: the documents dealt evenly into four blocks for every shuffle partition.
+    """``block, digest, id, text``: the documents dealt evenly into four blocks for every shuffle partition.
 
-    The text takes part in the deal, so rows without an id spread as well.
+    The text takes part in the digest, so rows without an id spread as well.
     """
     blocks = 4 * shuffle_partitions(docs.sparkSession)
     picked = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return picked.select(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int").alias("block"), "id", "text")
+    digest = F.xxhash64("id", "text")
+    return picked.select(F.pmod(digest, F.lit(blocks)).cast("int").alias("block"), digest.alias("digest"), "id", "text")
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -277,7 +278,8 @@ def rewrite_repeats(
 
     def sent(level: int, judged: DataFrame | None) -> DataFrame:
         def block_sends(table: pa.Table, answers: pa.Table | None = None) -> pa.Table:
-            return send(table["block"][0].as_py(), *look(table, answers, level), ranges)
+            # Rows arrive in any order; a block must send the same keys each time it is asked.
+            return send(table["block"][0].as_py(), *look(table.sort_by("digest"), answers, level), ranges)
 
         if judged is None:
             return docs.groupBy("block").applyInArrow(lambda table: block_sends(table), SENT)
@@ -289,6 +291,7 @@ def rewrite_repeats(
         judged = answers if judged is None else judged.unionByName(answers)
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
+        table = table.sort_by("digest")
         return rewrite(table, look(table, answers, last + 1))
 
     return docs.groupBy("block").cogroup(judged.groupBy("block")).applyInArrow(finish, schema)

@@ -61,6 +61,15 @@ def test_repeated_bytes_match_direct_search(spark, threshold):
     assert Counter((*r[:4], bytes(r[4])) for r in got) == want
 
 
+def test_order_of_rows_does_not_matter(spark, monkeypatch):
+    monkeypatch.setattr("carelake.llm.repeats.CHUNK", 64)
+    rows = [(i, t) for i, t in enumerate(made_up_texts(1))] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for operator, size in ((remove_earlier_sequences, 13), (remove_repeated_bytes, 40)):
+        found = [operator(d, size).collect() for d in (docs, docs.repartition(9), docs.orderBy("text"))]
+        assert len({tuple(sorted(map(str, f))) for f in found}) == 1
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_earlier_sequences(docs).count() == 0
