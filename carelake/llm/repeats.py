@@ -111,6 +111,8 @@ def judge(sent: DataFrame, level: int, earlier_only: bool) -> DataFrame:
     """Compare the entries of each hash range and answer every block."""
 
     def answer(table: pa.Table) -> pa.Table:
+        # Which of two equal entries is first must not depend on the order in which the blocks' rows arrive.
+        table = table.sort_by("block")
         keys = [_values(k).cumsum(dtype=np.uint64) for k in table["keys"].to_pylist()]
         runs = np.frombuffer(b"".join(table["runs"].to_pylist()), np.uint64)
         notes = np.concatenate([_values(n).view(np.int64) for n in table["notes"].to_pylist()])
