@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.components import components
-from carelake.llm.repeats import REPEATED, SENT, blocked, judge, read_answers, send
+from carelake.llm.repeats import REPEATED, SENT, blocked, hash_ranges, judge, read_answers, send
 from carelake.llm.signature_tree import links_between
 from carelake.llm.units import LOWER, byte_units, find_words, gram_hashes, scramble, text_column, word_hashes
-from carelake.session import shuffle_partitions, work_dir
+from carelake.session import work_dir
 
 SETS = "doc_id long, n_shingles long, set binary, smallest array<long>, shared binary"
 #: Shared shingles that one task compares at once; larger groups are compared part by part.
@@ -46,7 +46,7 @@ def _described(docs: DataFrame, length: int, percent: int) -> DataFrame:
     A set matches another only if they share ``percent`` of either. So sets with more shingles of their own are
     out, and a match shares one of the few smallest shingles when those that no other document has go first.
     """
-    ranges = shuffle_partitions(docs.sparkSession)
+    ranges = hash_ranges(docs)
 
     def block_sends(table: pa.Table) -> pa.Table:
         _, shingles = shingle_sets(text_column(table["text"]), length)

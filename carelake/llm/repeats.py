@@ -35,11 +35,11 @@ NO_ID = np.iinfo(np.int64).max
 
 
 def blocked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``block, digest, id, text``: the documents dealt evenly into four blocks for every shuffle partition.
+    """``block, digest, id, text``: the documents dealt evenly into two blocks for every shuffle partition.
 
     The text takes part in the digest, so rows without an id spread as well.
     """
-    blocks = 4 * shuffle_partitions(docs.sparkSession)
+    blocks = 2 * shuffle_partitions(docs.sparkSession)
     picked = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     digest = F.xxhash64("id", "text")
     return picked.select(F.pmod(digest, F.lit(blocks)).cast("int").alias("block"), digest.alias("digest"), "id", "text")
@@ -107,6 +107,11 @@ def answers_to(keys: np.ndarray, runs: np.ndarray, notes: np.ndarray, earlier_on
     return answers
 
 
+def hash_ranges(docs: DataFrame) -> int:
+    """One hash range for every four blocks: hashes take less room than texts, and fewer ranges make fewer rows."""
+    return -(-shuffle_partitions(docs.sparkSession) // 2)
+
+
 def judge(sent: DataFrame, level: int, earlier_only: bool) -> DataFrame:
     """Compare the entries of each hash range and answer every block."""
 
@@ -231,7 +236,7 @@ def rewrite_repeats(
     With ``earlier_only`` a window counts as repeated where a document with a smaller id has it too; without, where
     it starts anywhere else. ``rewrite(table, covered units)`` returns the block's rows of ``schema``.
     """
-    ranges = shuffle_partitions(docs.sparkSession)
+    ranges = hash_ranges(docs)
     *shorter, longest = search.grams
     last = len(search.grams)
 
