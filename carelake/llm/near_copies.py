@@ -46,7 +46,8 @@ def _described(docs: DataFrame, length: int, percent: int) -> DataFrame:
     A set matches another only if they share ``percent`` of either. So sets with more shingles of their own are
     out, and a match shares one of the few smallest shingles when those that no other document has go first.
     """
-    ranges = hash_ranges(docs)
+    # Nearly every word begins a shingle: half the usual range is enough for a task.
+    ranges = 2 * hash_ranges(docs)
 
     def block_sends(table: pa.Table) -> pa.Table:
         _, shingles = shingle_sets(text_column(table["text"]), length)
