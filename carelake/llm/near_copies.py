@@ -15,7 +15,7 @@ from carelake.session import work_dir
 
 SETS = "doc_id long, n_shingles long, set binary, smallest array<long>, shared binary"
 #: Shared shingles that one task compares at once; larger groups are compared part by part.
-TASK_SHINGLES = 2_000_000
+TASK_SHINGLES = 1_000_000
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +130,7 @@ def group_near_copies(
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "near-copies")
-    _described(blocked(docs, id_col, text_col), shingle, percent).write.parquet(f"{folder}/sets")
+    _described(blocked(docs, id_col, text_col, per_partition=4), shingle, percent).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     reach = components(_links(sets, percent))
     least = sets.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("least"))

@@ -34,12 +34,12 @@ JUDGED = "block int, level int, bucket int, answers binary"
 NO_ID = np.iinfo(np.int64).max
 
 
-def blocked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``block, digest, id, text``: the documents dealt evenly into two blocks for every shuffle partition.
+def blocked(docs: DataFrame, id_col: str, text_col: str, per_partition: int = 2) -> DataFrame:
+    """``block, digest, id, text``: documents dealt evenly into ``per_partition`` blocks for every shuffle partition.
 
     The text takes part in the digest, so rows without an id spread as well.
     """
-    blocks = 2 * shuffle_partitions(docs.sparkSession)
+    blocks = per_partition * shuffle_partitions(docs.sparkSession)
     picked = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     digest = F.xxhash64("id", "text")
     return picked.select(F.pmod(digest, F.lit(blocks)).cast("int").alias("block"), digest.alias("digest"), "id", "text")
