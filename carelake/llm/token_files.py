@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 import uuid
 from collections.abc import Iterator
 
@@ -12,18 +13,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.units import byte_units, find_words, text_column, word_hashes
+from carelake.llm.units import LOWER, byte_units, find_words, text_column, word_hashes
 from carelake.session import shuffle_partitions
 
-MANIFEST = "part int, name string, n_docs long, n_tokens long"
+MANIFEST = "part int, name string, id_bytes int, n_docs long, n_tokens long"
 TOKENS = "doc_id long, start long, tokens binary"
 #: Encoded words that a Python worker remembers, at most.
-REMEMBERED = 1_000_000
+REMEMBERED = 4_000_000
 #: Documents encoded together.
 TOGETHER = 1000
 #: Stands between words that are encoded together.
 SEPARATOR = "|"
-_encoders: dict[str, WordEncoder] = {}
+_encoders: dict[tuple[str, int], WordEncoder] = {}
 
 
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
@@ -36,56 +37,81 @@ class WordEncoder:
     """Encodes texts word by word, each different word once.
 
     For tokenizers that drop white space and never join what it separates: a text's tokens are then those of its
-    words in a row.
+    words in a row. Known words are kept as sorted hashes with their places in one array of ids.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, end_id: int) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.separator = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
-        if len(self.separator) != 1 or self.tokenizer.encode(" a \n", add_special_tokens=False).ids != self.tokenizer.encode("a", add_special_tokens=False).ids:
+        self.kind = id_kind(self.tokenizer.get_vocab_size())
+        self.separator = self._ids(SEPARATOR)
+        if len(self.separator) != 1 or self._ids(" a \n b") != self._ids("a") + self._ids("b"):
             raise ValueError("the tokenizer keeps white space")
-        self.known: dict[int, bytes] = {}
+        self.any_case = self._ids(string.ascii_uppercase) == self._ids(string.ascii_lowercase)
+        self.end_id = end_id
+        self.forget()
 
-    def learn(self, hashes: list[int], words: list[str]) -> None:
-        """Encode new words, many at a time; those that hold the separator by themselves."""
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def forget(self) -> None:
+        self.hashes = np.array([np.iinfo(np.uint64).max], np.uint64)
+        self.begins, self.lengths = np.zeros(1, np.int64), np.ones(1, np.int64)
+        self.ids = np.array([self.end_id], self.kind)
+
+    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
+        """The ids of each word; many are encoded at a time, those that hold the separator by themselves."""
         plain = [k for k, w in enumerate(words) if SEPARATOR not in w]
         odd = [k for k, w in enumerate(words) if SEPARATOR in w]
         groups = [plain[k : k + 1000] for k in range(0, len(plain), 1000)]
         texts = [f" {SEPARATOR} ".join(words[k] for k in g) for g in groups] + [words[k] for k in odd]
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        for group, found in zip(groups, encoded, strict=False):
-            ids = np.array(found.ids, np.uint32)
-            cuts = np.flatnonzero(ids == self.separator[0])
-            data = ids.tobytes()
-            starts, stops = [0, *(4 * (cuts + 1)).tolist()], [*(4 * cuts).tolist(), len(data)]
-            for k, start, stop in zip(group, starts, stops, strict=True):
-                self.known[hashes[k]] = data[start:stop]
-        for k, found in zip(odd, encoded[len(groups) :], strict=True):
-            self.known[hashes[k]] = np.array(found.ids, np.uint32).tobytes()
-
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, ``end_id`` after each, and the number of ids of each text."""
+        encoded = [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = [self.ids[:0]] * len(words)
+        for group, ids in zip(groups, encoded, strict=False):
+            cuts = np.flatnonzero(ids == self.separator[0]).tolist()
+            for k, begin, end in zip(group, [0, *(c + 1 for c in cuts)], [*cuts, len(ids)], strict=True):
+                found[k] = ids[begin:end]
+        for k, ids in zip(odd, encoded[len(groups) :], strict=True):
+            found[k] = ids
+        return found
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        found = self._encode_words(words)
+        lengths = np.array([len(ids) for ids in found], np.int64)
+        at = np.searchsorted(self.hashes, hashes)
+        self.begins = np.insert(self.begins, at, len(self.ids) + np.cumsum(lengths) - lengths)
+        self.lengths = np.insert(self.lengths, at, lengths)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.ids = np.concatenate([self.ids, *found])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, the end id after each, and the number of ids of each text."""
         data, sizes = byte_units(texts)
+        data = LOWER[data] if self.any_case else data
         first, stop, counts = find_words(data, sizes)
         hashes, at, word = np.unique(word_hashes(data, first, stop), return_index=True, return_inverse=True)
-        keys = hashes.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(range(len(keys)))
+        if len(self.hashes) + len(hashes) > REMEMBERED:
+            self.forget()
+        new = np.flatnonzero(self.hashes[np.searchsorted(self.hashes, hashes)] != hashes)
         spans = zip(first[at[new]].tolist(), stop[at[new]].tolist(), strict=True)
-        self.learn([keys[k] for k in new], [data[a:b].tobytes().decode() for a, b in spans])
-        pieces = [self.known[key] for key in keys] + [np.uint32(end_id).tobytes()]
-        lengths = np.array([len(p) for p in pieces]) // 4
-        ids = np.frombuffer(b"".join(pieces), np.uint32)
+        if len(new):
+            self._learn(hashes[new], [data[a:b].tobytes().decode() for a, b in spans])
+        known = np.searchsorted(self.hashes, hashes)
+        # The end id stands at place 0.
+        begins, lengths = np.append(self.begins[known], 0), np.append(self.lengths[known], 1)
         ends = np.cumsum(counts)
-        order = np.insert(word, ends, len(keys))
+        order = np.insert(word, ends, len(hashes))
         taken = lengths[order]
         after = np.cumsum(taken)
-        places = np.repeat(np.cumsum(lengths)[order] - after, taken) + np.arange(after[-1] if len(after) else 0)
-        return ids[places], np.diff(after[ends + np.arange(len(ends))], prepend=0)
+        total = int(after[-1]) if len(after) else 0
+        places = np.repeat(begins[order] - after + taken, taken) + np.arange(total)
+        return self.ids[places], np.diff(after[ends + np.arange(len(ends))], prepend=0)
+
+
+def id_kind(vocabulary: int) -> type:
+    """The smallest of two unsigned kinds that holds all ids."""
+    return np.uint16 if vocabulary <= 1 << 16 else np.uint32
 
 
 def write_token_files(
@@ -93,7 +119,8 @@ def write_token_files(
 ) -> DataFrame:
     """Encode every text and write the ids in ascending document order; returns the manifest (``part, name, ...``).
 
-    A part is two files: ``<name>.ids``, unsigned 32-bit ids in a row, and ``<name>.index``, 64-bit numbers: the
+    A part is two files: ``<name>.ids``, unsigned ids in a row (16 bits each if the
+    vocabulary allows, else 32), and ``<name>.index``, 64-bit numbers: the
     document ids, then one more than as many offsets into the ids. A null id is stored as the smallest 64-bit number,
     so such rows come first. Null texts are empty and have the end id only; equal ids keep all their rows, ordered by
     a hash of the text. Task attempts write files of their own, and the manifest, written last, names those that
@@ -104,7 +131,8 @@ def write_token_files(
         definition = spark.sparkContext.broadcast(file.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.get(tokenizer_file) or _encoders.setdefault(tokenizer_file, WordEncoder(definition.value))
+        key = tokenizer_file, end_id
+        encoder = _encoders.get(key) or _encoders.setdefault(key, WordEncoder(definition.value, end_id))
         system, base = _file_system(folder)
         system.create_dir(base, recursive=True)
         name = uuid.uuid4().hex
@@ -113,7 +141,7 @@ def write_token_files(
             for batch in batches:
                 for k in range(0, batch.num_rows, TOGETHER):
                     table = pa.Table.from_batches([batch.slice(k, TOGETHER)])
-                    tokens, counts = encoder.encode(text_column(table["text"]), end_id)
+                    tokens, counts = encoder.encode(text_column(table["text"]))
                     out.write(tokens.tobytes())
                     ids.append(table["id"].combine_chunks().to_numpy())
                     lengths.append(counts)
@@ -125,6 +153,7 @@ def write_token_files(
             {
                 "part": pa.array([part], pa.int32()),
                 "name": [name],
+                "id_bytes": pa.array([np.dtype(encoder.kind).itemsize], pa.int32()),
                 "n_docs": pa.array([len(ids)], pa.int64()),
                 "n_tokens": pa.array([int(offsets[-1])], pa.int64()),
             }
@@ -144,8 +173,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     parts = spark.read.parquet(f"{folder}/manifest").where("n_docs > 0").orderBy("part").collect()
     bases = np.cumsum([0] + [p.n_tokens for p in parts]).tolist()
-    rows = [(p.name, p.n_docs, base) for p, base in zip(parts, bases[:-1], strict=True)]
-    table = spark.createDataFrame(rows, "name string, n_docs long, base long").repartition(max(len(rows), 1))
+    rows = [(p.name, p.id_bytes, p.n_docs, base) for p, base in zip(parts, bases[:-1], strict=True)]
+    table = spark.createDataFrame(rows, "name string, id_bytes int, n_docs long, base long").repartition(max(len(rows), 1))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = _file_system(folder)
@@ -158,15 +187,16 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             with pa.memory_map(path) if local else system.open_input_file(path) as file:
                 for k in range(0, len(ids), TOGETHER):
                     cuts = offsets[k : k + TOGETHER + 1]
-                    file.seek(int(4 * cuts[0]))
-                    data = file.read_buffer(int(4 * (cuts[-1] - cuts[0])))
+                    width = part["id_bytes"]
+                    file.seek(int(width * cuts[0]))
+                    data = np.frombuffer(file.read_buffer(int(width * (cuts[-1] - cuts[0]))), f"<u{width}").astype("<u4")
                     places = pa.py_buffer((4 * (cuts - cuts[0])).astype(np.int32).tobytes())
                     own = ids[k : k + TOGETHER]
                     yield pa.RecordBatch.from_pydict(
                         {
                             "doc_id": pa.array(own, mask=own == np.iinfo(np.int64).min),
                             "start": pa.array(cuts[:-1] + part["base"]),
-                            "tokens": pa.Array.from_buffers(pa.binary(), len(own), [None, places, data]),
+                            "tokens": pa.Array.from_buffers(pa.binary(), len(own), [None, places, pa.py_buffer(data)]),
                         }
                     )
 
