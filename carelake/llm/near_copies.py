@@ -16,6 +16,8 @@ from carelake.session import work_dir
 SETS = "doc_id long, n_shingles long, set binary, smallest array<long>, shared binary"
 #: Shared shingles that one task compares at once; larger groups are compared part by part.
 TASK_SHINGLES = 1_000_000
+#: The bits of a shingle's hash by which blocks ask whether it occurs elsewhere. A false alarm only costs room.
+ASKED = np.uint64(0xFFFFFFFFFFFF0000)
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,13 +53,13 @@ def _described(docs: DataFrame, length: int, percent: int) -> DataFrame:
 
     def block_sends(table: pa.Table) -> pa.Table:
         _, shingles = shingle_sets(text_column(table["text"]), length)
-        keys, times = np.unique(shingles, return_counts=True)
+        keys, times = np.unique(shingles & ASKED, return_counts=True)
         notes = (times > 1).astype(np.int64)
         return send(table["block"][0].as_py(), keys, np.zeros(0, np.uint64), notes, ranges)
 
     def describe(table: pa.Table, judged: pa.Table) -> pa.Table:
         owner, shingles = shingle_sets(text_column(table["text"]), length)
-        _, where = np.unique(shingles, return_inverse=True)
+        _, where = np.unique(shingles & ASKED, return_inverse=True)
         common = (read_answers(judged, 0)[where] & REPEATED) > 0
         cuts = np.searchsorted(owner, np.arange(table.num_rows + 1))
         sums = [np.concatenate([[0], np.cumsum(scramble(shingles + np.uint64(k)), dtype=np.uint64)]) for k in (1, 2)]
@@ -90,7 +92,8 @@ def _described(docs: DataFrame, length: int, percent: int) -> DataFrame:
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """``a, b``: links that connect all similar sets, each set named by its digest."""
     nodes = sets.where("shared is not null").groupBy("set").agg(
-        F.first("n_shingles").alias("n"), F.first("smallest").alias("smallest"), F.first("shared").alias("shared")
+        F.first("n_shingles").alias("n"), F.first("smallest").alias("smallest"), F.first("shared").alias("shared"),
+        F.max(F.length("shared")).alias("bytes"),
     )
     holders = nodes.select("set", F.explode("smallest").alias("shingle"))
     leaders = holders.groupBy("shingle").agg(F.min("set").alias("leader"), F.max("set").alias("last"))
@@ -98,12 +101,14 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     met = holders.join(leaders, "shingle").select(F.col("set").alias("a"), F.col("leader").alias("b"))
     reach = components(met)
     heads = reach.select(F.col("b").alias("a"), "b").distinct().union(reach).withColumnRenamed("a", "set")
-    placed = nodes.join(heads, "set")
-    parts = placed.groupBy("b").agg(F.ceil(F.sum(F.length("shared")) / (8 * TASK_SHINGLES)).cast("int").alias("parts"))
+    sizes = heads.join(nodes.select("set", "bytes"), "set").groupBy("b").agg(F.sum("bytes").alias("bytes"))
+    parts = sizes.select("b", F.ceil(F.col("bytes") / (8 * TASK_SHINGLES)).cast("int").alias("parts"))
+    # The shingles join last: they are moved to their set and from there to the tasks that compare them.
+    placed = nodes.select("set", "n", "shared").join(heads.join(parts, "b"), "set")
     # Two parts at a time meet in a task, so that every pair of sets does.
     part = F.pmod(F.xxhash64("set"), F.col("parts")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: (k != part) | (F.col("parts") == 1))
-    dealt = placed.join(parts, "b").select("set", "n", "shared", "b", part.alias("part"), F.explode(others).alias("k"))
+    dealt = placed.select("set", "n", "shared", "b", part.alias("part"), F.explode(others).alias("k"))
     dealt = dealt.select("set", "n", "shared", "b", F.least("part", "k").alias("i"), F.greatest("part", "k").alias("j"))
 
     def compare(table: pa.Table) -> pa.Table:
