@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.components import components
-from carelake.llm.repeats import REPEATED, SENT, blocked, hash_ranges, judge, read_answers, send
+from carelake.llm.repeats import SENT, blocked, hash_ranges, judge, read_answers, send
 from carelake.llm.signature_tree import links_between
 from carelake.llm.units import LOWER, byte_units, find_words, gram_hashes, scramble, text_column, word_hashes
 from carelake.session import work_dir
 
-SETS = "doc_id long, n_shingles long, set binary, smallest array<long>, shared binary"
+SETS = "doc_id long, n_shingles long, set binary, rarest array<long>, shared binary"
 #: Shared shingles that one task compares at once; larger groups are compared part by part.
 TASK_SHINGLES = 1_000_000
 #: The bits of a shingle's hash by which blocks ask whether it occurs elsewhere. A false alarm only costs room.
@@ -42,11 +42,18 @@ def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     return owner[fresh], shingle[fresh]
 
 
+def rarity(keys: np.ndarray, runs: np.ndarray, notes: np.ndarray) -> np.ndarray:
+    """How many documents hold each key, on a logarithmic scale with 0 for one; ``notes`` are the blocks' counts."""
+    _, where = np.unique(keys, return_inverse=True)
+    return np.ceil(8 * np.log2(np.bincount(where, weights=notes)))[where].astype(np.uint8)
+
+
 def _described(docs: DataFrame, length: int, percent: int) -> DataFrame:
     """Each document's set, and for sets that may have a match what it takes to find it.
 
     A set matches another only if they share ``percent`` of either. So sets with more shingles of their own are
-    out, and a match shares one of the few smallest shingles when those that no other document has go first.
+    out. Of the others, two that match share one of their few ``rarest`` shingles: any order common to all sets
+    would do, but in this one passages that many documents quote bring few of them together.
     """
     # Nearly every word begins a shingle: half the usual range is enough for a task.
     ranges = 2 * hash_ranges(docs)
@@ -54,48 +61,49 @@ def _described(docs: DataFrame, length: int, percent: int) -> DataFrame:
     def block_sends(table: pa.Table) -> pa.Table:
         _, shingles = shingle_sets(text_column(table["text"]), length)
         keys, times = np.unique(shingles & ASKED, return_counts=True)
-        notes = (times > 1).astype(np.int64)
-        return send(table["block"][0].as_py(), keys, np.zeros(0, np.uint64), notes, ranges)
+        return send(table["block"][0].as_py(), keys, np.zeros(0, np.uint64), times.astype(np.int64), ranges)
 
     def describe(table: pa.Table, judged: pa.Table) -> pa.Table:
         owner, shingles = shingle_sets(text_column(table["text"]), length)
         _, where = np.unique(shingles & ASKED, return_inverse=True)
-        common = (read_answers(judged, 0)[where] & REPEATED) > 0
+        holders = read_answers(judged, 0)[where]
         cuts = np.searchsorted(owner, np.arange(table.num_rows + 1))
         sums = [np.concatenate([[0], np.cumsum(scramble(shingles + np.uint64(k)), dtype=np.uint64)]) for k in (1, 2)]
         names, starts, shared, seen = [], [], [], set()
         for begin, end in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
             n = end - begin
             name = b"".join((s[end] - s[begin]).tobytes() for s in sums) if n else None
-            mine = shingles[begin:end][common[begin:end]]
+            common = begin + np.flatnonzero(holders[begin:end])
+            mine = shingles[common]
             spare = len(mine) - (percent * n + 99) // 100
             found = n > 0 and spare >= 0 and name not in seen
             if found:
                 seen.add(name)
             names.append(name)
-            starts.append(mine[: spare + 1].view(np.int64) if found else None)
+            rarest = np.argsort(holders[common], kind="stable")[: spare + 1] if found else None
+            starts.append(mine[rarest].view(np.int64) if found else None)
             shared.append(mine.tobytes() if found else None)
         return pa.table(
             {
                 "doc_id": table["id"],
                 "n_shingles": pa.array(np.diff(cuts).astype(np.int64)),
                 "set": pa.array(names, pa.binary()),
-                "smallest": pa.array(starts, pa.list_(pa.int64())),
+                "rarest": pa.array(starts, pa.list_(pa.int64())),
                 "shared": pa.array(shared, pa.binary()),
             }
         )
 
-    judged = judge(docs.groupBy("block").applyInArrow(block_sends, SENT), 0, False)
+    judged = judge(docs.groupBy("block").applyInArrow(block_sends, SENT), 0, rarity)
     return docs.groupBy("block").cogroup(judged.groupBy("block")).applyInArrow(describe, SETS)
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """``a, b``: links that connect all similar sets, each set named by its digest."""
     nodes = sets.where("shared is not null").groupBy("set").agg(
-        F.first("n_shingles").alias("n"), F.first("smallest").alias("smallest"), F.first("shared").alias("shared"),
+        F.first("n_shingles").alias("n"), F.first("rarest").alias("rarest"), F.first("shared").alias("shared"),
         F.max(F.length("shared")).alias("bytes"),
     )
-    holders = nodes.select("set", F.explode("smallest").alias("shingle"))
+    holders = nodes.select("set", F.explode("rarest").alias("shingle"))
     leaders = holders.groupBy("shingle").agg(F.min("set").alias("leader"), F.max("set").alias("last"))
     leaders = leaders.where("leader != last").drop("last")
     met = holders.join(leaders, "shingle").select(F.col("set").alias("a"), F.col("leader").alias("b"))

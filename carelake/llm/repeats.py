@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -112,8 +113,8 @@ def hash_ranges(docs: DataFrame) -> int:
     return -(-shuffle_partitions(docs.sparkSession) // 2)
 
 
-def judge(sent: DataFrame, level: int, earlier_only: bool) -> DataFrame:
-    """Compare the entries of each hash range and answer every block."""
+def judge(sent: DataFrame, level: int, compare: Callable) -> DataFrame:
+    """Answer every block. ``compare(keys, runs, notes)`` gives one byte for each entry of a hash range."""
 
     def answer(table: pa.Table) -> pa.Table:
         # Which of two equal entries is first must not depend on the order in which the blocks' rows arrive.
@@ -121,7 +122,7 @@ def judge(sent: DataFrame, level: int, earlier_only: bool) -> DataFrame:
         keys = [_values(k).cumsum(dtype=np.uint64) for k in table["keys"].to_pylist()]
         runs = np.frombuffer(b"".join(table["runs"].to_pylist()), np.uint64)
         notes = np.concatenate([_values(n).view(np.int64) for n in table["notes"].to_pylist()])
-        found = answers_to(np.concatenate(keys), runs, notes, earlier_only)
+        found = compare(np.concatenate(keys), runs, notes)
         parts = np.split(found, np.cumsum([len(k) for k in keys])[:-1])
         return pa.table(
             {
@@ -294,7 +295,7 @@ def rewrite_repeats(
 
     judged = None
     for level in range(last + 1):
-        answers = judge(sent(level, judged), level, earlier_only and level >= last - 1)
+        answers = judge(sent(level, judged), level, partial(answers_to, earlier_only=earlier_only and level >= last - 1))
         judged = answers if judged is None else judged.unionByName(answers)
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
