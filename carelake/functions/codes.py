@@ -16,7 +16,7 @@ def dotted(code: Column, after: int) -> Column:
     """Insert a dot after character ``after`` when the code is longer."""
     return F.when(
         F.length(code) > after,
-        F.concat(F.substring(code, 1, after), F.lit("."), F.substring(code, after + 1, 1 << 20)),
+        F.concat(F.substring(code, 1, after), F.lit("."), F.substr(code, F.lit(after + 1))),
     ).otherwise(code)
 
 

@@ -43,3 +43,8 @@ def patient_day(day: Column, person: Column) -> Column:
 def day_encounter_num(day: Column, person: Column) -> Column:
     """Stable negative encounter number for a person-day outside any stay: -(1 + md5 60-bit value)."""
     return -(F.lit(1).cast("long") + hex60(F.md5(patient_day(day, person))))
+
+
+def medicaid_key() -> Column:
+    """Stands for ``bene_id`` where a person has none: the Medicaid id, which is unique within a state, and the state."""
+    return F.concat("msis_id", F.lit("|"), "state_cd")

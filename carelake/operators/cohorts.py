@@ -29,14 +29,18 @@ RACE_RECODES = {
 NO_RACE = "NI=No information"
 
 
-def cohort_members(facts: DataFrame, concepts: DataFrame, min_date: dt.date, person_col: str = "bene_id") -> DataFrame:
+def cohort_members(
+    facts: DataFrame, concepts: DataFrame, min_date: dt.date | None, person_col: str = "bene_id"
+) -> DataFrame:
     """Distinct people with any of ``concepts`` (column ``concept_cd``) dated on or after ``min_date``.
 
-    The concept list is a terminology subset, joined with a semi join so it may be large.
+    Without ``min_date`` facts of any date count, undated ones too. The concept list is a terminology subset,
+    joined with a semi join so it may be large.
     """
+    if min_date is not None:
+        facts = facts.where(F.col("start_date") >= F.lit(min_date).cast("timestamp"))
     return (
-        facts.where(F.col("start_date") >= F.lit(min_date).cast("timestamp"))
-        .join(concepts.select("concept_cd").distinct(), "concept_cd", "left_semi")
+        facts.join(concepts.select("concept_cd").distinct(), "concept_cd", "left_semi")
         .select(person_col)
         .where(F.col(person_col).isNotNull())
         .distinct()
@@ -44,7 +48,7 @@ def cohort_members(facts: DataFrame, concepts: DataFrame, min_date: dt.date, per
 
 
 def build_cohort(
-    facts: DataFrame, concepts: DataFrame, min_date: dt.date, name: str, result_instance_id: int,
+    facts: DataFrame, concepts: DataFrame, min_date: dt.date | None, name: str, result_instance_id: int,
     person_col: str = "bene_id",
 ) -> tuple[DataFrame, dict]:
     """Members numbered 1..N in person-id order, and the header of the cohort (name, criteria, size)."""
@@ -54,7 +58,7 @@ def build_cohort(
     header = {
         "result_instance_id": result_instance_id,
         "name": name,
-        "criteria": f"concepts in {concepts.count()} codes on or after {min_date.isoformat()}",
+        "criteria": f"concepts in {concepts.count()} codes" + (f" on or after {min_date.isoformat()}" if min_date else ""),
         "set_size": size,
     }
     return members, header

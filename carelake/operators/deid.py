@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.functions.dates import add_months_keep_end, months_between_exact
-from carelake.functions.keys import day_shift, order_key
+from carelake.functions.keys import day_shift, medicaid_key, order_key
 from carelake.functions.numbering import dense_number
 
 MAX_AGE = 89
@@ -263,6 +263,17 @@ def patient_mapping(
     )
 
 
+def person_numbers(bene_map: DataFrame, medicaid_map: DataFrame) -> DataFrame:
+    """``bene_id, patient_num`` of everyone in the patient mapping, with :func:`medicaid_key` for a missing ``bene_id``."""
+    mapping = patient_mapping(bene_map, medicaid_map, source_cd="")
+    numbers = mapping.where(F.col("patient_ide_source") == MEDICAID_SOURCE).select("patient_ide", "patient_num")
+    unnamed = medicaid_map.where(F.col("bene_id").isNull()).select(
+        medicaid_key().alias("bene_id"), F.concat(F.col("msis_id_deid").cast("string"), "state_cd").alias("patient_ide")
+    )
+    benes = bene_map.select("bene_id", F.col("bene_id_deid").cast("long").alias("patient_num"))
+    return benes.unionByName(unnamed.join(numbers, "patient_ide").select("bene_id", "patient_num"))
+
+
 @dataclass(frozen=True)
 class Decision:
     column: str
@@ -317,6 +328,8 @@ def deidentify(
     Birth dates follow ``birth_mode``: ``months`` moves them by the person's birth-date month shift when
     there is one (instead of the day shift); ``sentinel`` takes the bene map's own ``birth_date`` when its
     year is 1900, which also caps the year-end age. Otherwise a birth date moves by the day shift.
+
+    Dates of a person without a day shift become null: a real date is never released.
     """
     if birth_mode not in (BIRTH_MONTHS, BIRTH_SENTINEL):
         raise ValueError(f"unknown birth mode {birth_mode}")
@@ -348,7 +361,6 @@ def deidentify(
         joined = df.join(bm, F.col("bene_id") == F.col("__bene_id"))
         shift = F.col("__b_shift")
         dob = F.col("__b_dob")
-    shift = F.coalesce(shift, F.lit(0))
     sentinel = F.coalesce(F.year(F.col("__b_birth")) == SENTINEL_YEAR, F.lit(False))
     dtypes = {f.name: f.dataType for f in df.schema.fields}
     exprs = []

@@ -154,7 +154,7 @@ def encounter_code_facts(facts: DataFrame, ranks: DataFrame) -> DataFrame:
     drg = keyed.where(F.col("concept_cd").startswith(DRG_PREFIX)).select(
         *keyed.columns,
         F.lit("DRG").alias("field"),
-        F.substring("concept_cd", len(DRG_PREFIX) + 1, 1 << 16).alias("value"),
+        F.substr("concept_cd", F.lit(len(DRG_PREFIX) + 1)).alias("value"),
         F.lit(1).alias("priority"),
     )
     return ranked.unionByName(drg)

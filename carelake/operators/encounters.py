@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from carelake.functions.keys import day_encounter_num
 from carelake.functions.numbering import dense_number
 
-NONE = "@"
-
 
 def stay_encounter_numbers(stays: DataFrame, start: int = 1) -> DataFrame:
     """``medpar_id, bene_id, encounter_num``: stays numbered densely in stay-id order (binary text order).
@@ -51,22 +49,15 @@ def attach_day_encounters(days: DataFrame, stays: DataFrame, numbers: DataFrame)
     )
 
 
-def attach_patients(facts: DataFrame, mapping: DataFrame, id_col: str = "bene_id") -> DataFrame:
-    """Inner lookup of ``patient_num`` by source id; unmapped facts drop. Missing providers become ``@``."""
-    m = mapping.select(F.col("patient_ide").alias(id_col), "patient_num")
-    out = facts.join(m, id_col)
-    if "provider_id" in out.columns:
-        out = out.withColumn("provider_id", F.coalesce(F.col("provider_id"), F.lit(NONE)))
-    return out
-
-
-def key_facts(facts: DataFrame, stays: DataFrame, patients: DataFrame, numbers: DataFrame | None = None) -> DataFrame:
+def key_facts(
+    facts: DataFrame, stays: DataFrame, patients: DataFrame, numbers: DataFrame | None = None, keep_unmapped: bool = False
+) -> DataFrame:
     """Attach ``encounter_num`` and ``patient_num`` to facts in the common load shape.
 
     Facts with their own stay id take the stay's number; the others take the encounter of their
     person-day (a containing stay, else a stable day encounter). Only distinct person-days go through the
     range join. ``patients`` maps ``bene_id`` to ``patient_num`` (other columns ride along); facts of
-    unmapped people drop.
+    unmapped people drop, or keep a null ``patient_num`` with ``keep_unmapped``.
     ``numbers`` are the stay numbers of :func:`stay_encounter_numbers`; pass them when keying several
     tables so the stays are numbered once.
     """
@@ -79,24 +70,6 @@ def key_facts(facts: DataFrame, stays: DataFrame, patients: DataFrame, numbers:
     days = attach_day_encounters(other.select("bene_id", "day"), stays, numbers)
     other = other.join(days, ["bene_id", "day"], "left").drop("day")
     keyed = own.unionByName(other)
-    return keyed.join(patients, "bene_id").withColumn(
+    return keyed.join(patients, "bene_id", "left" if keep_unmapped else "inner").withColumn(
         "instance_num", F.col("src_ix") * 1000 + F.col("position")
     )
-
-
-def gate_null_start(facts: DataFrame, max_share: float = 0.01):
-    """Share of facts without a start date; returns ``(kept facts, report row, passed)``.
-
-    The counts come from one aggregate over the facts; facts without a start are dropped when the share
-    is at most ``max_share``, otherwise the upload must be refused.
-    """
-    row = facts.agg(
-        F.count(F.lit(1)).alias("total"), F.count_if(F.col("start_date").isNull()).alias("null_start")
-    ).first()
-    total, missing = int(row["total"]), int(row["null_start"])
-    share = (missing / total) if total else 0.0
-    passed = share <= max_share
-    report = facts.sparkSession.createDataFrame(
-        [(total, missing, share, passed)], "total long, null_start long, share double, passed boolean"
-    )
-    return facts.where(F.col("start_date").isNotNull()), report, passed

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from carelake.functions.codes import cpt_or_hcpcs, dx_concept, px_concept, scheme_concept
 from carelake.functions.dates import as_midnight, year_start
+from carelake.functions.keys import medicaid_key
 
 NONE = "@"
 NUMERIC_TVAL = "E"
@@ -146,19 +147,15 @@ def diagnosis_candidates(
 
 
 def procedure_candidates(df: DataFrame, group: SlotGroup, fallback_start: Column) -> list[Column]:
-    """Procedure facts of code slots; the date is the slot's, else the nearest earlier filled slot's, else
-    ``fallback_start``. Systems 88 and 99 give no fact. No end date."""
+    """Procedure facts of code slots; the date is the slot's, else that of the nearest earlier slot with a date
+    (and with or without a code), else ``fallback_start``. Systems 88 and 99 give no fact. No end date."""
     out = []
     for i, (code, version, date) in enumerate(group.slots, start=1):
         if code not in df.columns:
             continue
         system = _opt(df, version) if version else F.lit("HCPCS")
         concept = px_concept(system, F.col(code))
-        earlier = [
-            F.when(F.col(c).isNotNull(), F.col(d))
-            for c, _, d in reversed(group.slots[: i - 1])
-            if d and d in df.columns and c in df.columns
-        ]
+        earlier = [F.col(d) for _, _, d in reversed(group.slots[: i - 1]) if d and d in df.columns]
         own = [F.col(date)] if date and date in df.columns else []
         start = as_midnight(F.coalesce(*own, *earlier, fallback_start))
         out.append(
@@ -423,9 +420,12 @@ def table_facts(name: str, df: DataFrame, schemes: frozenset | None = None) -> D
     """All facts of one claims table in the common load shape (see :data:`LOAD_COLUMNS`), in one pass.
 
     ``schemes`` limits the facts to those concept schemes (e.g. the codes that set visit fields), so the
-    unpivot emits only facts that will be used; code slots are kept only when all schemes are.
+    unpivot emits only facts that will be used; code slots are kept only when all schemes are. Facts of people
+    known to Medicaid alone carry their Medicaid key as ``bene_id``.
     """
     spec = LOAD_SPECS[name]
+    if name == "medicaid_summary":
+        df = df.withColumn("bene_id", F.coalesce("bene_id", medicaid_key()))
     # Row dates are computed once per row, not once per candidate fact.
     row_start = as_midnight(year_start(F.col(spec.year))) if spec.year else (
         as_midnight(F.col(spec.start)) if spec.start else F.lit(None).cast("timestamp_ntz"))

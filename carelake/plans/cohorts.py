@@ -132,7 +132,7 @@ def cohort_roster(spark: SparkSession, source_dir: str) -> DataFrame:
     headers, ledger = [], []
     for result_id, site in enumerate(sites, start=1):
         site_facts = facts.join(patients.where(F.col("site") == site).select("patient_num"), "patient_num", "left_semi")
-        members, header = coh.build_cohort(site_facts, concepts, dt.date(1900, 1, 1), f"{site}-endocrine", result_id,
+        members, header = coh.build_cohort(site_facts, concepts, None, f"{site}-endocrine", result_id,
                                            person_col="patient_num")
         write_new(members, f"{folder}/members/site={site}")
         task = _task_id(site, header["name"])

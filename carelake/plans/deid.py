@@ -1,12 +1,13 @@
 """De-identification jobs over a folder of claims tables, with plain-SQL statements of their results.
 
-The secret key comes from the session setting ``spark.carelake.deid.secret``. Without it the jobs use
+The secret key comes from the session setting ``spark.carelake.deid.secret`` or the environment variable
+``CARELAKE_DEID_SECRET``; without either the jobs stop. The SQL statements show results for
 :data:`EXAMPLE_SECRET`, which is public and fit only for examples and tests.
 """
 
 from __future__ import annotations
 
-import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,17 +18,15 @@ from carelake.session import work_dir
 from carelake.sources.store import write_new
 from carelake.sources.tables import CLAIMS_TABLES, read_table, read_tables, table_path
 
-log = logging.getLogger(__name__)
-
 SECRET_SETTING = "spark.carelake.deid.secret"
+SECRET_VARIABLE = "CARELAKE_DEID_SECRET"
 EXAMPLE_SECRET = "example-secret"
 
 
 def secret_of(spark: SparkSession) -> str:
-    secret = spark.conf.get(SECRET_SETTING, None)
+    secret = spark.conf.get(SECRET_SETTING, None) or os.environ.get(SECRET_VARIABLE)
     if not secret:
-        log.warning("%s is not set; using the public example secret", SECRET_SETTING)
-        return EXAMPLE_SECRET
+        raise ValueError(f"set {SECRET_SETTING} or the environment variable {SECRET_VARIABLE} to your secret key")
     return secret
 
 
@@ -55,14 +54,28 @@ def _bene_map(spark, tables, prior=None):
     return deid.assign_pseudonyms(deid.person_universe(tables), secret_of(spark), shifts, prior)
 
 
+def written_bene_map(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
+    """The pseudonym map, kept in ``folder``/maps apart from released tables and read back."""
+    return spark.read.parquet(write_new(_bene_map(spark, tables), f"{folder}/maps/bene_map"))
+
+
+def _release(spark, source_dir, name):
+    """Rewrite one table, writing the map first, then all columns of the table and the decision on each."""
+    tables = _tables(spark, source_dir)
+    folder = work_dir(spark, "deid")
+    rewritten, decisions = deid.deidentify(tables[name], written_bene_map(spark, tables, folder))
+    write_new(deid.decisions_frame(spark, decisions), f"{folder}/decisions/{name}")
+    return spark.read.parquet(write_new(rewritten, table_path(f"{folder}/released", name)))
+
+
 def _medicaid_map(spark, tables, prior=None):
     shifts = deid.dob_shift(deid.person_date_spans(deid.date_events(tables)))
     return deid.medicaid_persons(tables["medicaid_summary"], secret_of(spark), shifts, prior)
 
 
 def bene_pseudonyms(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pseudonym, secret day shift and birth-date month shift for every insured person."""
-    return _bene_map(spark, _tables(spark, source_dir))
+    """Pseudonym, secret day shift and birth-date month shift for every insured person; the map is written once."""
+    return written_bene_map(spark, _tables(spark, source_dir), work_dir(spark, "pseudonyms"))
 
 
 def medicaid_pseudonyms(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,9 +123,7 @@ RELEASED_STAY_COLUMNS = (
 
 def deidentify_bene_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Released person-year summary: pseudonyms, shifted dates, masked births, capped ages, no county or zip."""
-    tables = _tables(spark, source_dir)
-    released, _ = deid.deidentify(tables["bene_summary"], _bene_map(spark, tables))
-    return conform(released, RELEASED_SUMMARY_COLUMNS)
+    return conform(_release(spark, source_dir, "bene_summary"), RELEASED_SUMMARY_COLUMNS)
 
 
 def bene_summary_decisions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -122,9 +133,7 @@ def bene_summary_decisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def deidentify_inpatient_stays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Released hospital stays: pseudonyms, shifted dates, admission ages capped by the 89-year rule."""
-    tables = _tables(spark, source_dir)
-    released, _ = deid.deidentify(tables["inpatient_stays"], _bene_map(spark, tables))
-    return conform(released, RELEASED_STAY_COLUMNS)
+    return conform(_release(spark, source_dir, "inpatient_stays"), RELEASED_STAY_COLUMNS)
 
 
 def deidentified_age_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -61,13 +61,11 @@ def link_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
 def _trusted(
     spark: SparkSession, source_dir: str, folder: str | None = None, bene_map: DataFrame | None = None
 ) -> DataFrame:
-    links = _links(spark, source_dir, bene_map)
-    if folder:
-        links = spark.read.parquet(write_new(links, f"{folder}/links"))
-    trusted = lk.trusted_links(lk.flag_ambiguous_links(links))
-    if folder:
-        trusted = spark.read.parquet(write_new(trusted, f"{folder}/trusted"))
-    return trusted
+    """Trusted links; all links and how ambiguous they are stay in ``folder``/flagged_links for the audit."""
+    folder = folder or work_dir(spark, "links")
+    flagged = lk.flag_ambiguous_links(_links(spark, source_dir, bene_map))
+    flagged = spark.read.parquet(write_new(flagged, f"{folder}/flagged_links"))
+    return spark.read.parquet(write_new(lk.trusted_links(flagged), f"{folder}/trusted"))
 
 
 def trusted_links(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -174,23 +172,13 @@ FROM s FULL OUTER JOIN m ON s.xw_bene_id = m.bene_id
 LINK_CROSSWALK_SQL = _link_sql()
 
 _TRUSTED_FULL_SQL = f"""
-WITH l AS ({LINK_CROSSWALK_SQL}),
-b AS (SELECT * FROM l WHERE patient_num IS NOT NULL AND xw_bene_id IS NOT NULL),
-r AS (SELECT DISTINCT patient_num, bene_id, bene_id_deid, cms_date_shift_days, bh_date_shift_days
-      FROM b WHERE bene_id IS NOT NULL),
-c1 AS (SELECT bene_id, count(patient_num) AS n FROM r GROUP BY bene_id HAVING count(patient_num) > 1),
-c2 AS (SELECT patient_num, count(bene_id) AS n FROM r GROUP BY patient_num HAVING count(bene_id) > 1),
-f AS (SELECT b.*, coalesce(c1.n, 0) AS c1, coalesce(c2.n, 0) AS c2
-      FROM b LEFT JOIN c1 ON c1.bene_id = b.bene_id LEFT JOIN c2 ON c2.patient_num = b.patient_num),
-c3 AS (SELECT patient_num, count(*) AS n FROM (
-         SELECT DISTINCT patient_num, bene_id, bene_id_deid, cms_date_shift_days, bh_date_shift_days
-         FROM f WHERE c1 = 0 AND c2 = 0) x
-       GROUP BY patient_num HAVING count(*) > 1)
-SELECT DISTINCT f.patient_num, f.xw_bene_id, f.bene_id, f.bene_id_deid, f.cms_date_shift_days,
-       f.cms_dob_shift_months
-FROM f LEFT JOIN c3 ON c3.patient_num = f.patient_num
-WHERE f.c1 = 0 AND f.c2 = 0 AND (coalesce(c3.n, 0) = 0 OR f.bene_id IS NOT NULL) AND f.bene_id IS NOT NULL
-  AND f.bene_id_deid IS NOT NULL
+WITH resolved AS (
+  SELECT * FROM ({LINK_CROSSWALK_SQL}) l WHERE patient_num IS NOT NULL AND bene_id IS NOT NULL AND xw_bene_id IS NOT NULL
+)
+SELECT DISTINCT patient_num, xw_bene_id, bene_id, bene_id_deid, cms_date_shift_days, cms_dob_shift_months
+FROM resolved
+QUALIFY count(DISTINCT patient_num) OVER (PARTITION BY bene_id) = 1
+    AND count(DISTINCT bene_id) OVER (PARTITION BY patient_num) = 1
 """
 
 TRUSTED_LINKS_SQL = f"SELECT DISTINCT patient_num, xw_bene_id, bene_id FROM ({_TRUSTED_FULL_SQL}) t"

@@ -34,12 +34,16 @@ def released_patients(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def claims_to_cdm(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the whole claims job; returns one row per published table and exported report.
+CDM_TABLES = ("DEMOGRAPHIC", "ENCOUNTER", "DIAGNOSIS", "PROCEDURES", "DISPENSING", "DEATH", "ENROLLMENT")
+
 
-    Stops, before any table is built, when the de-identification audit fails.
+def publish_cdm(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """De-identify a delivery and publish its Common Data Model tables; returns the publishing report.
+
+    All tables are built from the released ones, so they share people's pseudonyms and shifted dates. Stops, before
+    any table is built, when the de-identification audit fails.
     """
-    out = (out_dir or work_dir(spark, "claims-to-cdm")).rstrip("/")
+    out = (out_dir or work_dir(spark, "published")).rstrip("/")
     audit = deid_plans.deidentify_delivery(spark, source_dir, f"{out}/deid")
     failed = audit.where(~F.col("ok")).count()
     if failed:
@@ -64,8 +68,14 @@ def claims_to_cdm(spark: SparkSession, source_dir: str, out_dir: str | None = No
         "DEATH": cdm.cdm_death(spark, released),
         "ENROLLMENT": enr.shift_enrollment(spans, shifts),
     }
-    published = deliveries.publish_tables(spark, cdm_tables, f"{out}/cdm")
-    current = {name: spark.read.parquet(_current(spark, f"{out}/cdm/{name.lower()}")) for name in cdm_tables}
+    return deliveries.publish_tables(spark, cdm_tables, f"{out}/cdm")
+
+
+def claims_to_cdm(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole claims job; returns one row per published table and exported report."""
+    out = (out_dir or work_dir(spark, "claims-to-cdm")).rstrip("/")
+    published = publish_cdm(spark, source_dir, out)
+    current = {name: spark.read.parquet(_current(spark, f"{out}/cdm/{name.lower()}")) for name in CDM_TABLES}
     report_tables = {
         "demographic_summary": quality.demographic_summary(current["DEMOGRAPHIC"], reports.AS_OF),
         "encounters_by_type": quality.encounters_by_type(current["ENCOUNTER"]),

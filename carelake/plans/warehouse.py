@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.numbering import ntile_assign
-from carelake.operators import cdm, dimensions, encounters, quality
+from carelake.operators import cdm, deid, dimensions, encounters, quality
 from carelake.operators import facts as fct
 from carelake.operators import terminology as term
-from carelake.plans.deid import _bene_map
+from carelake.plans.deid import secret_of
 from carelake.session import work_dir
 from carelake.sources import uploads as up
 from carelake.sources.store import new_version_id, write_new
@@ -53,12 +53,14 @@ def observation_facts(
     return keyed.select(*[values.get(c, F.col(c)).alias(c) for c in OBSERVATION_COLUMNS], *extra)
 
 
-def _patients(bene_map: DataFrame) -> DataFrame:
-    return bene_map.select("bene_id", F.col("bene_id_deid").alias("patient_num"))
-
-
-def _written_bene_map(spark, tables, folder):
-    return spark.read.parquet(write_new(_bene_map(spark, tables), f"{folder}/bene_map"))
+def numbered_people(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Everyone's ``patient_num``, written to ``folder``. It depends on ids alone, so no dates are read for it."""
+    secret = secret_of(spark)
+    benes = deid.assign_pseudonyms(deid.person_universe(tables), secret)
+    benes = spark.read.parquet(write_new(benes, f"{folder}/bene_numbers"))
+    medicaid = deid.medicaid_persons(tables["medicaid_summary"], secret)
+    medicaid = spark.read.parquet(write_new(medicaid, f"{folder}/medicaid_numbers"))
+    return spark.read.parquet(write_new(deid.person_numbers(benes, medicaid), f"{folder}/people"))
 
 
 def claims_fact_load(
@@ -69,15 +71,18 @@ def claims_fact_load(
     Person ids are split into ``ranges`` ranges of near-equal count (as text, in order). The pseudonym map,
     the range of each person and the stay numbers are written once per run, under ``runs/``; the facts of
     all tables are keyed together and every upload is written by one job. Each upload's facts without a
-    start date are dropped, and the upload is refused when they exceed 1%. Returns the run's ledger.
+    start date are dropped, and the upload is refused when they exceed 1%. Facts that name no known person are
+    left out too; each table that has any gets a ``FAILED`` ledger row with their number. Returns the run's ledger.
     """
     warehouse = warehouse or work_dir(spark, "warehouse")
     run = f"{warehouse}/runs/{new_version_id()}"
     tables = read_tables(spark, source_dir, CLAIMS_TABLES)
-    bene_map = _written_bene_map(spark, tables, run)
-    # The pseudonym map already lists every person once: the ranges are cut from it, not from the tables.
-    assigned, used = ntile_assign(bene_map, "bene_id", ranges)
-    patients = spark.read.parquet(write_new(_patients(bene_map).join(assigned, "bene_id"), f"{run}/patients"))
+    people = numbered_people(spark, tables, run)
+    # A person with several ids is placed by the first, so that all their facts go to one range.
+    first_ids = people.groupBy("patient_num").agg(F.min("bene_id").alias("bene_id"))
+    assigned, used = ntile_assign(first_ids, "bene_id", ranges)
+    placed = first_ids.join(assigned, "bene_id").drop("bene_id")
+    patients = spark.read.parquet(write_new(people.join(placed, "patient_num"), f"{run}/patients"))
     stays = tables["inpatient_stays"]
     numbers = spark.read.parquet(write_new(encounters.stay_encounter_numbers(stays), f"{run}/stay_numbers"))
     facts, labels = None, {}
@@ -86,10 +91,21 @@ def claims_fact_load(
         facts = part if facts is None else facts.unionByName(part)
         labels.update({t * RANGE_KEY + c: f"{name}_{c:03d}" for c in range(1, used + 1)})
     # All tables are keyed together: one person-day lookup and one write for the whole load.
-    keyed = encounters.key_facts(facts, stays, patients, numbers)
-    keyed = keyed.withColumn("__upload", F.col("__table") * RANGE_KEY + F.col("chunk_num"))
+    keyed = encounters.key_facts(facts, stays, patients, numbers, keep_unmapped=True)
+    unmapped = Observation()
+    nobody = F.col("patient_num").isNull()
+    keyed = keyed.observe(
+        unmapped, *[F.count_if(nobody & (F.col("__table") == t)).alias(name) for t, name in enumerate(LOAD_TABLES)]
+    )
+    keyed = keyed.where(~nobody).withColumn("__upload", F.col("__table") * RANGE_KEY + F.col("chunk_num"))
     up.load_ranged_uploads(observation_facts(keyed, extra=("__upload",)), warehouse, labels, SOURCE_CD, "__upload",
                            "claims_fact_load", MAX_NULL_START_SHARE)
+    for name, n in unmapped.get.items():
+        if n:
+            label = f"{name}_unmapped"
+            upload_id, attempt = up.begin_upload(spark, warehouse, label, SOURCE_CD, "claims_fact_load")
+            up.finish_upload(spark, warehouse, upload_id, label, SOURCE_CD, attempt, 0, up.FAILED,
+                             f"{n} facts name no known person", "claims_fact_load")
     return up.current_ledger(spark, warehouse).drop("seq")
 
 
@@ -189,7 +205,7 @@ def keyed_visit_facts(spark: SparkSession, source_dir: str, patients: DataFrame
     tables = read_tables(spark, source_dir, CLAIMS_TABLES)
     folder = work_dir(spark, "visits")
     if patients is None:
-        patients = _patients(_written_bene_map(spark, tables, folder))
+        patients = numbered_people(spark, tables, folder)
     facts = None
     for name in VISIT_TABLES:
         part = fct.table_facts(name, tables[name])
@@ -212,7 +228,7 @@ def visit_dimension(spark: SparkSession, source_dir: str, patients: DataFrame |
     """
     tables = read_tables(spark, source_dir, CLAIMS_TABLES)
     if patients is None:
-        patients = _patients(_written_bene_map(spark, tables, work_dir(spark, "visits")))
+        patients = numbered_people(spark, tables, work_dir(spark, "visits"))
     ranks = term.encounter_code_ranks(read_table(spark, source_dir, "ontology_terms"))
     field_concepts = ranks.select("concept_cd").distinct().withColumn("__sets_field", F.lit(True))
     # The schemes that can set a visit field: one per source column, a handful in all.

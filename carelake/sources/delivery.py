@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DATE_PATTERN = "yyyyMMdd"
-REJECT_SCHEMA = "file_name string, line_no bigint, line string"
+END_MARK = "\u0003"
 
 
 @dataclass(frozen=True)
@@ -55,39 +55,43 @@ def _typed(raw: Column, field: Field) -> Column:
     return raw.try_cast(kind)
 
 
-def _type_fields(df: DataFrame, layout: list[Field], keep: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Type the raw text columns; split into typed rows and rejects (any field with text but no value)."""
-    typed = df.select(*keep, *[_typed(F.col(f.name), f).alias(f.name) for f in layout],
-                      *[F.col(f.name).alias(f"__raw_{f.name}") for f in layout])
-    bad = F.lit(False)
-    for f in layout:
-        bad = bad | (F.col(f"__raw_{f.name}").isNotNull() & F.col(f.name).isNull())
-    flagged = typed.withColumn("__bad", bad)
-    rows = flagged.where(~F.col("__bad")).select(*[f.name for f in layout])
-    rejects = flagged.where(F.col("__bad")).select(*keep)
-    return rows, rejects
-
-
-def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``file_name, line_no, line`` for every line of the files; line numbers are 1-based per file.
+def _split_typed(lines: DataFrame, layout: list[Field], raw: list[Column], broken: Column) -> tuple[DataFrame, DataFrame]:
+    """Type the ``raw`` text of each field (empty: null); returns typed rows and numbered rejects.
 
-    A file is read in splits, each split's lines in order within one task. A line's number is its position
-    in its split plus the lines of the file's earlier splits. The split table has one row per split, so it
-    is broadcast whatever the file sizes; a file scan's partitions are fixed, so the row ids repeat exactly
-    when a task is retried.
+    Rejects are ``broken`` lines and those with a field that has text but no value of its type.
     """
-    lines = spark.read.text(paths).select(
+    texts = [F.when(text != "", text).alias(f"__{i}") for i, text in enumerate(raw)]
+    cut = lines.select("*", *texts, broken.alias("__broken"))
+    typed = cut.select("*", *[_typed(F.col(f"__{i}"), f).alias(f"__typed_{i}") for i, f in enumerate(layout)])
+    bad = F.coalesce(F.col("__broken"), F.lit(False))
+    for i in range(len(layout)):
+        bad = bad | (F.col(f"__{i}").isNotNull() & F.col(f"__typed_{i}").isNull())
+    rows = typed.where(~bad).select(*[F.col(f"__typed_{i}").alias(f.name) for i, f in enumerate(layout)])
+    return rows, _number(typed.where(bad).select(*lines.columns), lines)
+
+
+def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Every line with its file, the split it was read in and an id that grows along the split."""
+    return spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.col("value").alias("line"),
         F.monotonically_increasing_id().alias("__mid"),
     )
+
+
+def _number(chosen: DataFrame, lines: DataFrame) -> DataFrame:
+    """``file_name, line_no, line`` of the chosen lines; line numbers are 1-based per file.
+
+    A line's number is its position in its split plus the lines of the file's earlier splits. A file scan's
+    partitions are fixed, so the ids repeat exactly when a task is retried.
+    """
     splits = lines.groupBy("file_name", "__block").agg(
         F.min("__mid").alias("__first"), F.count(F.lit(1)).alias("__n")
     )
     earlier = Window.partitionBy("file_name").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
-    return lines.join(F.broadcast(offsets), ["file_name", "__block"]).select(
+    return chosen.join(offsets, ["file_name", "__block"]).select(
         "file_name", (F.col("__mid") - F.col("__first") + F.col("__before") + 1).alias("line_no"), "line"
     )
 
@@ -97,41 +101,30 @@ def read_fixed_width(spark: SparkSession, paths: list[str], layout: list[Field])
 
     Returns ``(rows, rejects)``; rejects carry ``file_name, line_no, line``.
     """
-    lines = numbered_lines(spark, paths)
     start, raw = 1, []
     for f in layout:
-        piece = F.rtrim(F.substring("line", start, f.chars))
-        raw.append(F.when(piece == "", F.lit(None)).otherwise(piece).alias(f.name))
+        raw.append(F.rtrim(F.substring("line", start, f.chars)))
         start += f.chars
-    sliced = lines.select("file_name", "line_no", "line", *raw)
-    return _type_fields(sliced, layout, ["file_name", "line_no", "line"])
+    return _split_typed(_lines(spark, paths), layout, raw, F.lit(False))
 
 
 def read_delimited(spark: SparkSession, paths: list[str], layout: list[Field], sep: str = ",") -> tuple[DataFrame, DataFrame]:
     """Headerless delimited files with optional double quotes; missing trailing fields are null.
 
-    Returns ``(rows, rejects)``; a line with a field that does not type is a reject.
+    Returns ``(rows, rejects)``; rejects carry ``file_name, line_no, line``. A line is a reject if a field does not
+    type, if it has more fields than the layout or if a quote stays open. Blank lines are skipped.
     """
-    schema = T.StructType([T.StructField(f.name, T.StringType()) for f in layout])
-    df = (
-        spark.read.schema(schema)
-        .option("header", "false")
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-        .select("*", F.col("_metadata.file_path").alias("file_name"))
-    )
-    cleaned = df.select(
-        "file_name",
-        *[F.when(F.col(f.name) == "", F.lit(None)).otherwise(F.col(f.name)).alias(f.name) for f in layout],
-    )
-    rows, rejects = _type_fields(cleaned, layout, ["file_name"])
-    rejects = rejects.select(
-        "file_name", F.lit(None).cast("bigint").alias("line_no"), F.lit(None).cast("string").alias("line")
-    )
-    return rows, rejects
+    # An end mark is read as one field more: where it isn't found, the line has surplus fields or an open quote.
+    names = [f"f{i}" for i in range(len(layout) + 1)]
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    options = {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+    marked = F.concat("line", F.lit(sep + END_MARK))
+    lines = _lines(spark, paths).where(F.trim("line") != "")
+    parsed = lines.withColumn("__fields", F.from_csv(marked, schema.simpleString()[7:-1].replace(":", " "), options))
+    fields = [F.col(f"__fields.{name}") for name in names]
+    raw = [F.when(field != END_MARK, field) for field in fields[:-1]]
+    complete = F.array_contains(F.array(*[F.coalesce(field, F.lit("")) for field in fields]), END_MARK)
+    return _split_typed(parsed, layout, raw, ~complete)
 
 
 def table_name_of(file_name: str) -> str:

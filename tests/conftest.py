@@ -3,6 +3,7 @@ import tempfile
 
 import pytest
 
+from carelake.plans.deid import EXAMPLE_SECRET, SECRET_SETTING
 from carelake.session import build_session
 
 
@@ -13,6 +14,7 @@ def spark():
         "carelake-tests",
         {
             "spark.sql.shuffle.partitions": "8",
+            SECRET_SETTING: EXAMPLE_SECRET,
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": tempfile.mkdtemp(prefix="carelake-test-ckpt-"),
         },

@@ -5,8 +5,10 @@ import pandas as pd
 import pytest
 
 from carelake.plans import deliveries as jobs
+from carelake.plans import pipeline
 from carelake.sources import delivery as dlv
 from carelake.sources import sheets
+from carelake.sources.store import read_current
 from tests.oracle import assert_same_rows
 
 
@@ -64,7 +66,24 @@ def test_table_name_rule():
     assert dlv.table_name_of("pde_file_2012.dat") == "pde"
 
 
-def test_publish_reports_every_table(spark, sf0001):
-    rows = {r.table_name: r for r in jobs.publish_cdm(spark, sf0001).collect()}
+def test_delimited_lines_that_do_not_fit_are_kept_apart(spark, tmp_path):
+    # Made-up lines: good ones, a wrong number, a surplus field, an open quote and a missing last field.
+    lines = ["1,x", "z,y", "2,y,EXTRA", '3,"a,b"', '4,"open', "5", "", "6,,,"]
+    (tmp_path / "in.csv").write_text("\n".join(lines) + "\n")
+    layout = dlv.layout_from_rows([("n", "NUM", 4), ("name", "CHAR", 8)])
+    got = jobs.load_delimited(spark, [str(tmp_path / "in.csv")], layout, str(tmp_path / "out"))
+    assert sorted((r.n, r.name) for r in got.where("name is not null").collect()) == [(1, "x"), (3, "a,b")]
+    assert [(r.n, r.name) for r in got.where("name is null").collect()] == [(5, None)]
+    rejects = spark.read.parquet(str(tmp_path / "out" / "rejects"))
+    assert sorted((r.line_no, r.line) for r in rejects.collect()) == [
+        (2, "z,y"), (3, "2,y,EXTRA"), (5, '4,"open'), (8, "6,,,")]
+
+
+def test_published_tables_join(spark, sf0001, tmp_path):
+    rows = {r.table_name: r for r in pipeline.publish_cdm(spark, sf0001, str(tmp_path)).collect()}
+    people = read_current(spark, f"{tmp_path}/cdm/demographic").select("patid")
+    for name in set(rows) - {"DEMOGRAPHIC"}:
+        table = read_current(spark, f"{tmp_path}/cdm/{name.lower()}").where("patid is not null")
+        assert table.count() > 0 and table.join(people, "patid", "left_anti").count() == 0, name
     assert set(rows) == {"DEMOGRAPHIC", "ENCOUNTER", "DIAGNOSIS", "PROCEDURES", "DISPENSING", "DEATH", "ENROLLMENT"}
     assert all(r.ok and r.rows == r.published_rows for r in rows.values())

@@ -13,6 +13,10 @@ def test_fact_load_by_range(spark, sf001, tmp_path):
     folder = str(tmp_path / "wh")
     ledger = wh.claims_fact_load(spark, sf001, folder, ranges=7)
     rows = ledger.collect()
+    medicaid = fct.table_facts("medicaid_summary", read_tables(spark, sf001, CLAIMS_TABLES)["medicaid_summary"])
+    loaded = sum(r.loaded_record for r in rows if r.upload_label.startswith("medicaid_summary"))
+    # Also the facts of people who have no other id than Medicaid's.
+    assert loaded == medicaid.where("start_date is not null").count()
     assert len(rows) == 7 * len(wh.LOAD_TABLES) and all(r.load_status == up.OK for r in rows)
     assert len({r.upload_label for r in rows}) == len(rows)
     facts = up.uploaded_facts(spark, folder)
@@ -28,8 +32,9 @@ def test_fact_load_by_range(spark, sf001, tmp_path):
         expected += keyed.where(F.col("start_date").isNotNull()).count()
     assert facts.count() == expected
 
-    # Ranges follow person-id order and each person lies in one range.
-    bounds = sorted((r.lo, r.hi) for r in people.groupBy("chunk_num").agg(
+    # Ranges follow the order of people's first ids and each person lies in one range.
+    first_ids = people.groupBy("patient_num", "chunk_num").agg(F.min("bene_id").alias("bene_id"))
+    bounds = sorted((r.lo, r.hi) for r in first_ids.groupBy("chunk_num").agg(
         F.min("bene_id").alias("lo"), F.max("bene_id").alias("hi")).collect())
     assert all(a[1] < b[0] for a, b in zip(bounds, bounds[1:]))
     per_patient = facts.groupBy("patient_num").agg(F.count_distinct("upload_id").alias("n"))
