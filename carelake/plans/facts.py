@@ -145,7 +145,7 @@ def px_union_sql(carry: str = "medpar_id, ltst_clm_acrtn_dt") -> str:
     slots = facts.STAY_PX_GROUP.slots
     parts = []
     for i, (code, version, date) in enumerate(slots, start=1):
-        earlier = [f"CASE WHEN {c} IS NOT NULL THEN {d} END" for c, _, d in reversed(slots[: i - 1])]
+        earlier = [d for _, _, d in reversed(slots[: i - 1])]
         start = "coalesce(" + ", ".join([date, *earlier, "admsn_dt"]) + ")"
         parts.append(
             f"SELECT {carry}, {i} AS slot, {_px(version, code)} AS concept_cd,"
