@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import string
 import uuid
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +23,23 @@ MANIFEST = "part int, name string, id_bytes int, n_docs long, n_tokens long"
 TOKENS = "doc_id long, start long, tokens binary"
 #: Encoded words that a Python worker remembers, at most.
 REMEMBERED = 4_000_000
-#: Documents encoded together.
+#: Documents read together.
 TOGETHER = 1000
+#: Bytes of text encoded together, except that a longer text is encoded whole.
+TOGETHER_BYTES = 1 << 20
 #: Stands between words that are encoded together.
 SEPARATOR = "|"
 _encoders: dict[tuple[str, int], WordEncoder] = {}
 
 
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+    """The rows of a batch in order, cut by the bytes of their texts."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // TOGETHER_BYTES)) + 1
+    for begin, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
+        yield pa.Table.from_batches([batch.slice(begin, end - begin)])
+
+
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     if folder.startswith("file:"):
         folder = "/" + folder[5:].lstrip("/")
@@ -41,6 +54,8 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
+        # A task has one core; more threads would only hold more memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -139,8 +154,7 @@ def write_token_files(
         ids, lengths = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
         with system.open_output_stream(f"{base}/{name}.ids") as out:
             for batch in batches:
-                for k in range(0, batch.num_rows, TOGETHER):
-                    table = pa.Table.from_batches([batch.slice(k, TOGETHER)])
+                for table in _pieces(batch):
                     tokens, counts = encoder.encode(text_column(table["text"]))
                     out.write(tokens.tobytes())
                     ids.append(table["id"].combine_chunks().to_numpy())
