@@ -26,7 +26,7 @@ REMEMBERED = 4_000_000
 #: Documents read together.
 TOGETHER = 1000
 #: Bytes of text encoded together, except that a longer text is encoded whole.
-TOGETHER_BYTES = 1 << 20
+TOGETHER_BYTES = 1 << 21
 #: Stands between words that are encoded together.
 SEPARATOR = "|"
 _encoders: dict[tuple[str, int], WordEncoder] = {}
@@ -75,30 +75,41 @@ class WordEncoder:
         self.begins, self.lengths = np.zeros(1, np.int64), np.ones(1, np.int64)
         self.ids = np.array([self.end_id], self.kind)
 
-    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """The ids of each word; many are encoded at a time, those that hold the separator by themselves."""
-        plain = [k for k, w in enumerate(words) if SEPARATOR not in w]
-        odd = [k for k, w in enumerate(words) if SEPARATOR in w]
-        groups = [plain[k : k + 1000] for k in range(0, len(plain), 1000)]
-        texts = [f" {SEPARATOR} ".join(words[k] for k in g) for g in groups] + [words[k] for k in odd]
-        encoded = [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        found = [self.ids[:0]] * len(words)
-        for group, ids in zip(groups, encoded, strict=False):
-            cuts = np.flatnonzero(ids == self.separator[0]).tolist()
-            for k, begin, end in zip(group, [0, *(c + 1 for c in cuts)], [*cuts, len(ids)], strict=True):
-                found[k] = ids[begin:end]
-        for k, ids in zip(odd, encoded[len(groups) :], strict=True):
-            found[k] = ids
-        return found
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids that hold those of every word, where each word's begin, and how many it has.
+
+        Many words are encoded at a time, a separator after each; those that hold the separator by themselves.
+        """
+        odd = np.array([SEPARATOR in w for w in words])
+        plain = [w for w in words if SEPARATOR not in w]
+        mark = f" {SEPARATOR} "
+        texts = [mark.join(plain[k : k + 1000]) + mark for k in range(0, len(plain), 1000)]
+        alone = [w for w in words if SEPARATOR in w]
+        encoded = self.tokenizer.encode_batch_fast(texts + alone, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, self.kind) for e in encoded])
+        own = np.array([len(e.ids) for e in encoded[len(texts) :]], np.int64)
+        ends = np.flatnonzero(ids[: len(ids) - own.sum()] == self.separator[0])
+        begins, lengths = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        begins[~odd] = np.append(0, ends + 1)[:-1]
+        lengths[~odd] = ends - begins[~odd]
+        begins[odd], lengths[odd] = len(ids) - own.sum() + np.cumsum(own) - own, own
+        return ids, begins, lengths
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = self._encode_words(words)
-        lengths = np.array([len(ids) for ids in found], np.int64)
-        at = np.searchsorted(self.hashes, hashes)
-        self.begins = np.insert(self.begins, at, len(self.ids) + np.cumsum(lengths) - lengths)
-        self.lengths = np.insert(self.lengths, at, lengths)
-        self.hashes = np.insert(self.hashes, at, hashes)
-        self.ids = np.concatenate([self.ids, *found])
+        ids, begins, lengths = self._encode_words(words)
+        places = np.searchsorted(self.hashes, hashes) + np.arange(len(hashes))
+        known = np.ones(len(self.hashes) + len(hashes), bool)
+        known[places] = False
+
+        def merge(old: np.ndarray, new: np.ndarray) -> np.ndarray:
+            merged = np.empty(len(known), old.dtype)
+            merged[known], merged[places] = old, new
+            return merged
+
+        self.begins = merge(self.begins, begins + len(self.ids))
+        self.lengths = merge(self.lengths, lengths)
+        self.hashes = merge(self.hashes, hashes)
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, the end id after each, and the number of ids of each text."""
