@@ -53,6 +53,18 @@ def _links(spark: SparkSession, source_dir: str, bene_map: DataFrame | None = No
     return lk.link_crosswalk(patients, crosswalk, bene_map)
 
 
+def site_hash_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each site patient's linkage hash, day shift and birth offset."""
+    birth_dates = read_table(spark, source_dir, "site_birth_dates")
+    return lk.site_hash_map(read_table(spark, source_dir, "site_patients"), birth_dates)
+
+
+def site_birth_date_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Do birth offset and day shift turn the true birth dates into the released ones? Counts per site."""
+    birth_dates = read_table(spark, source_dir, "site_birth_dates")
+    return lk.audit_birth_dates(read_table(spark, source_dir, "site_patients"), birth_dates)
+
+
 def link_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
     """All site patients and all insured people, linked through the crosswalk hash."""
     return conform(_links(spark, source_dir), LINK_COLUMNS)
@@ -152,6 +164,13 @@ def site_integration(spark: SparkSession, source_dir: str) -> DataFrame:
 _BLOCKS = "(VALUES " + ", ".join(f"('{s.name}', {s.block_start})" for s in SITES) + ") AS blocks(site, block_start)"
 
 
+SITE_HASH_MAP_SQL = """
+SELECT p.patient_num, p.date_shift, CAST(b.birth_date_hipaa - b.birth_date AS INTEGER) AS dob_date_shift,
+       p.patient_num_hash
+FROM site_patients p JOIN site_birth_dates b ON b.patient_num = p.patient_num
+"""
+
+
 def _link_sql() -> str:
     from carelake.plans.deid import BENE_PSEUDONYMS_SQL
 

@@ -9,6 +9,7 @@ from tests.oracle import assert_same_rows
 DIRS = ["sf001", "odd"]
 
 CASES = [
+    (plans.site_hash_map, plans.SITE_HASH_MAP_SQL),
     (plans.link_crosswalk, plans.LINK_CROSSWALK_SQL),
     (plans.trusted_links, plans.TRUSTED_LINKS_SQL),
     (plans.rekey_site_patients, plans.REKEY_SITE_PATIENTS_SQL),
@@ -69,3 +70,20 @@ def test_linked_birth_moves_to_claims_timeline(spark):
     assert got[7].patient_num == 77 and got[7].birth_date == dt.datetime(1950, 3, 5, 8, 30)
     assert got[7].update_date == dt.datetime(2016, 5, 8) and got[7].upload_id == -4
     assert got[9].patient_num == 1000 + 9 - 7 and got[9].birth_date == dt.datetime(1960, 6, 15)
+
+
+def test_birth_dates_are_reproduced(spark):
+    day, released = dt.date(1940, 5, 10), dt.datetime(1940, 4, 25)
+    patients = spark.createDataFrame(
+        [(1, "north", released, -5, "a"), (2, "north", released.replace(hour=1), -5, "b"), (3, "north", None, -5, "c"),
+         (4, "north", released, -5, "d"), (5, "south", released, -5, "e"), (6, "east", released, -5, "f")],
+        "patient_num long, site string, birth_date timestamp, date_shift int, patient_num_hash string",
+    )
+    masked = dt.date(1940, 4, 30)
+    register = spark.createDataFrame(
+        [(1, day, masked), (2, day, masked), (3, day, masked), (4, day, None), (5, None, masked), (7, day, masked)],
+        "patient_num long, birth_date date, birth_date_hipaa date",
+    )
+    offsets = {r.patient_num: r.dob_date_shift for r in lk.site_hash_map(patients, register).collect()}
+    assert offsets == {1: -10, 2: -10, 3: -10, 4: None, 5: None}
+    assert [tuple(r) for r in lk.audit_birth_dates(patients, register).collect()] == [("north", 4, 1, 3)]
