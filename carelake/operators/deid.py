@@ -274,6 +274,38 @@ def person_numbers(bene_map: DataFrame, medicaid_map: DataFrame) -> DataFrame:
     return benes.unionByName(unnamed.join(numbers, "patient_ide").select("bene_id", "patient_num"))
 
 
+def released_person_numbers(bene_map: DataFrame, medicaid_map: DataFrame) -> DataFrame:
+    """:func:`person_numbers` by the pseudonyms that stand for the ids in released tables."""
+    benes = bene_map.select("bene_id", F.col("bene_id_deid").cast("string").alias("__bene"))
+    medicaid = medicaid_map.join(benes, "bene_id", "left").withColumns(
+        {"bene_id": F.col("__bene"), "msis_id": F.col("msis_id_deid").cast("string")}
+    )
+    return person_numbers(bene_map.withColumn("bene_id", F.col("bene_id_deid").cast("string")), medicaid.drop("__bene"))
+
+
+def person_shifts(bene_map: DataFrame, medicaid_map: DataFrame) -> DataFrame:
+    """:func:`person_numbers` with each person's own shifts; a person of both maps has those of the bene map."""
+    shifts = ["date_shift_days", "dob_shift_months"]
+    people = person_numbers(bene_map, medicaid_map)
+    benes = bene_map.select(F.col("bene_id_deid").cast("long").alias("patient_num"), *shifts)
+    unnamed = medicaid_map.where(F.col("bene_id").isNull()).select(medicaid_key().alias("bene_id"), *shifts)
+    others = people.join(unnamed, "bene_id").join(benes, "patient_num", "left_anti").select("patient_num", *shifts)
+    return people.join(benes.unionByName(others), "patient_num", "left")
+
+
+def shift_summary(df: DataFrame, people: DataFrame, birth: str, death: str) -> DataFrame:
+    """A summary whose ``bene_id`` is the ``patient_num`` and whose birth and death are moved by the person's shifts."""
+    if "msis_id" in df.columns:
+        df = df.withColumn("bene_id", F.coalesce("bene_id", medicaid_key()))
+    days = F.date_add(birth, F.col("date_shift_days"))
+    months = F.col("dob_shift_months")
+    return df.join(people, "bene_id").withColumns({
+        "bene_id": F.col("patient_num"),
+        birth: F.when(months.isNotNull(), add_months_keep_end(F.col(birth), months)).otherwise(days),
+        death: F.date_add(death, F.col("date_shift_days")),
+    }).drop(*[c for c in people.columns if c != "bene_id"])
+
+
 @dataclass(frozen=True)
 class Decision:
     column: str

@@ -11,12 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.shape import conform
+from carelake.operators import deid
+from carelake.operators import dimensions as dims
 from carelake.operators import linkage as lk
 from carelake.operators import terminology as term
-from carelake.plans.deid import _bene_map, _tables
+from carelake.plans import warehouse
+from carelake.plans.cdm import AS_OF
+from carelake.plans.deid import (
+    BENE_PSEUDONYMS_SQL,
+    MEDICAID_PSEUDONYMS_SQL,
+    _bene_map,
+    _tables,
+    deidentify_delivery,
+    written_bene_map,
+)
 from carelake.session import work_dir
 from carelake.sources.store import write_new
-from carelake.sources.tables import read_table
+from carelake.sources.tables import REFERENCE_TABLES, read_table, table_path
 
 # Id blocks of the three sites in the merged warehouse.
 SITES = [
@@ -44,6 +55,8 @@ FACT_COLUMNS = (
     "tval_char string, nval_num double, start_date timestamp, upload_id bigint"
 )
 
+MERGED_PATIENT_COLUMNS = "patient_num bigint, origin string, birth_date timestamp"
+
 
 def _links(spark: SparkSession, source_dir: str, bene_map: DataFrame | None = None) -> DataFrame:
     patients = read_table(spark, source_dir, "site_patients")
@@ -114,48 +127,93 @@ def rekey_site_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return conform(lk.rekey_facts(facts, keys, constants), FACT_COLUMNS)
 
 
-def integrate_sites(spark: SparkSession, source_dir: str, folder: str | None = None) -> dict[str, DataFrame]:
-    """Link, re-key, merge and audit all sites; the merged tables are written under ``folder``."""
-    folder = folder or work_dir(spark, "site-integration")
-    # The pseudonym map is written once: the links and the claims side of the merge both read it.
-    bene_map = spark.read.parquet(write_new(_bene_map(spark, _tables(spark, source_dir)), f"{folder}/bene_map"))
+def _rekey_sites(
+    spark: SparkSession, source_dir: str, folder: str, bene_map: DataFrame
+) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+    """Link and re-key all sites; the tables are written under ``folder``. Also returns site constants and the audit."""
     patients, visits, constants, keys = _keys(spark, source_dir, folder, bene_map)
     facts = read_table(spark, source_dir, "site_facts")
+    rekeyed = {
+        "site_patients": lk.rekey_patients(patients, keys),
+        "site_visits": lk.rekey_visits(visits, keys, constants),
+        "site_facts": lk.rekey_facts(facts, keys, constants),
+    }
+    rekeyed = {name: spark.read.parquet(write_new(df, f"{folder}/{name}")) for name, df in rekeyed.items()}
+    audit = lk.linkage_audit(patients, visits, facts, *rekeyed.values(), spark.read.parquet(f"{folder}/trusted"),
+                             constants)
+    return rekeyed, constants, audit
+
+
+def _claims_patients(spark: SparkSession, source_dir: str, bene_map: DataFrame, medicaid_map: DataFrame) -> DataFrame:
+    """Everyone in the claims with birth, death, vital status and demographics, dates moved by their own shifts."""
+    people = deid.person_shifts(bene_map, medicaid_map)
+    summary = deid.shift_summary(read_table(spark, source_dir, "bene_summary"), people, "bene_birth_dt", "bene_death_dt")
+    medicaid = deid.shift_summary(read_table(spark, source_dir, "medicaid_summary"), people, "el_dob", "el_dod")
+    vitals = dims.patient_vitals(summary, medicaid, AS_OF).drop("age_in_years_num")
+    described = dims.patient_demographics(summary, medicaid, read_table(spark, source_dir, "code_map"))
+    known = vitals.join(described, "bene_id", "left").withColumnsRenamed(
+        {"bene_id": "patient_num", "sex": "sex_cd", "race": "race_cd"}
+    )
+    return people.select("patient_num").distinct().join(known, "patient_num", "left").withColumns(
+        {c: F.col(c).cast("timestamp_ntz") for c in ("birth_date", "death_date")}
+    )
+
+
+def integrate_sites(spark: SparkSession, source_dir: str, folder: str | None = None) -> dict[str, DataFrame]:
+    """Link and re-key all sites and add them to the claims warehouse; returns the audit and the merged tables.
+
+    The claims part is built from released tables, so that both parts share pseudonyms and shifted dates. Every merged
+    table is written under ``folder``/merged.
+    """
+    folder = folder or work_dir(spark, "site-integration")
+    deidentify_delivery(spark, source_dir, f"{folder}/deid")
+    released = f"{folder}/deid/released"
+    for name in REFERENCE_TABLES:
+        write_new(read_table(spark, source_dir, name), table_path(released, name))
+    bene_map = spark.read.parquet(f"{folder}/deid/maps/bene_map")
+    medicaid_map = spark.read.parquet(f"{folder}/deid/maps/medicaid_map")
+    sites, constants, audit = _rekey_sites(spark, source_dir, folder, bene_map)
+
+    def written(name: str, df: DataFrame) -> DataFrame:
+        return spark.read.parquet(write_new(df, f"{folder}/merged/{name}"))
+
+    numbers = deid.released_person_numbers(bene_map, medicaid_map)
+    numbers = spark.read.parquet(write_new(numbers, f"{folder}/released_numbers"))
+    claims = _claims_patients(spark, source_dir, bene_map, medicaid_map)
+    visits = warehouse.visit_dimension(spark, released, numbers)
+    facts = warehouse.claims_observations(spark, released, numbers)
+    merged = {
+        "patient_dimension": written("patient_dimension", lk.merge_patients(claims, sites["site_patients"], constants)),
+        "visit_dimension": written(
+            "visit_dimension",
+            lk.append_site_rows(visits, sites["site_visits"].drop("old_encounter_num"), constants, "providerid")),
+        "observation_fact": written(
+            "observation_fact", lk.append_site_rows(facts, sites["site_facts"], constants, "provider_id")),
+    }
     ontology = read_table(spark, source_dir, "ontology_terms")
-    rk_patients = spark.read.parquet(write_new(lk.rekey_patients(patients, keys), f"{folder}/site_patients"))
-    rk_visits = spark.read.parquet(write_new(lk.rekey_visits(visits, keys, constants), f"{folder}/site_visits"))
-    rk_facts = spark.read.parquet(write_new(lk.rekey_facts(facts, keys, constants), f"{folder}/site_facts"))
-    claims_patients = bene_map.select(F.col("bene_id_deid").alias("patient_num"))
-    concepts = None
-    for site in SITES:
-        site_patient_nums = keys.where(F.col("site") == site.name).select(F.col("new_patient_num").alias("patient_num"))
-        part = lk.site_concepts(rk_facts.join(site_patient_nums, "patient_num", "left_semi"), ontology, site.name)
-        concepts = part if concepts is None else concepts.unionByName(part)
-    claims_concepts = term.concept_dimension(ontology).select("concept_path", "concept_cd", "name_char")
-    merged = lk.merge_star(claims_patients, claims_concepts, rk_patients, rk_visits, rk_facts, concepts.distinct())
-    trusted = spark.read.parquet(f"{folder}/trusted")
-    audit = lk.linkage_audit(patients, visits, facts, rk_patients, rk_visits, rk_facts, trusted,
-                             lk.site_constants(spark, SITES, patients))
+    facts = merged["observation_fact"]
+    concepts = term.concept_dimension(ontology).select("concept_path", "concept_cd", "name_char")
+    site_concepts = lk.code_paths(facts.where(F.col("site").isNotNull()), ontology, "concept_cd")
+    merged["concept_dimension"] = written("concept_dimension", concepts.unionByName(site_concepts))
+    merged["modifier_dimension"] = written("modifier_dimension", lk.code_paths(facts, ontology, "modifier_cd"))
     return {"audit": audit, **merged}
 
 
 def merge_site_star(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows of each merged warehouse table: the claims part, the site rows added, and the total."""
-    merged = integrate_sites(spark, source_dir)
-    rows = []
-    for name in ("patient_dimension", "visit_dimension", "observation_fact", "concept_dimension"):
-        rows.append((name, merged[name].count()))
-    return spark.createDataFrame(rows, "table_name string, merged_rows bigint")
+    """Patients of the warehouse that holds the claims and all sites, with the part that each comes from."""
+    return conform(integrate_sites(spark, source_dir)["patient_dimension"], MERGED_PATIENT_COLUMNS)
 
 
 def linkage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Checks of a site integration: one-to-one links, conserved counts, ids inside their blocks."""
-    return integrate_sites(spark, source_dir)["audit"]
+    """Checks of the re-keyed sites: one-to-one links, conserved counts, ids inside their blocks."""
+    folder = work_dir(spark, "linkage-audit")
+    bene_map = written_bene_map(spark, _tables(spark, source_dir), folder)
+    return _rekey_sites(spark, source_dir, folder, bene_map)[2]
 
 
 def site_integration(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole integration of all sites; returns its audit, with every merged table written."""
-    return linkage_audit(spark, source_dir)
+    return integrate_sites(spark, source_dir)["audit"]
 
 
 # ---------------------------------------------------------------------------------------------------------
@@ -172,8 +230,6 @@ FROM site_patients p JOIN site_birth_dates b ON b.patient_num = p.patient_num
 
 
 def _link_sql() -> str:
-    from carelake.plans.deid import BENE_PSEUDONYMS_SQL
-
     return f"""
 WITH m AS ({BENE_PSEUDONYMS_SQL}),
 s AS (
@@ -261,3 +317,36 @@ LEFT JOIN k ON k.old_patient_num = f.patient_num
 LEFT JOIN {_ENC_MIN} ON em.site = k.site
 LEFT JOIN {_BLOCKS} ON blocks.site = k.site
 """
+
+MERGE_SITE_STAR_SQL = f"""
+WITH benes AS ({BENE_PSEUDONYMS_SQL}), persons AS ({MEDICAID_PSEUDONYMS_SQL}),
+mapped AS (
+  SELECT p.msis_id, p.state_cd, p.msis_id_deid, max(b.bene_id_deid) AS linked
+  FROM persons p LEFT JOIN benes b ON b.bene_id = p.bene_id GROUP BY ALL
+),
+numbered AS (
+  SELECT *, coalesce(linked, (SELECT max(bene_id_deid) FROM benes)
+    + row_number() OVER (PARTITION BY linked IS NULL ORDER BY msis_id_deid, state_cd)) AS patient_num
+  FROM mapped
+),
+people AS (
+  SELECT bene_id_deid AS patient_num, date_shift_days, dob_shift_months FROM benes
+  UNION ALL
+  SELECT n.patient_num, p.date_shift_days, p.dob_shift_months
+  FROM numbered n JOIN persons p ON p.msis_id = n.msis_id AND p.state_cd = n.state_cd WHERE n.linked IS NULL
+),
+births AS (
+  SELECT b.bene_id_deid AS patient_num, s.bene_birth_dt AS birth FROM bene_summary s JOIN benes b ON b.bene_id = s.bene_id
+  UNION ALL
+  SELECT n.patient_num, s.el_dob FROM medicaid_summary s JOIN numbered n ON n.msis_id = s.msis_id AND n.state_cd = s.state_cd
+),
+latest AS (SELECT patient_num, CAST(max(birth) AS TIMESTAMP) AS birth FROM births GROUP BY patient_num)
+SELECT p.patient_num, 'claims' AS origin,
+       CASE WHEN p.dob_shift_months IS NOT NULL THEN {_months_ts("l.birth", "p.dob_shift_months")}
+            ELSE l.birth + to_days(p.date_shift_days) END AS birth_date
+FROM people p LEFT JOIN latest l ON l.patient_num = p.patient_num
+UNION ALL
+SELECT r.patient_num, s.site, r.birth_date
+FROM ({REKEY_SITE_PATIENTS_SQL}) r JOIN site_patients s ON s.patient_num = r.old_patient_num
+WHERE r.patient_num NOT IN (SELECT patient_num FROM people)
+"""

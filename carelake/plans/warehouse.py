@@ -109,6 +109,17 @@ def claims_fact_load(
     return up.current_ledger(spark, warehouse).drop("seq")
 
 
+def claims_observations(spark: SparkSession, source_dir: str, patients: DataFrame) -> DataFrame:
+    """Dated facts of every claims table with patient and encounter numbers, as observation facts."""
+    tables = read_tables(spark, source_dir, CLAIMS_TABLES)
+    facts = None
+    for name in LOAD_TABLES:
+        part = fct.table_facts(name, tables[name])
+        facts = part if facts is None else facts.unionByName(part)
+    dated = facts.where(F.col("start_date").isNotNull())
+    return observation_facts(encounters.key_facts(dated, tables["inpatient_stays"], patients))
+
+
 def null_start_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gate claim-line facts dated by first expense date: counts, share and whether the upload passed."""
     lines = read_table(spark, source_dir, "carrier_lines")

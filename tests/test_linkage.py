@@ -87,3 +87,35 @@ def test_birth_dates_are_reproduced(spark):
     offsets = {r.patient_num: r.dob_date_shift for r in lk.site_hash_map(patients, register).collect()}
     assert offsets == {1: -10, 2: -10, 3: -10, 4: None, 5: None}
     assert [tuple(r) for r in lk.audit_birth_dates(patients, register).collect()] == [("north", 4, 1, 3)]
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_merged_patients_match_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert assert_same_rows(plans.merge_site_star(spark, d), d, plans.MERGE_SITE_STAR_SQL) > 0
+
+
+def test_claims_records_win_and_site_rows_are_added(spark):
+    day = dt.datetime(1950, 1, 2)
+    constants = spark.createDataFrame([("north", 1000)], "site string, block_start long")
+    claims = spark.createDataFrame([(7, None, "F"), (8, day, "M")], "patient_num long, birth_date timestamp, sex_cd string")
+    site = spark.createDataFrame(
+        [(7, "north", day, None, None, "M"), (1001, "north", day, None, None, "F"), (1001, "north", day, None, None, "F")],
+        "patient_num long, site string, birth_date timestamp, death_date timestamp, update_date timestamp, sex_cd string",
+    )
+    merged = lk.merge_patients(claims, site, constants)
+    got = sorted(tuple(r) for r in merged.select("patient_num", "origin", "birth_date", "sex_cd", "upload_id").collect())
+    assert got == [(7, "claims", None, "F", None), (8, "claims", day, "M", None), (1001, "north", day, "F", -1000)]
+
+    claims_facts = spark.createDataFrame([(7, "DX:1", "P:1", "npi")],
+                                         "patient_num long, concept_cd string, modifier_cd string, provider_id string")
+    site_facts = spark.createDataFrame([(1001, "DX:1", "@", "x", "north"), (7, "LAB:2", "M:3", "y", "north")],
+                                       "patient_num long, concept_cd string, modifier_cd string, provider_id string, site string")
+    facts = lk.append_site_rows(claims_facts, site_facts, constants, "provider_id")
+    rows = sorted((r.patient_num, r.concept_cd, r.provider_id, r.upload_id) for r in facts.collect() if r.site)
+    assert facts.count() == 3 and rows == [(7, "LAB:2", "@", -1000), (1001, "DX:1", "@", -1000)]
+
+    terms = spark.createDataFrame([("\\A\\1\\", "DX:1", "One")], "c_fullname string, c_basecode string, c_name string")
+    paths = {r.concept_path for r in lk.code_paths(facts, terms, "concept_cd").collect()}
+    assert paths == {"\\A\\1\\", "\\north\\A\\1\\", "\\north\\LAB:2\\"}
+    assert {r.modifier_path for r in lk.code_paths(facts, terms, "modifier_cd").collect()} == {"\\P:1\\", "\\north\\M:3\\"}
