@@ -49,6 +49,16 @@ def attach_day_encounters(days: DataFrame, stays: DataFrame, numbers: DataFrame)
     )
 
 
+def attach_encounters(facts: DataFrame, stays: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Add ``encounter_num`` to facts: that of their own ``stay_id``, else that of the person and start day."""
+    own = facts.where(F.col("stay_id").isNotNull()).join(
+        numbers.select(F.col("medpar_id").alias("stay_id"), "encounter_num"), "stay_id", "left"
+    )
+    other = facts.where(F.col("stay_id").isNull()).withColumn("day", F.to_date("start_date"))
+    days = attach_day_encounters(other.select("bene_id", "day"), stays, numbers)
+    return own.unionByName(other.join(days, ["bene_id", "day"], "left").drop("day"))
+
+
 def key_facts(
     facts: DataFrame, stays: DataFrame, patients: DataFrame, numbers: DataFrame | None = None, keep_unmapped: bool = False
 ) -> DataFrame:
@@ -63,13 +73,7 @@ def key_facts(
     """
     if numbers is None:
         numbers = stay_encounter_numbers(stays)
-    own = facts.where(F.col("stay_id").isNotNull()).join(
-        numbers.select(F.col("medpar_id").alias("stay_id"), "encounter_num"), "stay_id", "left"
-    )
-    other = facts.where(F.col("stay_id").isNull()).withColumn("day", F.to_date("start_date"))
-    days = attach_day_encounters(other.select("bene_id", "day"), stays, numbers)
-    other = other.join(days, ["bene_id", "day"], "left").drop("day")
-    keyed = own.unionByName(other)
+    keyed = attach_encounters(facts, stays, numbers)
     return keyed.join(patients, "bene_id", "left" if keep_unmapped else "inner").withColumn(
         "instance_num", F.col("src_ix") * 1000 + F.col("position")
     )

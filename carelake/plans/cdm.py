@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators import cdm
+from carelake.operators import cdm, encounters
 from carelake.operators import dimensions as dims
 from carelake.operators import facts as fct
 from carelake.operators import terminology as term
@@ -92,13 +92,32 @@ def cdm_death(spark: SparkSession, source_dir: str) -> DataFrame:
     return cdm.cdm_death(_t(spark, source_dir, "bene_summary"))
 
 
-def cdm_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """DIAGNOSIS table from claim and stay diagnosis facts."""
+# Columns that tie a diagnosis or procedure to its row of ENCOUNTER.
+VISIT_LINK_COLUMNS = ", encounterid string, enc_type string, providerid string"
+
+
+def _with_visits(spark: SparkSession, source_dir: str, facts: DataFrame, visits: DataFrame) -> DataFrame:
+    """Add the id, type and provider of each fact's row of ENCOUNTER (``visits``).
+
+    They stay null for facts of a day on which no claim told a type of visit: such days have no row there.
+    """
+    stays = _t(spark, source_dir, "inpatient_stays")
+    keyed = encounters.attach_encounters(facts, stays, encounters.stay_encounter_numbers(stays))
+    visits = visits.select(
+        F.col("encounterid").cast("long").alias("encounter_num"), F.col("patid").cast("string").alias("bene_id"),
+        F.col("encounterid").cast("string").alias("encounterid"), "enc_type", "providerid",
+    )
+    return keyed.join(visits, ["encounter_num", "bene_id"], "left")
+
+
+def cdm_diagnosis(spark: SparkSession, source_dir: str, visits: DataFrame | None = None) -> DataFrame:
+    """DIAGNOSIS table from claim and stay diagnosis facts; with ``visits``, each row names its row of ENCOUNTER."""
     ontology = _t(spark, source_dir, "ontology_terms")
     lookup = require_unique(term.diagnosis_code_lookup(ontology), ["concept_cd"], "diagnosis code lookup")
-    facts = diagnosis_facts(spark, source_dir).select(
-        F.col("fact_id").alias("diagnosisid"), F.col("bene_id").alias("patid"), "concept_cd", "modifier_cd", "start_date"
-    )
+    facts = diagnosis_facts(spark, source_dir)
+    if visits is not None:
+        facts = _with_visits(spark, source_dir, facts, visits)
+    facts = facts.withColumnsRenamed({"fact_id": "diagnosisid", "bene_id": "patid"})
     return conform(
         cdm.cdm_diagnosis(
             facts,
@@ -106,7 +125,7 @@ def cdm_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
             term.modifier_lookup(ontology, term.DX_SOURCE_ROOT, "dx_source"),
             term.modifier_lookup(ontology, term.PDX_ROOT, "pdx"),
         ),
-        DIAGNOSIS_COLUMNS,
+        DIAGNOSIS_COLUMNS + (VISIT_LINK_COLUMNS if visits is not None else ""),
     )
 
 
@@ -122,10 +141,15 @@ def procedure_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def cdm_procedures(spark: SparkSession, source_dir: str) -> DataFrame:
-    """PROCEDURES table from stay procedure facts."""
+def cdm_procedures(spark: SparkSession, source_dir: str, visits: DataFrame | None = None) -> DataFrame:
+    """PROCEDURES table from stay procedure facts; with ``visits``, each row names its row of ENCOUNTER."""
     lookup = term.procedure_code_lookup(_t(spark, source_dir, "ontology_terms"))
-    return conform(cdm.cdm_procedures(procedure_facts(spark, source_dir), lookup), PROCEDURES_COLUMNS)
+    facts = procedure_facts(spark, source_dir)
+    if visits is None:
+        return conform(cdm.cdm_procedures(facts, lookup), PROCEDURES_COLUMNS)
+    facts = facts.withColumnsRenamed({"medpar_id": "stay_id", "patid": "bene_id"})
+    facts = _with_visits(spark, source_dir, facts, visits).withColumnRenamed("bene_id", "patid")
+    return conform(cdm.cdm_procedures(facts, lookup), PROCEDURES_COLUMNS + VISIT_LINK_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------------------------

@@ -59,11 +59,12 @@ def publish_cdm(spark: SparkSession, source_dir: str, out_dir: str | None = None
     spans = enrollment.medical_enrollment_spans(spark, released).unionByName(
         enrollment.drug_enrollment_spans(spark, released)
     )
+    visits = spark.read.parquet(write_new(warehouse.cdm_encounter(spark, released, patients), f"{out}/visits"))
     cdm_tables = {
         "DEMOGRAPHIC": cdm.cdm_demographic(spark, released),
-        "ENCOUNTER": warehouse.cdm_encounter(spark, released, patients),
-        "DIAGNOSIS": cdm.cdm_diagnosis(spark, released),
-        "PROCEDURES": cdm.cdm_procedures(spark, released),
+        "ENCOUNTER": visits,
+        "DIAGNOSIS": cdm.cdm_diagnosis(spark, released, visits),
+        "PROCEDURES": cdm.cdm_procedures(spark, released, visits),
         "DISPENSING": cdm.cdm_dispensing(spark, released),
         "DEATH": cdm.cdm_death(spark, released),
         "ENROLLMENT": enr.shift_enrollment(spans, shifts),

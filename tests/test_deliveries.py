@@ -85,5 +85,12 @@ def test_published_tables_join(spark, sf0001, tmp_path):
     for name in set(rows) - {"DEMOGRAPHIC"}:
         table = read_current(spark, f"{tmp_path}/cdm/{name.lower()}").where("patid is not null")
         assert table.count() > 0 and table.join(people, "patid", "left_anti").count() == 0, name
+    visits = read_current(spark, f"{tmp_path}/cdm/encounter").select("encounterid", "patid", "enc_type")
+    for name, key in (("diagnosis", "diagnosisid"), ("procedures", "proceduresid")):
+        table = read_current(spark, f"{tmp_path}/cdm/{name}")
+        # Physician claims without a place or type of service make no visit; every stay does.
+        linked = table.where("encounterid is not null")
+        assert linked.count() > 0 and linked.join(visits, visits.columns, "left_anti").count() == 0, name
+        assert table.where(f"{key} like 'IP:%' and encounterid is null").count() == 0
     assert set(rows) == {"DEMOGRAPHIC", "ENCOUNTER", "DIAGNOSIS", "PROCEDURES", "DISPENSING", "DEATH", "ENROLLMENT"}
     assert all(r.ok and r.rows == r.published_rows for r in rows.values())
