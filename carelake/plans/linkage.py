@@ -22,12 +22,12 @@ from carelake.plans.deid import (
     MEDICAID_PSEUDONYMS_SQL,
     _bene_map,
     _tables,
-    deidentify_delivery,
     written_bene_map,
 )
+from carelake.plans.pipeline import release_delivery
 from carelake.session import work_dir
 from carelake.sources.store import write_new
-from carelake.sources.tables import REFERENCE_TABLES, read_table, table_path
+from carelake.sources.tables import read_table
 
 # Id blocks of the three sites in the merged warehouse.
 SITES = [
@@ -163,13 +163,10 @@ def integrate_sites(spark: SparkSession, source_dir: str, folder: str | None = N
     """Link and re-key all sites and add them to the claims warehouse; returns the audit and the merged tables.
 
     The claims part is built from released tables, so that both parts share pseudonyms and shifted dates. Every merged
-    table is written under ``folder``/merged.
+    table is written under ``folder``/merged. Stops when the de-identification audit fails.
     """
     folder = folder or work_dir(spark, "site-integration")
-    deidentify_delivery(spark, source_dir, f"{folder}/deid")
-    released = f"{folder}/deid/released"
-    for name in REFERENCE_TABLES:
-        write_new(read_table(spark, source_dir, name), table_path(released, name))
+    released = release_delivery(spark, source_dir, f"{folder}/deid")
     bene_map = spark.read.parquet(f"{folder}/deid/maps/bene_map")
     medicaid_map = spark.read.parquet(f"{folder}/deid/maps/medicaid_map")
     sites, constants, audit = _rekey_sites(spark, source_dir, folder, bene_map)

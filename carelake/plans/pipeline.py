@@ -37,6 +37,20 @@ def released_patients(tables: dict[str, DataFrame]) -> DataFrame:
 CDM_TABLES = ("DEMOGRAPHIC", "ENCOUNTER", "DIAGNOSIS", "PROCEDURES", "DISPENSING", "DEATH", "ENROLLMENT")
 
 
+def release_delivery(spark: SparkSession, source_dir: str, folder: str) -> str:
+    """De-identify a delivery into ``folder`` and return the folder of released tables, terminology included.
+
+    Stops when the age audit fails, before anything is built from the released tables.
+    """
+    failed = deid_plans.deidentify_delivery(spark, source_dir, folder).where(~F.col("ok")).count()
+    if failed:
+        raise AuditFailed(f"{failed} de-identification checks failed; nothing was published")
+    released = f"{folder}/released"
+    for name in REFERENCE_TABLES:
+        write_new(read_table(spark, source_dir, name), table_path(released, name))
+    return released
+
+
 def publish_cdm(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """De-identify a delivery and publish its Common Data Model tables; returns the publishing report.
 
@@ -44,13 +58,7 @@ def publish_cdm(spark: SparkSession, source_dir: str, out_dir: str | None = None
     any table is built, when the de-identification audit fails.
     """
     out = (out_dir or work_dir(spark, "published")).rstrip("/")
-    audit = deid_plans.deidentify_delivery(spark, source_dir, f"{out}/deid")
-    failed = audit.where(~F.col("ok")).count()
-    if failed:
-        raise AuditFailed(f"{failed} de-identification checks failed; nothing was published")
-    released = f"{out}/deid/released"
-    for name in REFERENCE_TABLES:
-        write_new(read_table(spark, source_dir, name), table_path(released, name))
+    released = release_delivery(spark, source_dir, f"{out}/deid")
     tables = read_tables(spark, released, CLAIMS_TABLES)
     patients = released_patients(tables)
     shifts = spark.read.parquet(f"{out}/deid/maps/bene_map").select(
