@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.llm.vector_graph import BEAM, beam_search, build_graph
+from carelake.llm.vector_graph import beam_search, build_graph
 from carelake.session import work_dir
 
 GRAPH = "shard int, vec_id long, vector array<double>, point int, edges array<int>"
@@ -15,6 +15,9 @@ FOUND = "query_id long, vec_id long, score double"
 SHARD_ROWS = 4_000
 #: Queries that one task answers for a shard.
 QUERY_ROWS = 20_000
+#: Points that a search keeps. Wider than for building: a query's own point is in one shard only, and the others are
+#: harder to search.
+QUERY_BEAM = 96
 
 
 def _vectors(column: pa.ChunkedArray) -> np.ndarray:
@@ -99,7 +102,7 @@ def nearest_neighbours(
             graph = _unit(data[begins[:-1]])
             names, wanted = asking["vec_id"].to_numpy(), _vectors(asking["vector"])
             for start in range(0, len(names), 1000):
-                near, _ = beam_search(graph, edges, _unit(wanted[start : start + 1000]), max(BEAM, 2 * k))
+                near, _ = beam_search(graph, edges, _unit(wanted[start : start + 1000]), max(QUERY_BEAM, 2 * k))
                 for name, vector, own in zip(names[start : start + 1000], wanted[start : start + 1000], near, strict=True):
                     # Of equal vectors the smallest ids are enough, and one more in case the query is among them.
                     rows = np.concatenate([np.arange(begins[p], min(begins[p + 1], begins[p] + k + 1)) for p in own if p >= 0])

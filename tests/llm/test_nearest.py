@@ -30,6 +30,17 @@ def test_finds_the_nearest(spark, monkeypatch):
     assert {r.query_id for r in found} == set(range(0, 2000, 50))
 
 
+def test_full_shards_of_unclustered_vectors(spark):
+    data = np.random.default_rng(0).normal(size=(8000, 64))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = nearest.nearest_neighbours(table, F.col("vec_id") % 10 == 0).collect()
+    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    score = unit[::10] @ unit.T
+    score[np.arange(800), np.arange(0, 8000, 10)] = -2
+    want = {(10 * k, int(near)) for k, row in enumerate(np.argsort(-score, 1)[:, :5]) for near in row}
+    assert len(want & {(r.query_id, r.vec_id) for r in found}) >= 0.98 * len(want)
+
+
 def test_few_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [-1.0, 0.0])], "vec_id long, embedding array<double>")
     found = nearest.nearest_neighbours(table, F.col("vec_id") == 0)
