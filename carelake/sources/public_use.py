@@ -27,23 +27,27 @@ def _with_version(code: Column) -> Column:
     return F.when(code.isNotNull(), F.lit("9"))
 
 
-def adapt_summary(summary: DataFrame, ref_year: int) -> DataFrame:
-    """Person summary of one reference year: ids, parsed dates, sex, race and year-end age."""
-    year_end = dt.date(ref_year, 12, 31)
+def adapt_summary(summary: DataFrame, ref_year: int | Column) -> DataFrame:
+    """Person summaries: ids, parsed dates, sex, race and year-end age.
+
+    ``ref_year`` is the year of the file, or a column with each row's year where files of several years are read.
+    """
+    ref_year = F.lit(ref_year).cast("int")
+    year_end = F.make_date(ref_year, F.lit(12), F.lit(31))
     birth = _date("bene_birth_dt")
     return summary.select(
         F.col("desynpuf_id").alias("bene_id"),
-        F.lit(ref_year).alias("bene_enrollmt_ref_yr"),
+        ref_year.alias("bene_enrollmt_ref_yr"),
         birth.alias("bene_birth_dt"),
         _date("bene_death_dt").alias("bene_death_dt"),
         F.col("bene_sex_ident_cd").alias("sex_ident_cd"),
         F.col("bene_race_cd"),
-        F.floor(F.datediff(F.lit(year_end), birth) / 365.25).cast("int").alias("age_at_end_ref_yr"),
-        F.lit(year_end).alias("extract_dt"),
+        F.floor(F.datediff(year_end, birth) / 365.25).cast("int").alias("age_at_end_ref_yr"),
+        year_end.alias("extract_dt"),
     )
 
 
-def adapt_carrier(claims: DataFrame, processed: dt.date, extract: dt.date) -> DataFrame:
+def adapt_carrier(claims: DataFrame, processed: dt.date, extract: dt.date | Column) -> DataFrame:
     """Physician claims: parsed dates, diagnosis slots with version ``9`` beside each non-null code."""
     slots = []
     for n in range(1, 13):
@@ -61,7 +65,7 @@ def adapt_carrier(claims: DataFrame, processed: dt.date, extract: dt.date) -> Da
     )
 
 
-def adapt_lines(claims: DataFrame, extract: dt.date) -> DataFrame:
+def adapt_lines(claims: DataFrame, extract: dt.date | Column) -> DataFrame:
     """One office line per physician claim, so visits get a place of service."""
     return claims.select(
         F.col("desynpuf_id").alias("bene_id"),
@@ -73,7 +77,7 @@ def adapt_lines(claims: DataFrame, extract: dt.date) -> DataFrame:
     )
 
 
-def adapt_stays(inpatient: DataFrame, extract: dt.date) -> DataFrame:
+def adapt_stays(inpatient: DataFrame, extract: dt.date | Column) -> DataFrame:
     """Hospital stays: stay id ``clm_id.segment``, parsed dates, a hash-picked claim type, first diagnosis."""
     pick = F.pmod(F.xxhash64(F.col("clm_id").cast("string")), F.lit(len(STAY_CLAIM_TYPES)))
     claim_type = F.element_at(F.array(*[F.lit(t) for t in STAY_CLAIM_TYPES]), (pick + 1).cast("int"))
