@@ -1,4 +1,4 @@
-"""Removing byte strings that occur more than once, found by a depth-limited radix sort of suffixes."""
+"""Removing byte strings that occur more than once, found by hashes of their windows."""
 
 from __future__ import annotations
 
@@ -39,10 +39,9 @@ def remove_repeated_bytes(
 ) -> DataFrame:
     """Remove each byte inside a string of ``threshold`` bytes that also starts anywhere else in the corpus.
 
-    Suffixes are ordered only through their first ``threshold`` bytes, most significant half first, and by hash
-    digits, which keep equal strings together as well as the bytes would. The first pass orders a sample of
-    suffixes with at least one in every window; a suffix goes on to the next pass only while it is tied with
-    another. Suffixes still tied after the last pass are exactly the repeated windows.
+    In each window of ``threshold`` bytes the part of half that length with the smallest hash stands for the window.
+    Neighbouring windows that share it are compared as one run; only where the same part occurs in different
+    surroundings are windows compared one by one.
 
     Returns one row per input row: ``doc_id, n_bytes, n_removed, n_spans`` (maximal removed runs) and ``kept``,
     the bytes left, which may cut a character in two. Matches may lie in the same document and may overlap, but
