@@ -46,6 +46,20 @@ def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(), folder) if folder.startswith("/") else fs.FileSystem.from_uri(folder)
 
 
+def _same_case(data: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Texts in lower case, except for words that hold the separator: ``<|END|>`` must not become a marker."""
+    lower = LOWER[data]
+    marks = np.flatnonzero(data == ord(SEPARATOR))
+    if len(marks):
+        odd = np.unique(np.searchsorted(first, marks, side="right") - 1)
+        change = np.zeros(len(data) + 1, np.int8)
+        change[first[odd]] += 1
+        change[stop[odd]] -= 1
+        kept = np.cumsum(change[:-1], dtype=np.int8) > 0
+        lower[kept] = data[kept]
+    return lower
+
+
 class WordEncoder:
     """Encodes texts word by word, each different word once.
 
@@ -63,7 +77,11 @@ class WordEncoder:
         self.separator = self._ids(SEPARATOR)
         if len(self.separator) != 1 or self._ids(" a \n b") != self._ids("a") + self._ids("b"):
             raise ValueError("the tokenizer keeps white space")
-        self.any_case = self._ids(string.ascii_uppercase) == self._ids(string.ascii_lowercase)
+        # Markers are matched before case is dropped; words that can hold one keep theirs, see _same_case.
+        markers = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.any_case = all(SEPARATOR in marker for marker in markers) and (
+            self._ids(string.ascii_uppercase) == self._ids(string.ascii_lowercase)
+        )
         self.end_id = end_id
         self.forget()
 
@@ -114,8 +132,8 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, the end id after each, and the number of ids of each text."""
         data, sizes = byte_units(texts)
-        data = LOWER[data] if self.any_case else data
         first, stop, counts = find_words(data, sizes)
+        data = _same_case(data, first, stop) if self.any_case else data
         hashes, at, word = np.unique(word_hashes(data, first, stop), return_index=True, return_inverse=True)
         if len(self.hashes) + len(hashes) > REMEMBERED:
             self.forget()

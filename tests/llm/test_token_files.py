@@ -11,8 +11,8 @@ from carelake.llm.token_files import read_token_files, write_token_files
 def test_round_trip(spark, tmp_path):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [None, "", " ", "It's  a test\n\n'S", "a | b|c || ", "<|endoftext|> x<|startoftext|>y", "É́ ́e é",
-             "x y z ​", "word " * 3000, "ΑΣ ΑΣ. 12 345", "🙂🙃 a\x00b", "z" * 5000, "İI"]
-    rows = [(k * 7 % 13, t, "x") for k, t in enumerate(texts)] + [(None, "no id", "x"), (5, "twice", "x"), (5, "twice", "x")]
+             "x y z ​", "word " * 3000, "ΑΣ ΑΣ. 12 345", "🙂🙃 a\x00b", "z" * 5000, "İI", "A <|ENDOFTEXT|> B|C x<|EndOfText|>Y<|endoftext|> D"]
+    rows = [(k * 7 % 15, t, "x") for k, t in enumerate(texts)] + [(None, "no id", "x"), (5, "twice", "x"), (5, "twice", "x")]
     folder = f"file:{tmp_path}/tokens"
     write_token_files(spark.createDataFrame(rows, "doc_id long, text string, id string"), file, folder)
     got = sorted(read_token_files(spark, folder).collect(), key=lambda r: r.start)
