@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.boilerplate import remove_widespread_lines
-from carelake.llm.decontamination import find_contamination
+from carelake.llm.decontamination import find_contamination, lower_ascii
+from carelake.llm.language import fit_languages, predict_languages
+from carelake.llm.manifest import fold, leaf_digest, prove_rows
 from carelake.llm.mixing import mix_sources
 from carelake.llm.near_copies import group_near_copies
 from carelake.llm.nearest import nearest_neighbours
@@ -17,6 +19,7 @@ from carelake.llm.suffixes import remove_repeated_bytes
 from carelake.llm.token_counts import count_section_tokens
 from carelake.llm.token_files import read_token_files, write_token_files
 from carelake.llm.toxicity import predict_toxicity
+from carelake.llm.whitening import whiten
 from carelake.session import work_dir
 
 
@@ -98,3 +101,40 @@ def boilerplate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest other embeddings of each one whose id is divisible by 50."""
     return nearest_neighbours(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def manifest_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The Merkle manifest of the documents, and whether each one's proof still holds for what is claimed to be its text.
+
+    To show that changes are found, every fifth document (by its id's checksum) claims to have no capital letters.
+    """
+    docs = _table(spark, source_dir, "documents")
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    claimed = F.when(changed, leaf_digest(*values, lower_ascii(F.col("text"))))
+    rows = docs.select("doc_id", "source", leaf_digest(*values, F.col("text")).alias("leaf"), claimed.alias("claimed"))
+    proven = prove_rows(rows, "source", "doc_id", "leaf")
+    siblings = F.array_join(F.zip_with("before", "after", lambda b, a: F.concat(b, a)), "")
+    folded = fold(F.coalesce("claimed", "leaf"), F.col("before"), F.col("after"))
+    found = proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root")
+    )
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding in its four main components, one row each."""
+    found = whiten(_table(spark, source_dir, "embeddings"), components=4)
+    both = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "c")
+    rows = found.select("vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error", both)
+    component = (F.col("place") + 1).alias("component")
+    return rows.select("vec_id", component, "n", "deviation", "c.whitened", "c.explained", "identity_error")
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the documents; the others (``held_out``) test it."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = fit_languages(docs.where(~held_out))
+    found = predict_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
