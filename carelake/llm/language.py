@@ -97,7 +97,9 @@ def fit_languages(
     counts = known.groupBy("lang").count().withColumnRenamed("lang", "name")
     # A text's draw is its place among those of its language if they were shuffled. Copies have the same.
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / F.lit(float(1 << 40)) * F.col("count")
-    drawn = known.join(counts, F.col("lang") == F.col("name")).where((draw < per_language) & has_letter(F.col("text")))
+    # One row for each language, as many as the model has columns. Texts stay where they are.
+    drawn = known.join(F.broadcast(counts), F.col("lang") == F.col("name"))
+    drawn = drawn.where((draw < per_language) & has_letter(F.col("text")))
     path = f"{work_dir(spark, 'languages')}/sample"
     drawn.groupBy("lang", draw.alias("draw")).agg(F.min("text").alias("text")).write.parquet(path)
     sample = spark.read.parquet(path)
