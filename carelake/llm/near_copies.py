@@ -13,7 +13,7 @@ from carelake.llm.signature_tree import links_between
 from carelake.llm.units import LOWER, byte_units, find_words, gram_hashes, scramble, text_column, word_hashes
 from carelake.session import work_dir
 
-SETS = "doc_id long, n_shingles long, set binary, rarest array<long>, shared binary"
+SETS = "doc_id long, digest long, n_shingles long, set binary, rarest array<long>, shared binary"
 #: Shared shingles that one task compares at once; larger groups are compared part by part.
 TASK_SHINGLES = 1_000_000
 #: The bits of a shingle's hash by which blocks ask whether it occurs elsewhere. A false alarm only costs room.
@@ -45,7 +45,7 @@ def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
 def rarity(keys: np.ndarray, runs: np.ndarray, notes: np.ndarray) -> np.ndarray:
     """How many documents hold each key, on a logarithmic scale with 0 for one; ``notes`` are the blocks' counts."""
     _, where = np.unique(keys, return_inverse=True)
-    return np.ceil(8 * np.log2(np.bincount(where, weights=notes)))[where].astype(np.uint8)
+    return np.minimum(np.ceil(8 * np.log2(np.bincount(where, weights=notes))), 255)[where].astype(np.uint8)
 
 
 def _described(docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -86,6 +86,7 @@ def _described(docs: DataFrame, length: int, percent: int) -> DataFrame:
         return pa.table(
             {
                 "doc_id": table["id"],
+                "digest": table["digest"],
                 "n_shingles": pa.array(np.diff(cuts).astype(np.int64)),
                 "set": pa.array(names, pa.binary()),
                 "rarest": pa.array(starts, pa.list_(pa.int64())),
@@ -131,13 +132,15 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
 def group_near_copies(
     docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``doc_id, n_shingles, component_id``: each document's set size and the smallest id it is connected with.
+    """``doc_id, digest, n_shingles, component_id, first_digest``: each document's set size and the smallest id it is
+    connected with.
 
     A document's set holds its distinct runs of ``shingle`` words (free of ASCII white space, A-Z in lower case);
     a shorter text is one shingle. Documents are linked if their sets have a Jaccard similarity of ``percent`` %
     or more. No link is missed: candidates come from an exact bound, and a signature tree joins them.
 
-    One row per input row. Null, empty and blank texts have no shingles and stay alone. Equal sets count as one
+    One row per input row. ``digest`` is the ``xxhash64`` of id and text; ``first_digest`` is that of one document with
+    the smallest id, which can stand for its group even if ids repeat. Null, empty and blank texts have no shingles and stay alone. Equal sets count as one
     until the end, so copies are never paired. Rows without an id are grouped too but name no group; a group of
     such rows only has a null ``component_id``. Other columns are ignored.
     """
@@ -146,10 +149,13 @@ def group_near_copies(
     _described(blocked(docs, id_col, text_col, per_partition=4), shingle, percent).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     reach = components(_links(sets, percent))
-    least = sets.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("least"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")).alias("least")
+    least = sets.where("set is not null").groupBy("set").agg(first)
     rooted = least.join(reach.withColumnRenamed("a", "set"), "set", "left").withColumn("b", F.coalesce("b", "set"))
-    named = rooted.groupBy("b").agg(F.min("least").alias("component_id"))
-    by_set = rooted.join(named, "b").select("set", "component_id")
-    found = sets.select("doc_id", "n_shingles", "set").join(by_set, "set", "left")
-    component = F.when(F.col("set").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id"))
+    named = rooted.groupBy("b").agg(F.min("least").alias("first"))
+    by_set = rooted.join(named, "b").select("set", "first")
+    found = sets.select("doc_id", "digest", "n_shingles", "set").join(by_set, "set", "left")
+    alone = F.col("set").isNull()
+    component = F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id")
+    first_digest = F.when(alone, F.col("digest")).otherwise(F.col("first.digest")).alias("first_digest")
+    return found.select("doc_id", "digest", "n_shingles", component, first_digest)

@@ -41,7 +41,8 @@ def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents with the smallest id among their near copies: 80% of five-word shingles in common, link by link."""
-    return group_near_copies(_table(spark, source_dir, "documents"), shingle=5, percent=80)
+    found = group_near_copies(_table(spark, source_dir, "documents"), shingle=5, percent=80)
+    return found.select("doc_id", "n_shingles", "component_id")
 
 
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:

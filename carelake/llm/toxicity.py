@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from carelake.llm.decontamination import lower_ascii, split_words
 from carelake.session import work_dir
 
-FOLDS = 3
+FOLDS = 2
 #: Probabilities among which the threshold is chosen.
 THRESHOLDS = [k / 40 for k in range(2, 31)]
 
@@ -108,7 +108,7 @@ def fit_chain(
     def fit(train: DataFrame, name: str) -> LogisticRegressionModel:
         return LogisticRegression(
             featuresCol="_features", labelCol=f"_y_{name}", probabilityCol="_probability", rawPredictionCol="_raw",
-            predictionCol="_prediction", regParam=0.002, elasticNetParam=1.0, maxIter=30,
+            predictionCol="_prediction", regParam=0.002, elasticNetParam=1.0, maxIter=20,
         ).fit(train)
 
     for name in categories:
@@ -121,7 +121,7 @@ def fit_chain(
             others = rows.where(F.col("_fold") != k)
             unseen = fit(others, name) if others.head(1) else models[name]
             parts.append(_score(rows.where(F.col("_fold") == k), unseen, name))
-        rows = parts[0].union(parts[1]).union(parts[2])
+        rows = parts[0].union(parts[1])
     threshold = choose_threshold(rows, f"_p_{categories[-1]}", f"_y_{categories[-1]}")
     return Chain(words, models, threshold)
 

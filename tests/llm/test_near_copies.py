@@ -42,7 +42,8 @@ def test_groups_match_all_pairs(spark, monkeypatch, task_shingles):
         ids, lambda a, b: bool(sets[a]) and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
     )
     rows = [(i, t, "x") for i, t in zip(ids, texts, strict=True)]
-    got = near_copies.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string, set string")).collect()
+    got = near_copies.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string, set string"))
+    got = got.select("doc_id", "n_shingles", "component_id").collect()
     assert sorted(map(tuple, got)) == sorted(zip(ids, map(len, sets), want, strict=True))
 
 
@@ -50,7 +51,8 @@ def test_no_documents_and_no_ids(spark):
     schema = "doc_id long, text string"
     assert near_copies.group_near_copies(spark.createDataFrame([], schema)).count() == 0
     rows = [(None, "a b c d e f"), (7, "a b c d e f"), (None, "alone")]
-    got = near_copies.group_near_copies(spark.createDataFrame(rows, schema)).collect()
+    got = near_copies.group_near_copies(spark.createDataFrame(rows, schema))
+    got = got.select("doc_id", "n_shingles", "component_id").collect()
     assert sorted(map(str, got)) == sorted(
         f"Row(doc_id={d}, n_shingles={n}, component_id={c})" for d, n, c in [(None, 2, 7), (7, 2, 7), (None, 1, None)]
     )
