@@ -27,13 +27,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; where none has an id, one picked by its text."""
-    # Documents without an id get one from their text, in the upper half of the positive numbers: others go first.
-    own = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), own))
-    groups = group_near_copies(named, id_col="_id")
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return named.join(kept, "_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    """One document of each group of near copies, one with the smallest id there; repeated rows count once."""
+    groups = group_near_copies(docs)
+    kept = groups.where("digest = first_digest").select(F.col("digest").alias("_digest")).distinct()
+    digest = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return docs.join(kept, digest == F.col("_digest"), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
