@@ -1,8 +1,8 @@
-"""Encounter keys for facts: stay numbers, person-day encounters and patient numbers."""
+"""Encounter keys: stay numbers, and the encounter of each day of a person."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.keys import day_encounter_num
@@ -22,58 +22,44 @@ def stay_encounter_numbers(stays: DataFrame, start: int = 1) -> DataFrame:
     return dense_number(distinct, ["medpar_id"], "encounter_num", start).select("medpar_id", "bene_id", "encounter_num")
 
 
-def attach_day_encounters(days: DataFrame, stays: DataFrame, numbers: DataFrame) -> DataFrame:
-    """``bene_id, day, encounter_num`` for distinct person-days.
+def stay_days(stays: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``bene_id, day, encounter_num`` for each day that a closed stay covers, both ends included.
 
-    A day inside one or more stays of that person (both ends inclusive; an open stay contains nothing)
-    takes the number of the least ``medpar_id``; other days get a stable negative hash of the person-day.
-    Each closed stay is expanded into the days it covers, so the lookup is an equi-join on
-    ``(bene_id, day)``: its work grows with days and stay-days, never with pairs of a person's days and
-    stays, and a person with very many claims spreads over many join partitions. Days are reduced to
-    distinct person-days first, so overlapping stays never multiply facts.
+    Where stays overlap, the least ``medpar_id`` counts.
     """
-    stay_days = (
+    return (
         stays.where(F.col("dschrg_dt").isNotNull() & (F.col("dschrg_dt") >= F.col("admsn_dt")))
         .select("medpar_id", "bene_id", F.explode(F.sequence("admsn_dt", "dschrg_dt")).alias("day"))
         .join(numbers.select("medpar_id", "encounter_num"), "medpar_id")
         .groupBy("bene_id", "day")
         .agg(F.min(F.struct("medpar_id", "encounter_num")).alias("best"))
+        .select("bene_id", "day", "best.encounter_num")
     )
+
+
+def attach_day_encounters(days: DataFrame, stays: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``bene_id, day, encounter_num`` for distinct person-days.
+
+    A day inside a stay of that person takes the stay's number (see :func:`stay_days`); other days get a stable
+    negative hash of the person-day. The lookup is an equi-join on ``(bene_id, day)``: its work grows with days and
+    stay-days, never with pairs of a person's days and stays, and a person with very many claims spreads over many
+    join partitions.
+    """
     d = days.select("bene_id", "day").where(F.col("bene_id").isNotNull() & F.col("day").isNotNull()).distinct()
-    return d.join(stay_days, ["bene_id", "day"], "left").select(
-        "bene_id",
-        "day",
-        F.coalesce(F.col("best.encounter_num"), day_encounter_num(F.col("day"), F.col("bene_id"))).alias(
-            "encounter_num"
-        ),
-    )
+    number = F.coalesce(F.col("encounter_num"), day_encounter_num(F.col("day"), F.col("bene_id")))
+    return d.join(stay_days(stays, numbers), ["bene_id", "day"], "left").select("bene_id", "day", number.alias("encounter_num"))
 
 
-def attach_encounters(facts: DataFrame, stays: DataFrame, numbers: DataFrame) -> DataFrame:
-    """Add ``encounter_num`` to facts: that of their own ``stay_id``, else that of the person and start day."""
-    own = facts.where(F.col("stay_id").isNotNull()).join(
-        numbers.select(F.col("medpar_id").alias("stay_id"), "encounter_num"), "stay_id", "left"
-    )
-    other = facts.where(F.col("stay_id").isNull()).withColumn("day", F.to_date("start_date"))
-    days = attach_day_encounters(other.select("bene_id", "day"), stays, numbers)
-    return own.unionByName(other.join(days, ["bene_id", "day"], "left").drop("day"))
-
-
-def key_facts(
-    facts: DataFrame, stays: DataFrame, patients: DataFrame, numbers: DataFrame | None = None, keep_unmapped: bool = False
-) -> DataFrame:
-    """Attach ``encounter_num`` and ``patient_num`` to facts in the common load shape.
-
-    Facts with their own stay id take the stay's number; the others take the encounter of their
-    person-day (a containing stay, else a stable day encounter). Only distinct person-days go through the
-    range join. ``patients`` maps ``bene_id`` to ``patient_num`` (other columns ride along); facts of
-    unmapped people drop, or keep a null ``patient_num`` with ``keep_unmapped``.
-    ``numbers`` are the stay numbers of :func:`stay_encounter_numbers`; pass them when keying several
-    tables so the stays are numbered once.
+def person_keys(patients: DataFrame, stays: DataFrame, numbers: DataFrame) -> DataFrame:
+    """What keys a person's records: the columns of ``patients`` and ``stay_days``, the encounter of each day in a stay.
+
+    One row per ``bene_id``. A person has at most one entry for each day on record, however many stays there are.
     """
-    if numbers is None:
-        numbers = stay_encounter_numbers(stays)
-    keyed = attach_encounters(facts, stays, numbers)
-    return keyed.join(patients, "bene_id", "left" if keep_unmapped else "inner").withColumn(
-        "instance_num", F.col("src_ix") * 1000 + F.col("position")
-    )
+    entries = F.collect_list(F.struct("day", "encounter_num"))
+    days = stay_days(stays, numbers).groupBy("bene_id").agg(F.map_from_entries(entries).alias("stay_days"))
+    return patients.join(days, "bene_id", "left")
+
+
+def encounter_of(day: Column) -> Column:
+    """The encounter of a person's day, from ``bene_id`` and the ``stay_days`` of :func:`person_keys`."""
+    return F.coalesce(F.try_element_at("stay_days", day), day_encounter_num(day, F.col("bene_id")))

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from carelake.functions.codes import cpt_or_hcpcs, dx_concept, px_concept, scheme_concept
 from carelake.functions.dates import as_midnight, year_start
 from carelake.functions.keys import medicaid_key
+from carelake.operators.encounters import encounter_of
 
 NONE = "@"
 NUMERIC_TVAL = "E"
@@ -201,11 +202,13 @@ class TableSpec:
     """How one claims table becomes facts.
 
     ``roles`` are key, date and provider columns that give no facts. ``wide_text`` are string columns wider
-    than the code width (text facts). ``schemes`` override the upper-cased column name as concept prefix.
+    than the code width (text facts). ``codes`` are columns that hold codes even if their type is a number.
+    ``schemes`` override the upper-cased column name as concept prefix.
     """
 
     roles: tuple[str, ...]
     wide_text: tuple[str, ...] = ()
+    codes: tuple[str, ...] = ()
     schemes: dict = field(default_factory=dict)
 
 
@@ -229,7 +232,10 @@ def plain_candidates(
             continue
         c = F.col(name)
         present = c.isNotNull()
-        if isinstance(f.dataType, T.StringType):
+        if name in spec.codes and isinstance(f.dataType, T.NumericType):
+            # A file may deliver codes as 3.0; the code is 3.
+            out.append(fact(present, scheme_concept(scheme, c.cast("long").cast("string")), start=start, end=end))
+        elif isinstance(f.dataType, T.StringType):
             if name in spec.wide_text:
                 out.append(fact(present, F.lit(f"{scheme}:"), valtype="T", tval=c, start=start, end=end))
             else:
@@ -254,6 +260,17 @@ def bene_summary_facts(summary: DataFrame, spec: TableSpec = BENE_SUMMARY_SPEC)
     return emit(dated, carry, plain_candidates(summary, spec, F.col("__start"), F.col("__end")))
 
 
+def medicaid_summary_facts(summary: DataFrame) -> DataFrame:
+    """Medicaid person-years to one fact per non-null cell, dated 1 January to the extract date.
+
+    Codes stay codes where a delivery has them as numbers. People without a ``bene_id`` keep their Medicaid id.
+    """
+    start, end = as_midnight(year_start(F.year("extract_dt"))), as_midnight(F.col("extract_dt"))
+    dated = summary.withColumns({"__start": start, "__end": end})
+    carry = [F.col(c).alias(c) for c in ("msis_id", "state_cd", "bene_id")]
+    return emit(dated, carry, plain_candidates(summary, MEDICAID_SUMMARY_SPEC, F.col("__start"), F.col("__end")))
+
+
 # Schemes of the claim-line candidates, in candidate order.
 LINE_SCHEMES = (
     ("CPT", "HCPCS"), ("ICD9", "ICD10"), ("NDC",), ("HCPCS_1ST_MDFR_CD",), ("LINE_PLACE_OF_SRVC_CD",),
@@ -359,16 +376,15 @@ def _slot_columns(groups) -> tuple[str, ...]:
 
 _POA = tuple(f"poa_dgns_{n}_ind_cd" for n in range(1, 11))
 
-# The Medicaid person-year summary: ids are roles, the residence zip code is text.
+# The Medicaid person-year summary. Some deliveries have its codes as numbers.
 MEDICAID_SUMMARY_SPEC = TableSpec(
-    roles=("bene_id", "extract_dt", "msis_id", "state_cd"), wide_text=("el_rsdnc_zip_cd_ltst",)
+    roles=("bene_id", "extract_dt", "msis_id"), codes=("state_cd", "el_sex_cd", "el_race_ethncy_cd")
 )
 
 LOAD_SPECS = {
     "bene_summary": LoadSpec(("bene_id", "bene_enrollmt_ref_yr"), None, "extract_dt", None, wide_text=("zip_cd",),
                              year="bene_enrollmt_ref_yr"),
-    "medicaid_summary": LoadSpec(("msis_id", "state_cd", "max_yr_dt"), None, "extract_dt", None,
-                                 wide_text=("el_rsdnc_zip_cd_ltst",), year="max_yr_dt"),
+    "medicaid_summary": LoadSpec(("msis_id", "state_cd", "max_yr_dt"), None, "extract_dt", None, year="extract_dt"),
     "inpatient_stays": LoadSpec(
         ("medpar_id", "ltst_clm_acrtn_dt"), "admsn_dt", "dschrg_dt", "ltst_clm_acrtn_dt", "org_npi_num", "medpar_id",
         roles=_slot_columns(STAY_DX_GROUPS + (STAY_PX_GROUP,)) + _POA, schemes={"drg_cd": "MSDRG"},
@@ -416,26 +432,63 @@ def scan_claims(
     return out
 
 
-def table_facts(name: str, df: DataFrame, schemes: frozenset | None = None) -> DataFrame:
+def _row_start(spec: LoadSpec) -> Column:
+    if spec.year:
+        year = F.year(spec.year) if spec.year.endswith("_dt") else F.col(spec.year)
+        return as_midnight(year_start(year))
+    return as_midnight(F.col(spec.start)) if spec.start else F.lit(None).cast("timestamp_ntz")
+
+
+def _with_person(name: str, df: DataFrame) -> DataFrame:
+    """People known to Medicaid alone get their Medicaid key as ``bene_id``."""
+    return df.withColumn("bene_id", F.coalesce("bene_id", medicaid_key())) if name == "medicaid_summary" else df
+
+
+def keyed_facts(
+    name: str, df: DataFrame, people: DataFrame, numbers: DataFrame, schemes: frozenset | None = None, keep_unmapped: bool = False
+) -> DataFrame:
+    """The facts of :func:`table_facts` with ``encounter_num``, ``instance_num`` and the columns of ``people``.
+
+    ``people`` are the person keys of :func:`carelake.operators.encounters.person_keys`. They are joined to the source
+    rows, before these become facts, so one row moves where its dozens of facts would. A stay's facts take the stay's
+    number in ``numbers``; others take the encounter of their day, which is that of the row for nearly all. Rows of
+    unmapped people drop, or keep a null ``patient_num`` with ``keep_unmapped``.
+    """
+    spec = LOAD_SPECS[name]
+    keys = [c for c in people.columns if c != "bene_id"]
+    rows = _with_person(name, df).join(people, "bene_id", "left" if keep_unmapped else "inner")
+    own = F.lit(None).cast("long")
+    if spec.stay:
+        stays = numbers.select(F.col("medpar_id").alias(spec.stay), F.col("encounter_num").alias("__stay"))
+        rows, own = rows.join(stays, spec.stay, "left"), F.col("__stay")
+    rows = rows.withColumn("__day", F.to_date(_row_start(spec)))
+    rows = rows.withColumn("__encounter", F.coalesce(own, encounter_of(F.col("__day")))).drop("__stay")
+    facts = table_facts(name, rows, schemes, keys=(*keys, "__day", "__encounter"))
+    day = F.to_date("start_date")
+    same = F.col("stay_id").isNotNull() | (day == F.col("__day"))
+    encounter = F.when(same, F.col("__encounter")).otherwise(encounter_of(day))
+    instance = F.col("src_ix") * 1000 + F.col("position")
+    return facts.withColumns({"encounter_num": encounter, "instance_num": instance}).drop("__day", "__encounter", "stay_days")
+
+
+def table_facts(name: str, df: DataFrame, schemes: frozenset | None = None, keys: tuple[str, ...] = ()) -> DataFrame:
     """All facts of one claims table in the common load shape (see :data:`LOAD_COLUMNS`), in one pass.
 
     ``schemes`` limits the facts to those concept schemes (e.g. the codes that set visit fields), so the
     unpivot emits only facts that will be used; code slots are kept only when all schemes are. Facts of people
-    known to Medicaid alone carry their Medicaid key as ``bene_id``.
+    known to Medicaid alone carry their Medicaid key as ``bene_id``. Columns named in ``keys`` ride along.
     """
     spec = LOAD_SPECS[name]
-    if name == "medicaid_summary":
-        df = df.withColumn("bene_id", F.coalesce("bene_id", medicaid_key()))
+    df = _with_person(name, df)
     # Row dates are computed once per row, not once per candidate fact.
-    row_start = as_midnight(year_start(F.col(spec.year))) if spec.year else (
-        as_midnight(F.col(spec.start)) if spec.start else F.lit(None).cast("timestamp_ntz"))
+    row_start = _row_start(spec)
     row_end = as_midnight(F.col(spec.end)) if spec.end else F.lit(None).cast("timestamp_ntz")
     src_df = df.withColumns({"__src": source_row_index(df, spec.key), "__start": row_start, "__end": row_end})
     end = F.col("__end") if spec.end else None
     if name in ("bene_summary", "medicaid_summary"):
         start = F.col("__start")
         summary_spec = BENE_SUMMARY_SPEC if name == "bene_summary" else MEDICAID_SUMMARY_SPEC
-        candidates = plain_candidates(df, summary_spec, start, end, only=schemes)
+        candidates = plain_candidates(df, summary_spec, start, end, keys, only=schemes)
     elif name == "carrier_lines":
         candidates = line_candidates(schemes)
     elif name == "drug_events":
@@ -444,7 +497,7 @@ def table_facts(name: str, df: DataFrame, schemes: frozenset | None = None) -> D
         start = F.col("__start")
         roles = {*spec.key, spec.start, spec.end, spec.update, spec.provider, "bene_id", "extract_dt", *spec.roles}
         plain_spec = TableSpec(roles=tuple(r for r in roles if r), wide_text=spec.wide_text, schemes=spec.schemes)
-        candidates = plain_candidates(df, plain_spec, start, end, only=schemes)
+        candidates = plain_candidates(df, plain_spec, start, end, keys, only=schemes)
         if schemes is None and name == "inpatient_stays":
             candidates += diagnosis_candidates(df, STAY_DX_GROUPS, start, end, pdx_groups=("DGNS",))
             candidates += procedure_candidates(df, STAY_PX_GROUP, F.col("admsn_dt"))
@@ -463,10 +516,10 @@ def table_facts(name: str, df: DataFrame, schemes: frozenset | None = None) -> D
     if name == "drug_events":
         carry += [F.col("qty_dspnsd_num").cast("double").alias("quantity_num"),
                   F.col("days_suply_num").cast("double").alias("confidence_num")]
-    return _conform(emit(src_df, carry, candidates), name)
+    return _conform(emit(src_df, [*carry, *keys], candidates), name, keys)
 
 
-def _conform(facts: DataFrame, name: str) -> DataFrame:
+def _conform(facts: DataFrame, name: str, keys: tuple[str, ...] = ()) -> DataFrame:
     cols = {
         "source_table": F.lit(name),
         "bene_id": F.col("bene_id"),
@@ -485,4 +538,4 @@ def _conform(facts: DataFrame, name: str) -> DataFrame:
         "end_date": F.col("end_date"),
         "update_date": F.col("update_date"),
     }
-    return facts.select(*[cols[c].alias(c) for c in LOAD_COLUMNS])
+    return facts.select(*[cols[c].alias(c) for c in LOAD_COLUMNS], *keys)

@@ -31,6 +31,10 @@ BENE_SUMMARY_FACT_COLUMNS = (
     "bene_id string, bene_enrollmt_ref_yr int, concept_cd string, tval_char string, nval_num double, "
     "start_date timestamp, end_date timestamp"
 )
+MEDICAID_SUMMARY_FACT_COLUMNS = (
+    "msis_id string, state_cd string, bene_id string, concept_cd string, tval_char string, nval_num double, "
+    "start_date timestamp, end_date timestamp"
+)
 DRUG_FILL_COLUMNS = (
     "pde_id bigint, concept_cd string, nval_num double, quantity_num double, confidence_num double, "
     "start_date timestamp, provider_id string"
@@ -63,6 +67,12 @@ def bene_summary_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return conform(facts.bene_summary_facts(read_table(spark, source_dir, "bene_summary")), BENE_SUMMARY_FACT_COLUMNS)
 
 
+def medicaid_summary_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One fact per non-null cell of the Medicaid person-years, people without a Medicare id included."""
+    found = facts.medicaid_summary_facts(read_table(spark, source_dir, "medicaid_summary"))
+    return conform(found, MEDICAID_SUMMARY_FACT_COLUMNS)
+
+
 def drug_fill_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product and fill-number facts of every prescription fill."""
     return conform(facts.drug_fill_facts(read_table(spark, source_dir, "drug_events")), DRUG_FILL_COLUMNS)
@@ -207,6 +217,26 @@ def _summary_facts_sql() -> str:
 
 BENE_SUMMARY_FACTS_SQL = _summary_facts_sql()
 
+MEDICAID_SUMMARY_FACTS_SQL = """
+WITH s AS (SELECT *, CAST(date_trunc('year', extract_dt) AS TIMESTAMP) AS first, CAST(extract_dt AS TIMESTAMP) AS last
+           FROM medicaid_summary),
+cells AS (
+  SELECT *, unnest([
+    {'name': 'STATE_CD', 'code': state_cd, 'number': NULL::DOUBLE, 'day': NULL::DATE},
+    {'name': 'EL_SEX_CD', 'code': el_sex_cd, 'number': NULL, 'day': NULL},
+    {'name': 'EL_RACE_ETHNCY_CD', 'code': el_race_ethncy_cd, 'number': NULL, 'day': NULL},
+    {'name': 'EL_RSDNC_ZIP_CD_LTST', 'code': el_rsdnc_zip_cd_ltst, 'number': NULL, 'day': NULL},
+    {'name': 'MAX_YR_DT', 'code': NULL, 'number': max_yr_dt, 'day': NULL},
+    {'name': 'EL_ELGBLTY_MO_CNT', 'code': NULL, 'number': el_elgblty_mo_cnt, 'day': NULL},
+    {'name': 'EL_DOB', 'code': NULL, 'number': NULL, 'day': el_dob},
+    {'name': 'EL_DOD', 'code': NULL, 'number': NULL, 'day': el_dod}]) AS c
+  FROM s)
+SELECT msis_id, state_cd, bene_id, c.name || ':' || coalesce(c.code, '') AS concept_cd,
+       CASE WHEN c.number IS NOT NULL THEN 'E' ELSE strftime(c.day, '%Y-%m-%d') END AS tval_char, c.number AS nval_num,
+       coalesce(CAST(c.day AS TIMESTAMP), first) AS start_date, coalesce(CAST(c.day AS TIMESTAMP), last) AS end_date
+FROM cells WHERE c.code IS NOT NULL OR c.number IS NOT NULL OR c.day IS NOT NULL
+"""
+
 DRUG_FILL_FACTS_SQL = """
 SELECT pde_id, bene_id, 'NDC:' || prod_srvc_id AS concept_cd, NULL::DOUBLE AS nval_num,
        qty_dspnsd_num AS quantity_num, CAST(days_suply_num AS DOUBLE) AS confidence_num,

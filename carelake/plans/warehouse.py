@@ -85,13 +85,12 @@ def claims_fact_load(
     patients = spark.read.parquet(write_new(people.join(placed, "patient_num"), f"{run}/patients"))
     stays = tables["inpatient_stays"]
     numbers = spark.read.parquet(write_new(encounters.stay_encounter_numbers(stays), f"{run}/stay_numbers"))
-    facts, labels = None, {}
+    keys = spark.read.parquet(write_new(encounters.person_keys(patients, stays, numbers), f"{run}/person_keys"))
+    keyed, labels = None, {}
     for t, name in enumerate(LOAD_TABLES):
-        part = fct.table_facts(name, tables[name]).withColumn("__table", F.lit(t))
-        facts = part if facts is None else facts.unionByName(part)
+        part = fct.keyed_facts(name, tables[name], keys, numbers, keep_unmapped=True).withColumn("__table", F.lit(t))
+        keyed = part if keyed is None else keyed.unionByName(part)
         labels.update({t * RANGE_KEY + c: f"{name}_{c:03d}" for c in range(1, used + 1)})
-    # All tables are keyed together: one person-day lookup and one write for the whole load.
-    keyed = encounters.key_facts(facts, stays, patients, numbers, keep_unmapped=True)
     unmapped = Observation()
     nobody = F.col("patient_num").isNull()
     keyed = keyed.observe(
@@ -109,15 +108,26 @@ def claims_fact_load(
     return up.current_ledger(spark, warehouse).drop("seq")
 
 
+def keyed_claims_facts(
+    tables: dict[str, DataFrame], names: tuple[str, ...], patients: DataFrame, folder: str, schemes: frozenset | None = None
+) -> DataFrame:
+    """Facts of the named claims tables with patient and encounter numbers; the keys are written to ``folder``."""
+    stays = tables["inpatient_stays"]
+    read = stays.sparkSession.read
+    numbers = read.parquet(write_new(encounters.stay_encounter_numbers(stays), f"{folder}/stay_numbers"))
+    keys = read.parquet(write_new(encounters.person_keys(patients, stays, numbers), f"{folder}/person_keys"))
+    facts = None
+    for name in names:
+        part = fct.keyed_facts(name, tables[name], keys, numbers, schemes)
+        facts = part if facts is None else facts.unionByName(part)
+    return facts
+
+
 def claims_observations(spark: SparkSession, source_dir: str, patients: DataFrame) -> DataFrame:
     """Dated facts of every claims table with patient and encounter numbers, as observation facts."""
     tables = read_tables(spark, source_dir, CLAIMS_TABLES)
-    facts = None
-    for name in LOAD_TABLES:
-        part = fct.table_facts(name, tables[name])
-        facts = part if facts is None else facts.unionByName(part)
-    dated = facts.where(F.col("start_date").isNotNull())
-    return observation_facts(encounters.key_facts(dated, tables["inpatient_stays"], patients))
+    keyed = keyed_claims_facts(tables, LOAD_TABLES, patients, work_dir(spark, "observations"))
+    return observation_facts(keyed.where(F.col("start_date").isNotNull()))
 
 
 def null_start_gate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -217,11 +227,7 @@ def keyed_visit_facts(spark: SparkSession, source_dir: str, patients: DataFrame
     folder = work_dir(spark, "visits")
     if patients is None:
         patients = numbered_people(spark, tables, folder)
-    facts = None
-    for name in VISIT_TABLES:
-        part = fct.table_facts(name, tables[name])
-        facts = part if facts is None else facts.unionByName(part)
-    keyed = encounters.key_facts(facts, tables["inpatient_stays"], patients)
+    keyed = keyed_claims_facts(tables, VISIT_TABLES, patients, folder)
     return spark.read.parquet(write_new(keyed, f"{folder}/keyed_facts"))
 
 
@@ -233,29 +239,24 @@ def _visits(spark, source_dir, keyed):
 def visit_dimension(spark: SparkSession, source_dir: str, patients: DataFrame | None = None) -> DataFrame:
     """Visit dimension of the claims: one row per encounter and patient.
 
-    Only facts whose concept sets a visit field are keyed: an encounter depends on the person and day
-    alone, so choosing the facts first gives the same visits while the person-day lookup and the shuffles
-    carry a fraction of the facts.
+    Only facts whose concept sets a visit field are made.
     """
     tables = read_tables(spark, source_dir, CLAIMS_TABLES)
+    folder = work_dir(spark, "visits")
     if patients is None:
-        patients = numbered_people(spark, tables, work_dir(spark, "visits"))
+        patients = numbered_people(spark, tables, folder)
     ranks = term.encounter_code_ranks(read_table(spark, source_dir, "ontology_terms"))
     field_concepts = ranks.select("concept_cd").distinct().withColumn("__sets_field", F.lit(True))
     # The schemes that can set a visit field: one per source column, a handful in all.
     schemes = frozenset(
         r[0] for r in ranks.select(F.substring_index("concept_cd", ":", 1)).distinct().collect()
     ) | {dimensions.DRG_PREFIX.rstrip(":")}
-    facts = None
-    for name in VISIT_TABLES:
-        part = fct.table_facts(name, tables[name], schemes)
-        facts = part if facts is None else facts.unionByName(part)
-    chosen = (
+    facts = keyed_claims_facts(tables, VISIT_TABLES, patients, folder, schemes)
+    keyed = (
         facts.join(field_concepts, "concept_cd", "left")
         .where(F.col("__sets_field").isNotNull() | F.col("concept_cd").startswith(dimensions.DRG_PREFIX))
         .drop("__sets_field")
     )
-    keyed = encounters.key_facts(chosen, tables["inpatient_stays"], patients)
     return dimensions.visit_dimension(dimensions.encounter_code_facts(keyed, ranks))
 
 

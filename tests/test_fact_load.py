@@ -28,8 +28,8 @@ def test_fact_load_by_range(spark, sf001, tmp_path):
     people = spark.read.parquet(f"{run}/patients")
     expected = 0
     for name in wh.LOAD_TABLES:
-        keyed = encounters.key_facts(fct.table_facts(name, tables[name]), tables["inpatient_stays"], people)
-        expected += keyed.where(F.col("start_date").isNotNull()).count()
+        known = fct.table_facts(name, tables[name]).join(people, "bene_id", "left_semi")
+        expected += known.where(F.col("start_date").isNotNull()).count()
     assert facts.count() == expected
 
     # Ranges follow the order of people's first ids and each person lies in one range.
@@ -49,3 +49,43 @@ def test_rerun_replaces_uploads(spark, sf001, tmp_path):
               if r.load_status == up.OK}
     assert first == second
     assert up.uploaded_facts(spark, folder).count() == n1
+
+
+def test_facts_take_the_encounter_of_their_stay_or_day(spark, sf0001):
+    tables = read_tables(spark, sf0001, CLAIMS_TABLES)
+    stays = tables["inpatient_stays"]
+    numbers = encounters.stay_encounter_numbers(stays).cache()
+    ids = tables["bene_summary"].select("bene_id").distinct().withColumn("patient_num", F.xxhash64("bene_id"))
+    keys = encounters.person_keys(ids, stays, numbers)
+    columns = ["bene_id", "concept_cd", "modifier_cd", "start_date", "src_ix", "position", "encounter_num"]
+    for name in wh.LOAD_TABLES:
+        facts = fct.table_facts(name, tables[name]).join(ids, "bene_id").withColumn("day", F.to_date("start_date"))
+        own = facts.join(numbers.select(F.col("medpar_id").alias("stay_id"), "encounter_num"), "stay_id")
+        other = facts.where("stay_id is null")
+        days = encounters.attach_day_encounters(other.select("bene_id", "day"), stays, numbers)
+        want = own.select(*columns).union(other.join(days, ["bene_id", "day"], "left").select(*columns))
+        got = fct.keyed_facts(name, tables[name], keys, numbers).select(*columns)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0 and got.count() > 0
+
+
+def test_refused_ranges_leave_nothing_on_storage(spark, tmp_path):
+    rows = [(1, None if k % 10 == 0 else "2014-01-01", k) for k in range(100)]
+    rows += [(2, None if k == 0 else "2014-01-01", k) for k in range(100)]
+    facts = spark.createDataFrame(rows, "part long, day string, x int").select(
+        "part", F.col("day").cast("timestamp_ntz").alias("start_date"), "x")
+    ledger = up.load_ranged_uploads(facts, str(tmp_path), {1: "a", 2: "b", 3: "c"}, "SRC", "part", max_null_share=0.01)
+    status = {r.upload_label: (r.load_status, r.loaded_record, r.upload_id) for r in ledger.collect()}
+    assert {k: v[:2] for k, v in status.items()} == {"a": (up.FAILED, 0), "b": (up.OK, 99), "c": (up.OK, 0)}
+    folders = [p.name for p in (tmp_path / "observation_fact").glob("upload_id=*")]
+    assert folders == [f"upload_id={status['b'][2]}"]
+    assert len(list((tmp_path / "observation_fact").glob("*/*/*.parquet"))) == 1
+    assert up.uploaded_facts(spark, str(tmp_path)).count() == 99
+
+
+def test_files_follow_the_number_of_facts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(up, "FACTS_PER_FILE", 100)
+    day = F.lit("2014-01-01").cast("timestamp_ntz").alias("start_date")
+    facts = spark.range(0, 2000, 1, 50).select((F.col("id") % 4).alias("part"), day, "id")
+    up.load_ranged_uploads(facts, str(tmp_path), {k: f"u{k}" for k in range(4)}, "SRC", "part")
+    files = len(list((tmp_path / "observation_fact").glob("*/*/*.parquet")))
+    assert 4 <= files <= 20 and up.uploaded_facts(spark, str(tmp_path)).count() == 2000

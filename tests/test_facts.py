@@ -19,6 +19,8 @@ CASES = [
      ["clm_id", "line_num", "concept_cd", "modifier_cd", "provider_id", "start_date", "tval_char", "nval_num"]),
     (plans.bene_summary_facts, plans.BENE_SUMMARY_FACTS_SQL,
      ["bene_id", "bene_enrollmt_ref_yr", "concept_cd", "tval_char", "nval_num", "start_date", "end_date"]),
+    (plans.medicaid_summary_facts, plans.MEDICAID_SUMMARY_FACTS_SQL,
+     ["msis_id", "state_cd", "bene_id", "concept_cd", "tval_char", "nval_num", "start_date", "end_date"]),
     (plans.drug_fill_facts, plans.DRUG_FILL_FACTS_SQL,
      ["pde_id", "concept_cd", "nval_num", "quantity_num", "confidence_num", "start_date", "provider_id"]),
     (plans.stay_encounter_numbers, plans.STAY_ENCOUNTER_NUMBERS_SQL, ["medpar_id", "bene_id", "encounter_num"]),
@@ -81,3 +83,16 @@ def test_scan_claims_pushes_range_and_year_to_the_scan(spark, sf001):
     want = claims.where((claims.bene_id >= lo) & (claims.bene_id <= hi) & (claims.extract_dt.cast("string").startswith("2013")))
     assert got.count() == want.count() > 0
     assert got.columns == ["bene_id", "extract_dt", "clm_id", "clm_from_dt"]
+
+
+def test_numeric_codes_stay_codes(spark):
+    rows = [("m1", "KS", None, 2013, 3.0, 2, dt.date(2013, 12, 31)), ("m2", "MO", "b", None, None, None, dt.date(2014, 12, 31))]
+    schema = ("msis_id string, state_cd string, bene_id string, max_yr_dt int, el_race_ethncy_cd double, el_sex_cd int, "
+              "extract_dt date")
+    summary = spark.createDataFrame(rows, schema)
+    got = sorted((r.msis_id, r.concept_cd, r.nval_num) for r in facts.medicaid_summary_facts(summary).collect())
+    want = [("m1", "EL_RACE_ETHNCY_CD:3", None), ("m1", "EL_SEX_CD:2", None), ("m1", "MAX_YR_DT:", 2013.0),
+            ("m1", "STATE_CD:KS", None), ("m2", "STATE_CD:MO", None)]
+    assert got == want
+    loaded = {r.concept_cd for r in facts.table_facts("medicaid_summary", summary).collect()}
+    assert loaded == {concept for _, concept, _ in want}

@@ -44,20 +44,22 @@ def test_hot_person_keys_every_fact_once(spark):
     from pyspark.sql import functions as F
 
     from carelake.operators import encounters
+    from carelake.operators import facts as fct
 
     # A made-up person holding most of the facts, with overlapping stays; two quiet people beside.
     days = [("hot", dt.date(2014, 1, 1) + dt.timedelta(days=i % 400), i) for i in range(6000)]
     days += [("q1", dt.date(2014, 3, 3), 6000), ("q2", dt.date(2014, 3, 4), 6001)]
-    facts = spark.createDataFrame(days, "bene_id string, day date, src_ix long").select(
-        "bene_id", F.col("day").cast("timestamp_ntz").alias("start_date"), "src_ix",
-        F.lit(0).alias("position"), F.lit(None).cast("string").alias("stay_id"))
+    claims = spark.createDataFrame(days, "bene_id string, clm_from_dt date, clm_id long").select(
+        "*", F.col("clm_from_dt").alias("clm_thru_dt"), F.col("clm_from_dt").alias("nch_wkly_proc_dt"),
+        F.lit("59197").alias("prncpal_dgns_cd"))
     stays = spark.createDataFrame(
         [("s1", "hot", dt.date(2014, 1, 10), dt.date(2014, 1, 20)), ("s2", "hot", dt.date(2014, 1, 15), dt.date(2014, 2, 1)),
          ("s3", "q1", dt.date(2014, 3, 1), None)],
         "medpar_id string, bene_id string, admsn_dt date, dschrg_dt date")
     patients = spark.createDataFrame([("hot", 1), ("q1", 2), ("q2", 3)], "bene_id string, patient_num long")
     numbers = encounters.stay_encounter_numbers(stays)
-    keyed = encounters.key_facts(facts, stays, patients, numbers).collect()
+    people = encounters.person_keys(patients, stays, numbers)
+    keyed = fct.keyed_facts("carrier_claims", claims, people, numbers).collect()
     assert len(keyed) == 6002
     nums = {r.medpar_id: r.encounter_num for r in numbers.collect()}
     for r in keyed:
