@@ -45,7 +45,7 @@ def fact(
     *,
     modifier: Column | str = NONE,
     valtype: str = "@",
-    tval: Column | None = None,
+    tval: Column | str | None = None,
     nval: Column | None = None,
     start: Column | None = None,
     end: Column | None = None,
@@ -54,18 +54,18 @@ def fact(
 ) -> Column:
     """One candidate fact as a struct with a fixed field list; ``present`` decides whether it is emitted."""
     values = {
-        "present": present,
-        "slot": F.lit(slot),
-        "position": F.lit(position),
-        "concept_cd": concept,
-        "modifier_cd": F.lit(modifier) if isinstance(modifier, str) else modifier,
-        "valtype_cd": F.lit(valtype),
-        "tval_char": tval if tval is not None else F.lit(None),
-        "nval_num": nval if nval is not None else F.lit(None),
-        "start_date": start if start is not None else F.lit(None),
-        "end_date": end if end is not None else F.lit(None),
+        "present": present, "slot": slot, "position": position, "concept_cd": concept, "modifier_cd": modifier,
+        "valtype_cd": valtype, "tval_char": tval, "nval_num": nval, "start_date": start, "end_date": end,
     }
-    return F.struct(*[values[name].cast(dtype).alias(name) for name, dtype in FACT_FIELDS])
+    return F.struct(*[_field(name, dtype, values[name]) for name, dtype in FACT_FIELDS])
+
+
+def _field(name: str, dtype: T.DataType, value: Column | str | int | None) -> Column:
+    if isinstance(value, Column):
+        return value.cast(dtype).alias(name)
+    # Wide tables have hundreds of constant fields: one parsed expression each is quicker than a chain of calls.
+    constant = "NULL" if value is None else f"'{value}'" if isinstance(value, str) else value
+    return F.expr(f"CAST({constant} AS {dtype.simpleString()}) AS {name}")
 
 
 def emit(df: DataFrame, carry: list[str | Column], candidates: list[Column]) -> DataFrame:
@@ -245,7 +245,7 @@ def plain_candidates(
             out.append(fact(present, F.lit(f"{scheme}:"), valtype="D", tval=F.date_format(c, "yyyy-MM-dd"),
                             start=ts, end=ts))
         elif isinstance(f.dataType, T.NumericType):
-            out.append(fact(present, F.lit(f"{scheme}:"), valtype="N", tval=F.lit(NUMERIC_TVAL), nval=c,
+            out.append(fact(present, F.lit(f"{scheme}:"), valtype="N", tval=NUMERIC_TVAL, nval=c,
                             start=start, end=end))
     return out
 
@@ -299,10 +299,10 @@ def line_candidates(only: frozenset | None = None) -> list[Column]:
              start=thru, position=3),
         fact(F.col("line_place_of_srvc_cd").isNotNull(),
              scheme_concept("LINE_PLACE_OF_SRVC_CD", F.col("line_place_of_srvc_cd")), start=thru, position=4),
-        fact(F.col("line_srvc_cnt").isNotNull(), F.lit("LINE_SRVC_CNT:"), valtype="N", tval=F.lit(NUMERIC_TVAL),
+        fact(F.col("line_srvc_cnt").isNotNull(), F.lit("LINE_SRVC_CNT:"), valtype="N", tval=NUMERIC_TVAL,
              nval=F.col("line_srvc_cnt"), start=thru, position=5),
         fact(F.col("line_nch_pmt_amt").isNotNull(), F.lit("LINE_NCH_PMT_AMT:"), valtype="N",
-             tval=F.lit(NUMERIC_TVAL), nval=F.col("line_nch_pmt_amt"), start=thru, position=6),
+             tval=NUMERIC_TVAL, nval=F.col("line_nch_pmt_amt"), start=thru, position=6),
     ]
     if only is None:
         return every
@@ -320,7 +320,7 @@ def fill_candidates() -> list[Column]:
     day = as_midnight(F.col("srvc_dt"))
     return [
         fact(F.col("prod_srvc_id").isNotNull(), scheme_concept("NDC", F.col("prod_srvc_id")), start=day, end=day),
-        fact(F.col("fill_num").isNotNull(), F.lit("FILL_NUM:"), valtype="N", tval=F.lit(NUMERIC_TVAL),
+        fact(F.col("fill_num").isNotNull(), F.lit("FILL_NUM:"), valtype="N", tval=NUMERIC_TVAL,
              nval=F.col("fill_num"), start=day, end=day, position=1),
     ]
 

@@ -13,6 +13,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Noting the caller of every column expression doubles the time to build plans for wide tables.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
