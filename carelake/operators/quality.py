@@ -370,3 +370,23 @@ def load_throughput(ledger: DataFrame) -> DataFrame:
     return grouped.withColumn(
         "krows_per_minute", F.round(F.try_divide(F.col("rows_loaded") / 1000.0, seconds / 60.0), 3)
     )
+
+
+def attachment_losses(fact_sets: dict[str, DataFrame], known: DataFrame) -> DataFrame:
+    """``fact_set, facts, attached, lost, people_lost``: what is lost when facts are attached to ``known`` people.
+
+    Each set has its person in ``person``, as ``known`` does. Facts are counted by person first, so the lookup moves a
+    row for each person of a set, not for each fact. A set without facts shows 0; facts that name nobody are lost.
+    """
+    counts = None
+    for name, facts in fact_sets.items():
+        part = facts.groupBy("person").agg(F.count("*").alias("n")).withColumn("fact_set", F.lit(name))
+        counts = part if counts is None else counts.unionByName(part)
+    met = counts.join(known.select("person", F.lit(True).alias("found")).distinct(), "person", "left")
+    lost = F.col("found").isNull()
+    sums = met.groupBy("fact_set").agg(
+        F.sum("n").alias("facts"), F.sum(F.when(lost, 0).otherwise(F.col("n"))).alias("attached"),
+        F.sum(F.when(lost, F.col("n")).otherwise(0)).alias("lost"), F.count(F.when(lost, F.col("person"))).alias("people_lost"),
+    )
+    names = known.sparkSession.createDataFrame([(name,) for name in fact_sets], "fact_set string")
+    return names.join(sums, "fact_set", "left").na.fill(0)

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions.keys import medicaid_key
 from carelake.functions.numbering import ntile_assign
 from carelake.operators import cdm, deid, dimensions, encounters, quality
 from carelake.operators import facts as fct
@@ -130,6 +131,34 @@ def claims_observations(spark: SparkSession, source_dir: str, patients: DataFram
     return observation_facts(keyed.where(F.col("start_date").isNotNull()))
 
 
+def known_people(tables: dict[str, DataFrame]) -> DataFrame:
+    """``person``: every ``bene_id`` and every Medicaid key that the claims tables name."""
+    ids = tables["medicaid_summary"].select(medicaid_key().alias("person"))
+    for table in tables.values():
+        ids = ids.union(table.select("bene_id"))
+    return ids.where(F.col("person").isNotNull()).distinct()
+
+
+def fact_attachment_losses(spark: SparkSession, source_dir: str, known: DataFrame) -> DataFrame:
+    """Facts and people lost per fact set when the delivery's facts are attached to ``known`` people only.
+
+    It tells before a load whether the patient mapping is older than the claims.
+    """
+    tables = read_tables(spark, source_dir, CLAIMS_TABLES)
+    sets = {
+        "bene_summary_facts": fct.bene_summary_facts(tables["bene_summary"]),
+        "medicaid_summary_facts": fct.medicaid_summary_facts(tables["medicaid_summary"]),
+        "carrier_diagnosis_facts": fct.carrier_diagnosis_facts(tables["carrier_claims"]),
+        "stay_diagnosis_facts": fct.stay_diagnosis_facts(tables["inpatient_stays"]),
+        "stay_procedure_facts": fct.stay_procedure_facts(tables["inpatient_stays"]),
+        "carrier_line_facts": fct.carrier_line_facts(tables["carrier_lines"]),
+        "drug_fill_facts": fct.drug_fill_facts(tables["drug_events"]),
+    }
+    person = {name: F.col("bene_id") for name in sets}
+    person["medicaid_summary_facts"] = F.coalesce("bene_id", medicaid_key())
+    return quality.attachment_losses({n: f.select(person[n].alias("person")) for n, f in sets.items()}, known)
+
+
 def null_start_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gate claim-line facts dated by first expense date: counts, share and whether the upload passed."""
     lines = read_table(spark, source_dir, "carrier_lines")

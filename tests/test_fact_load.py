@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators import encounters
 from carelake.operators import facts as fct
+from carelake.operators import quality
 from carelake.plans import warehouse as wh
 from carelake.sources import uploads as up
 from carelake.sources.tables import CLAIMS_TABLES, read_tables
@@ -89,3 +90,14 @@ def test_files_follow_the_number_of_facts(spark, tmp_path, monkeypatch):
     up.load_ranged_uploads(facts, str(tmp_path), {k: f"u{k}" for k in range(4)}, "SRC", "part")
     files = len(list((tmp_path / "observation_fact").glob("*/*/*.parquet")))
     assert 4 <= files <= 20 and up.uploaded_facts(spark, str(tmp_path)).count() == 2000
+
+
+def test_attachment_losses_by_hand(spark):
+    sets = {
+        "a": spark.createDataFrame([("p",), ("p",), ("q",), ("q",), ("r",), (None,)], "person string"),
+        "b": spark.createDataFrame([("p",)], "person string"),
+        "none": spark.createDataFrame([], "person string"),
+    }
+    known = spark.createDataFrame([("p",), ("p",), ("x",)], "person string")
+    got = sorted(tuple(r) for r in quality.attachment_losses(sets, known).collect())
+    assert got == [("a", 6, 2, 4, 2), ("b", 1, 1, 0, 0), ("none", 0, 0, 0, 0)]
