@@ -105,11 +105,15 @@ def fit_chain(
     rows = words.transform(rows).select("_features", fold, *[f"_y_{c}" for c in categories])
     models: dict[str, LogisticRegressionModel] = {}
 
-    def fit(train: DataFrame, name: str) -> LogisticRegressionModel:
-        return LogisticRegression(
+    def fit(train: DataFrame, name: str, fold: int | str = "all") -> LogisticRegressionModel:
+        model = LogisticRegression(
             featuresCol="_features", labelCol=f"_y_{name}", probabilityCol="_probability", rawPredictionCol="_raw",
             predictionCol="_prediction", regParam=0.002, elasticNetParam=1.0, maxIter=20,
         ).fit(train)
+        # A fitted model holds on to its session, which can't be sent to tasks once it has observed metrics.
+        path = f"{folder}/model-{name}-{fold}"
+        model.save(path)
+        return LogisticRegressionModel.load(path)
 
     for name in categories:
         # The features' names, one for each word, would be sent along with every task of every iteration.
@@ -119,7 +123,7 @@ def fit_chain(
         parts = []
         for k in range(FOLDS):
             others = rows.where(F.col("_fold") != k)
-            unseen = fit(others, name) if others.head(1) else models[name]
+            unseen = fit(others, name, k) if others.head(1) else models[name]
             parts.append(_score(rows.where(F.col("_fold") == k), unseen, name))
         rows = parts[0].union(parts[1])
     threshold = choose_threshold(rows, f"_p_{categories[-1]}", f"_y_{categories[-1]}")

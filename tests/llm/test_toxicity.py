@@ -2,10 +2,15 @@
 
 import random
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from carelake.llm.toxicity import choose_threshold, predict_toxicity
 
 
 def test_finds_unlabelled_toxic_texts(spark):
+    # Sessions that have observed metrics can't be sent to tasks.
+    spark.range(1).observe(Observation(), F.count("*").alias("n")).collect()
     rng = random.Random(1)
     rude, plain = ["zork", "blarg", "fnord", "grumf"], [f"w{k}" for k in range(300)]
     rows, labels = [], []
