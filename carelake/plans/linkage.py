@@ -307,7 +307,7 @@ REKEY_SITE_FACTS_SQL = f"""
 WITH k AS ({_KEYS_SQL})
 SELECT f.encounter_num - em.emin + blocks.block_start + {lk.ENCOUNTER_BLOCK_OFFSET} AS encounter_num,
        k.new_patient_num AS patient_num, f.concept_cd, f.instance_num, '@' AS provider_id,
-       CASE WHEN f.valtype_cd = 'N' THEN f.tval_char END AS tval_char, f.nval_num,
+       CASE WHEN f.valtype_cd = 'N' AND f.tval_char = 'E' THEN 'E' END AS tval_char, f.nval_num,
        f.start_date + to_days(coalesce(k.day_move, 0)) AS start_date, -f.upload_id AS upload_id
 FROM site_facts f
 LEFT JOIN k ON k.old_patient_num = f.patient_num

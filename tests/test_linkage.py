@@ -119,3 +119,15 @@ def test_claims_records_win_and_site_rows_are_added(spark):
     paths = {r.concept_path for r in lk.code_paths(facts, terms, "concept_cd").collect()}
     assert paths == {"\\A\\1\\", "\\north\\A\\1\\", "\\north\\LAB:2\\"}
     assert {r.modifier_path for r in lk.code_paths(facts, terms, "modifier_cd").collect()} == {"\\P:1\\", "\\north\\M:3\\"}
+
+
+def test_numeric_facts_carry_no_free_text(spark):
+    # The note is made up for the test.
+    rows = [(7, 1, "N", "E"), (7, 1, "N", "call the patient at home"), (7, 1, "T", "E"), (7, 1, "N", None)]
+    facts = spark.createDataFrame(rows, "encounter_num long, patient_num long, valtype_cd string, tval_char string").selectExpr(
+        "*", "'LOINC:1' as concept_cd", "'@' as modifier_cd", "1L as instance_num", "1.0D as nval_num", "'kg' as units_cd",
+        *[f"timestamp_ntz'2014-01-01 00:00:00' as {c}" for c in ("start_date", "end_date", "update_date")], "1L as upload_id")
+    keys = spark.createDataFrame([(1, "s", 5, 0)], "old_patient_num long, site string, new_patient_num long, day_move int")
+    constants = spark.createDataFrame([("s", 0, 0)], "site string, block_start long, encounter_min long")
+    got = [r.tval_char for r in lk.rekey_facts(facts, keys, constants).collect()]
+    assert sorted(got, key=str) == ["E", None, None, None]
