@@ -40,6 +40,13 @@ def _date_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.DateType)]
 
 
+def _named_keys(df: DataFrame) -> list[Column]:
+    """The person's ids; null where a table lacks them. Medicaid ids count only together with their state."""
+    medicaid = "msis_id" in df.columns and "state_cd" in df.columns
+    known = {"bene_id": "bene_id" in df.columns, "msis_id": medicaid, "state_cd": medicaid}
+    return [(F.col(c) if there else F.lit(None).cast("string")).alias(c) for c, there in known.items()]
+
+
 def date_events(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per non-null date cell of every table: ``table_name, bene_id, msis_id, state_cd, col_date, dt``.
 
@@ -50,14 +57,11 @@ def date_events(tables: dict[str, DataFrame]) -> DataFrame:
         dates = _date_columns(df)
         if not dates:
             continue
-        medicaid = "msis_id" in df.columns and "state_cd" in df.columns
         cells = F.array(*[F.struct(F.lit(c.lower()).alias("col_date"), F.col(c).alias("dt")) for c in dates])
         parts.append(
             df.select(
                 F.lit(name).alias("table_name"),
-                (F.col("bene_id") if "bene_id" in df.columns else F.lit(None).cast("string")).alias("bene_id"),
-                (F.col("msis_id") if medicaid else F.lit(None).cast("string")).alias("msis_id"),
-                (F.col("state_cd") if medicaid else F.lit(None).cast("string")).alias("state_cd"),
+                *_named_keys(df),
                 F.inline(cells),
             ).where(F.col("dt").isNotNull())
         )
@@ -78,9 +82,20 @@ def person_keys(df: DataFrame) -> DataFrame:
     ).where(has_bene | (F.col("msis_id").isNotNull() & F.col("state_cd").isNotNull()))
 
 
-def person_date_spans(events: DataFrame) -> DataFrame:
-    """Earliest and latest date per person: ``bene_id, msis_id, state_cd, min_dt, max_dt``."""
-    return person_keys(events).groupBy(*PERSON_KEYS).agg(F.min("dt").alias("min_dt"), F.max("dt").alias("max_dt"))
+def person_date_spans(tables: dict[str, DataFrame]) -> DataFrame:
+    """Earliest and latest date per person: ``bene_id, msis_id, state_cd, min_dt, max_dt``.
+
+    Each row's dates are reduced to its own span first, so no row is made for a single date.
+    """
+    spans = None
+    for df in tables.values():
+        if not _date_columns(df):
+            continue
+        dates = F.array(*_date_columns(df))
+        row = df.select(*_named_keys(df), F.array_min(dates).alias("min_dt"), F.array_max(dates).alias("max_dt"))
+        row = row.where(F.col("min_dt").isNotNull())
+        spans = row if spans is None else spans.unionByName(row)
+    return person_keys(spans).groupBy(*PERSON_KEYS).agg(F.min("min_dt").alias("min_dt"), F.max("max_dt").alias("max_dt"))
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:

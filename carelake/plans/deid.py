@@ -41,7 +41,7 @@ def date_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def person_date_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Earliest and latest date per person across all claims tables."""
-    return deid.person_date_spans(date_events(spark, source_dir))
+    return deid.person_date_spans(_tables(spark, source_dir))
 
 
 def dob_shift_months(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def dob_shift_months(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _bene_map(spark, tables, prior=None):
-    shifts = deid.dob_shift(deid.person_date_spans(deid.date_events(tables)))
+    shifts = deid.dob_shift(deid.person_date_spans(tables))
     return deid.assign_pseudonyms(deid.person_universe(tables), secret_of(spark), shifts, prior)
 
 
@@ -69,7 +69,7 @@ def _release(spark, source_dir, name):
 
 
 def _medicaid_map(spark, tables, prior=None):
-    shifts = deid.dob_shift(deid.person_date_spans(deid.date_events(tables)))
+    shifts = deid.dob_shift(deid.person_date_spans(tables))
     return deid.medicaid_persons(tables["medicaid_summary"], secret_of(spark), shifts, prior)
 
 
@@ -92,7 +92,7 @@ def patient_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
 def widen_delivery_spans(current: dict[str, DataFrame], prior: dict[str, DataFrame]) -> DataFrame:
     """Person spans of a delivery widened by the spans of an earlier delivery, so birth shifts stay valid."""
     return deid.widen_spans(
-        deid.person_date_spans(deid.date_events(current)), deid.person_date_spans(deid.date_events(prior))
+        deid.person_date_spans(current), deid.person_date_spans(prior)
     )
 
 
@@ -157,7 +157,7 @@ def deidentify_delivery(spark: SparkSession, source_dir: str, out_dir: str | Non
     maps = f"{out}/maps"
     # Spans and birth shifts read every table once; both pseudonym maps reuse the written result.
     shifts = spark.read.parquet(
-        write_new(deid.dob_shift(deid.person_date_spans(deid.date_events(tables))), f"{maps}/dob_shift")
+        write_new(deid.dob_shift(deid.person_date_spans(tables)), f"{maps}/dob_shift")
     )
     write_new(deid.assign_pseudonyms(deid.person_universe(tables), secret, shifts), f"{maps}/bene_map")
     write_new(deid.medicaid_persons(tables["medicaid_summary"], secret, shifts), f"{maps}/medicaid_map")
