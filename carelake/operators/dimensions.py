@@ -143,6 +143,25 @@ def latest_person_record(summary: DataFrame, code_map: DataFrame, as_of: dt.date
     )
 
 
+def complete_visits(visits: DataFrame, records: DataFrame) -> DataFrame:
+    """``visits`` plus one visit for each encounter that only ``records`` know, so that every record has a visit.
+
+    ``records`` have ``encounter_num, patient_num, start_date, end_date``. Their first and last date also fill the dates
+    of visits that lack a start. What no claim tells, such as the type of visit, stays null.
+    """
+    keys = ["encounter_num", "patient_num"]
+    spans = records.groupBy(*keys).agg(
+        F.min("start_date").alias("__first"), F.max(F.coalesce("end_date", "start_date")).alias("__last")
+    )
+    dated = F.col("start_date").isNotNull()
+    filled = {
+        "active_status_cd": F.lit("A"),
+        "start_date": F.coalesce("start_date", "__first"),
+        "end_date": F.when(dated, F.col("end_date")).otherwise(F.greatest("__first", "__last")),
+    }
+    return visits.join(spans, keys, "full_outer").select(*[filled.get(c, F.col(c)).alias(c) for c in visits.columns])
+
+
 VISIT_FIELDS = ("ENC_TYPE", "DISCHARGE_DISPOSITION", "DISCHARGE_STATUS", "ADMITTING_SOURCE", "DRG")
 DRG_PREFIX = "MSDRG:"
 

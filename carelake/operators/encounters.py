@@ -50,6 +50,18 @@ def attach_day_encounters(days: DataFrame, stays: DataFrame, numbers: DataFrame)
     return d.join(stay_days(stays, numbers), ["bene_id", "day"], "left").select("bene_id", "day", number.alias("encounter_num"))
 
 
+def with_stay_encounter(stays: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Stays with ``encounter_num``, their own number."""
+    return stays.join(numbers.select("medpar_id", "encounter_num"), "medpar_id", "left")
+
+
+def with_day_encounter(rows: DataFrame, day: str, stays: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Rows with ``encounter_num``, the encounter of their person's ``day`` (see :func:`attach_day_encounters`)."""
+    covered = stay_days(stays, numbers).select("bene_id", F.col("day").alias(day), F.col("encounter_num").alias("__stay"))
+    number = F.coalesce(F.col("__stay"), day_encounter_num(F.col(day), F.col("bene_id")))
+    return rows.join(covered, ["bene_id", day], "left").withColumn("encounter_num", number).drop("__stay")
+
+
 def person_keys(patients: DataFrame, stays: DataFrame, numbers: DataFrame) -> DataFrame:
     """What keys a person's records: the columns of ``patients`` and ``stay_days``, the encounter of each day in a stay.
 

@@ -172,24 +172,27 @@ def procedure_candidates(df: DataFrame, group: SlotGroup, fallback_start: Column
     return out
 
 
-def carrier_diagnosis_facts(claims: DataFrame) -> DataFrame:
-    """Diagnosis facts of physician claims: principal and numbered slots, dated over the claim."""
+def carrier_diagnosis_facts(claims: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Diagnosis facts of physician claims: principal and numbered slots, dated over the claim.
+
+    Here and in the two functions below, columns named in ``keys`` ride along.
+    """
     start = as_midnight(F.col("clm_from_dt"))
     end = as_midnight(F.col("clm_thru_dt"))
-    return emit(claims, ["clm_id", "bene_id"], diagnosis_candidates(claims, CARRIER_DX_GROUPS, start, end))
+    return emit(claims, ["clm_id", "bene_id", *keys], diagnosis_candidates(claims, CARRIER_DX_GROUPS, start, end))
 
 
-def stay_diagnosis_facts(stays: DataFrame) -> DataFrame:
+def stay_diagnosis_facts(stays: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Admitting, numbered and external-cause diagnosis facts of hospital stays; PDX on slot 1 of DGNS."""
     start = as_midnight(F.col("admsn_dt"))
     end = as_midnight(F.col("dschrg_dt"))
-    carry = ["medpar_id", "bene_id", "ltst_clm_acrtn_dt"]
+    carry = ["medpar_id", "bene_id", "ltst_clm_acrtn_dt", *keys]
     return emit(stays, carry, diagnosis_candidates(stays, STAY_DX_GROUPS, start, end, pdx_groups=("DGNS",)))
 
 
-def stay_procedure_facts(stays: DataFrame) -> DataFrame:
+def stay_procedure_facts(stays: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Surgical procedure facts of hospital stays with filled-in procedure dates."""
-    carry = ["medpar_id", "bene_id", "ltst_clm_acrtn_dt"]
+    carry = ["medpar_id", "bene_id", "ltst_clm_acrtn_dt", *keys]
     return emit(stays, carry, procedure_candidates(stays, STAY_PX_GROUP, F.col("admsn_dt")))
 
 
@@ -444,25 +447,41 @@ def _with_person(name: str, df: DataFrame) -> DataFrame:
     return df.withColumn("bene_id", F.coalesce("bene_id", medicaid_key())) if name == "medicaid_summary" else df
 
 
-def keyed_facts(
-    name: str, df: DataFrame, people: DataFrame, numbers: DataFrame, schemes: frozenset | None = None, keep_unmapped: bool = False
-) -> DataFrame:
-    """The facts of :func:`table_facts` with ``encounter_num``, ``instance_num`` and the columns of ``people``.
+def _keyed_rows(name: str, df: DataFrame, people: DataFrame, numbers: DataFrame, keep_unmapped: bool = False) -> DataFrame:
+    """Source rows with the columns of ``people``, their day (``__day``) and its encounter (``__encounter``).
 
-    ``people`` are the person keys of :func:`carelake.operators.encounters.person_keys`. They are joined to the source
-    rows, before these become facts, so one row moves where its dozens of facts would. A stay's facts take the stay's
-    number in ``numbers``; others take the encounter of their day, which is that of the row for nearly all. Rows of
-    unmapped people drop, or keep a null ``patient_num`` with ``keep_unmapped``.
+    ``people`` are the person keys of :func:`carelake.operators.encounters.person_keys`. Rows of unmapped people drop,
+    or keep a null ``patient_num`` with ``keep_unmapped``.
     """
     spec = LOAD_SPECS[name]
-    keys = [c for c in people.columns if c != "bene_id"]
     rows = _with_person(name, df).join(people, "bene_id", "left" if keep_unmapped else "inner")
     own = F.lit(None).cast("long")
     if spec.stay:
         stays = numbers.select(F.col("medpar_id").alias(spec.stay), F.col("encounter_num").alias("__stay"))
         rows, own = rows.join(stays, spec.stay, "left"), F.col("__stay")
     rows = rows.withColumn("__day", F.to_date(_row_start(spec)))
-    rows = rows.withColumn("__encounter", F.coalesce(own, encounter_of(F.col("__day")))).drop("__stay")
+    return rows.withColumn("__encounter", F.coalesce(own, encounter_of(F.col("__day")))).drop("__stay")
+
+
+def encounter_records(name: str, df: DataFrame, people: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``encounter_num, patient_num, start_date, end_date`` of each source row that belongs to an encounter."""
+    return _keyed_rows(name, df, people, numbers).where(F.col("__encounter").isNotNull()).select(
+        F.col("__encounter").alias("encounter_num"), "patient_num", _row_start(LOAD_SPECS[name]).alias("start_date"),
+        as_midnight(F.col(LOAD_SPECS[name].end)).alias("end_date"),
+    )
+
+
+def keyed_facts(
+    name: str, df: DataFrame, people: DataFrame, numbers: DataFrame, schemes: frozenset | None = None, keep_unmapped: bool = False
+) -> DataFrame:
+    """The facts of :func:`table_facts` with ``encounter_num``, ``instance_num`` and the columns of ``people``.
+
+    Source rows are keyed before they become facts (see :func:`_keyed_rows`), so one row moves where its dozens of
+    facts would. A stay's facts take the stay's number in ``numbers``; others take the encounter of their day, which is
+    that of the row for nearly all.
+    """
+    keys = [c for c in people.columns if c != "bene_id"]
+    rows = _keyed_rows(name, df, people, numbers, keep_unmapped)
     facts = table_facts(name, rows, schemes, keys=(*keys, "__day", "__encounter"))
     day = F.to_date("start_date")
     same = F.col("stay_id").isNotNull() | (day == F.col("__day"))

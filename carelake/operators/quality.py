@@ -356,6 +356,24 @@ def age_distribution(patients: DataFrame, as_of: dt.date, bins: int = 25) -> Dat
     )
 
 
+def encounter_code_summary(diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
+    """Diagnoses, principal diagnoses, procedures and first date per encounter and person.
+
+    Both tables carry ``encounterid``, ``patid``, ``enc_type`` and ``providerid``. Repeated records all count.
+    """
+    keys = ["encounterid", "patid", "enc_type", "providerid"]
+    dx = diagnoses.select(*keys, F.lit(1).alias("dx"), (F.col("pdx") == "P").alias("main"), F.col("admit_date").alias("day"))
+    px = procedures.select(*keys, F.lit(0).alias("dx"), F.lit(False).alias("main"), F.col("px_date").alias("day"))
+    return dx.unionByName(px).groupBy("encounterid", "patid").agg(
+        F.min("enc_type").alias("enc_type"),
+        F.min("providerid").alias("providerid"),
+        F.sum("dx").alias("diagnoses"),
+        F.count_if("main").alias("principal"),
+        F.sum(1 - F.col("dx")).alias("procedures"),
+        F.min("day").alias("first_date"),
+    )
+
+
 def load_throughput(ledger: DataFrame) -> DataFrame:
     """Per upload status: uploads, id and time range, rows loaded, thousand rows per minute."""
     grouped = ledger.groupBy("load_status").agg(

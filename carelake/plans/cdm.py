@@ -96,28 +96,20 @@ def cdm_death(spark: SparkSession, source_dir: str) -> DataFrame:
 VISIT_LINK_COLUMNS = ", encounterid string, enc_type string, providerid string"
 
 
-def _with_visits(spark: SparkSession, source_dir: str, facts: DataFrame, visits: DataFrame) -> DataFrame:
-    """Add the id, type and provider of each fact's row of ENCOUNTER (``visits``).
-
-    They stay null for facts of a day on which no claim told a type of visit: such days have no row there.
-    """
-    stays = _t(spark, source_dir, "inpatient_stays")
-    keyed = encounters.attach_encounters(facts, stays, encounters.stay_encounter_numbers(stays))
-    visits = visits.select(
-        F.col("encounterid").cast("long").alias("encounter_num"), F.col("patid").cast("string").alias("bene_id"),
-        F.col("encounterid").cast("string").alias("encounterid"), "enc_type", "providerid",
-    )
-    return keyed.join(visits, ["encounter_num", "bene_id"], "left")
+def _with_visits(facts: DataFrame, visits: DataFrame) -> DataFrame:
+    """Add type and provider of each fact's encounter from ENCOUNTER (``visits``), whose ``patid`` is the facts' person."""
+    facts = facts.withColumn("encounterid", F.col("encounter_num").cast("string"))
+    return facts.join(visits.select("encounterid", "patid", "enc_type", "providerid"), ["encounterid", "patid"], "left")
 
 
 def cdm_diagnosis(spark: SparkSession, source_dir: str, visits: DataFrame | None = None) -> DataFrame:
     """DIAGNOSIS table from claim and stay diagnosis facts; with ``visits``, each row names its row of ENCOUNTER."""
     ontology = _t(spark, source_dir, "ontology_terms")
     lookup = require_unique(term.diagnosis_code_lookup(ontology), ["concept_cd"], "diagnosis code lookup")
-    facts = diagnosis_facts(spark, source_dir)
-    if visits is not None:
-        facts = _with_visits(spark, source_dir, facts, visits)
+    facts = diagnosis_facts(spark, source_dir, with_encounters=visits is not None)
     facts = facts.withColumnsRenamed({"fact_id": "diagnosisid", "bene_id": "patid"})
+    if visits is not None:
+        facts = _with_visits(facts, visits)
     return conform(
         cdm.cdm_diagnosis(
             facts,
@@ -129,26 +121,28 @@ def cdm_diagnosis(spark: SparkSession, source_dir: str, visits: DataFrame | None
     )
 
 
-def procedure_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stay procedure facts with a row id and the person."""
-    return fct.stay_procedure_facts(_t(spark, source_dir, "inpatient_stays")).select(
+def procedure_facts(spark: SparkSession, source_dir: str, with_encounters: bool = False) -> DataFrame:
+    """Stay procedure facts with a row id and the person; ``with_encounters`` adds ``encounter_num``, the stay's number."""
+    stays = _t(spark, source_dir, "inpatient_stays")
+    keys = ("encounter_num",) if with_encounters else ()
+    if with_encounters:
+        stays = encounters.with_stay_encounter(stays, encounters.stay_encounter_numbers(stays))
+    return fct.stay_procedure_facts(stays, keys).select(
         F.concat_ws(":", F.lit("IP"), "medpar_id", F.col("ltst_clm_acrtn_dt").cast("string"),
                     F.col("slot").cast("string")).alias("proceduresid"),
         F.col("bene_id").alias("patid"),
-        "medpar_id",
         "concept_cd",
         "start_date",
+        *keys,
     )
 
 
 def cdm_procedures(spark: SparkSession, source_dir: str, visits: DataFrame | None = None) -> DataFrame:
     """PROCEDURES table from stay procedure facts; with ``visits``, each row names its row of ENCOUNTER."""
     lookup = term.procedure_code_lookup(_t(spark, source_dir, "ontology_terms"))
-    facts = procedure_facts(spark, source_dir)
     if visits is None:
-        return conform(cdm.cdm_procedures(facts, lookup), PROCEDURES_COLUMNS)
-    facts = facts.withColumnsRenamed({"medpar_id": "stay_id", "patid": "bene_id"})
-    facts = _with_visits(spark, source_dir, facts, visits).withColumnRenamed("bene_id", "patid")
+        return conform(cdm.cdm_procedures(procedure_facts(spark, source_dir), lookup), PROCEDURES_COLUMNS)
+    facts = _with_visits(procedure_facts(spark, source_dir, with_encounters=True), visits)
     return conform(cdm.cdm_procedures(facts, lookup), PROCEDURES_COLUMNS + VISIT_LINK_COLUMNS)
 
 

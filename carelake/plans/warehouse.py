@@ -7,6 +7,7 @@ inside the session's shared checkpoint folder unless one is given.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from carelake.functions.numbering import ntile_assign
 from carelake.operators import cdm, deid, dimensions, encounters, quality
 from carelake.operators import facts as fct
 from carelake.operators import terminology as term
+from carelake.plans import cdm as cdm_plans
 from carelake.plans.deid import secret_of
+from carelake.plans.facts import ATTACH_CLAIM_ENCOUNTERS_SQL, STAY_ENCOUNTER_NUMBERS_SQL
 from carelake.session import work_dir
 from carelake.sources import uploads as up
 from carelake.sources.store import new_version_id, write_new
@@ -109,25 +112,25 @@ def claims_fact_load(
     return up.current_ledger(spark, warehouse).drop("seq")
 
 
-def keyed_claims_facts(
-    tables: dict[str, DataFrame], names: tuple[str, ...], patients: DataFrame, folder: str, schemes: frozenset | None = None
-) -> DataFrame:
-    """Facts of the named claims tables with patient and encounter numbers; the keys are written to ``folder``."""
-    stays = tables["inpatient_stays"]
+def written_keys(stays: DataFrame, patients: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Person keys and stay numbers, which key any claims row; written to ``folder`` and read back."""
     read = stays.sparkSession.read
     numbers = read.parquet(write_new(encounters.stay_encounter_numbers(stays), f"{folder}/stay_numbers"))
-    keys = read.parquet(write_new(encounters.person_keys(patients, stays, numbers), f"{folder}/person_keys"))
-    facts = None
-    for name in names:
-        part = fct.keyed_facts(name, tables[name], keys, numbers, schemes)
-        facts = part if facts is None else facts.unionByName(part)
-    return facts
+    return read.parquet(write_new(encounters.person_keys(patients, stays, numbers), f"{folder}/person_keys")), numbers
+
+
+def keyed_claims_facts(
+    tables: dict[str, DataFrame], names: tuple[str, ...], keys: tuple[DataFrame, DataFrame], schemes: frozenset | None = None
+) -> DataFrame:
+    """Facts of the named claims tables with patient and encounter numbers, from the keys of :func:`written_keys`."""
+    return reduce(DataFrame.unionByName, [fct.keyed_facts(name, tables[name], *keys, schemes) for name in names])
 
 
 def claims_observations(spark: SparkSession, source_dir: str, patients: DataFrame) -> DataFrame:
     """Dated facts of every claims table with patient and encounter numbers, as observation facts."""
     tables = read_tables(spark, source_dir, CLAIMS_TABLES)
-    keyed = keyed_claims_facts(tables, LOAD_TABLES, patients, work_dir(spark, "observations"))
+    keys = written_keys(tables["inpatient_stays"], patients, work_dir(spark, "observations"))
+    keyed = keyed_claims_facts(tables, LOAD_TABLES, keys)
     return observation_facts(keyed.where(F.col("start_date").isNotNull()))
 
 
@@ -256,7 +259,7 @@ def keyed_visit_facts(spark: SparkSession, source_dir: str, patients: DataFrame
     folder = work_dir(spark, "visits")
     if patients is None:
         patients = numbered_people(spark, tables, folder)
-    keyed = keyed_claims_facts(tables, VISIT_TABLES, patients, folder)
+    keyed = keyed_claims_facts(tables, VISIT_TABLES, written_keys(tables["inpatient_stays"], patients, folder))
     return spark.read.parquet(write_new(keyed, f"{folder}/keyed_facts"))
 
 
@@ -266,21 +269,28 @@ def _visits(spark, source_dir, keyed):
 
 
 def visit_dimension(spark: SparkSession, source_dir: str, patients: DataFrame | None = None) -> DataFrame:
-    """Visit dimension of the claims: one row per encounter and patient.
+    """Visit dimension of the claims: one row per encounter and patient that a visit field is known of."""
+    tables, keys = _visit_inputs(spark, source_dir, patients)
+    return _typed_visits(spark, source_dir, tables, keys)
 
-    Only facts whose concept sets a visit field are made.
-    """
+
+def _visit_inputs(spark, source_dir, patients):
     tables = read_tables(spark, source_dir, CLAIMS_TABLES)
     folder = work_dir(spark, "visits")
     if patients is None:
         patients = numbered_people(spark, tables, folder)
+    return tables, written_keys(tables["inpatient_stays"], patients, folder)
+
+
+def _typed_visits(spark, source_dir, tables, keys):
+    """Visits from those facts alone whose concept sets a visit field; no others are made."""
     ranks = term.encounter_code_ranks(read_table(spark, source_dir, "ontology_terms"))
     field_concepts = ranks.select("concept_cd").distinct().withColumn("__sets_field", F.lit(True))
     # The schemes that can set a visit field: one per source column, a handful in all.
     schemes = frozenset(
         r[0] for r in ranks.select(F.substring_index("concept_cd", ":", 1)).distinct().collect()
     ) | {dimensions.DRG_PREFIX.rstrip(":")}
-    facts = keyed_claims_facts(tables, VISIT_TABLES, patients, folder, schemes)
+    facts = keyed_claims_facts(tables, VISIT_TABLES, keys, schemes)
     keyed = (
         facts.join(field_concepts, "concept_cd", "left")
         .where(F.col("__sets_field").isNotNull() | F.col("concept_cd").startswith(dimensions.DRG_PREFIX))
@@ -290,8 +300,14 @@ def visit_dimension(spark: SparkSession, source_dir: str, patients: DataFrame |
 
 
 def cdm_encounter(spark: SparkSession, source_dir: str, patients: DataFrame | None = None) -> DataFrame:
-    """ENCOUNTER table from the visit dimension."""
-    return cdm.cdm_encounter(visit_dimension(spark, source_dir, patients))
+    """ENCOUNTER table: the visit dimension, and the encounters of records that tell no visit field.
+
+    So every diagnosis and procedure finds its encounter here.
+    """
+    tables, keys = _visit_inputs(spark, source_dir, patients)
+    visits = _typed_visits(spark, source_dir, tables, keys)
+    records = reduce(DataFrame.unionByName, [fct.encounter_records(name, tables[name], *keys) for name in VISIT_TABLES])
+    return cdm.cdm_encounter(dimensions.complete_visits(visits, records))
 
 
 def encounters_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -323,3 +339,46 @@ def procedures_per_encounter(spark: SparkSession, source_dir: str) -> DataFrame:
     lookup = term.procedure_code_lookup(read_table(spark, source_dir, "ontology_terms"))
     px = keyed.where(F.col("modifier_cd") == fct.PX_MODIFIER).join(lookup, "concept_cd")
     return quality.procedures_per_encounter(_with_enc_type(px, visits))
+
+
+class MissingEncounter(RuntimeError):
+    """Diagnoses or procedures name an encounter that the ENCOUNTER table lacks."""
+
+
+def encounter_code_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many diagnoses and procedures each encounter has, with its type and provider.
+
+    ENCOUNTER, DIAGNOSIS and PROCEDURES are written first; the job stops if a record lacks its encounter.
+    """
+    folder = work_dir(spark, "encounter-codes")
+    people = numbered_people(spark, read_tables(spark, source_dir, CLAIMS_TABLES), folder)
+    ids = people.select(F.col("patient_num").cast("string").alias("patid"), "bene_id")
+    visits = cdm_encounter(spark, source_dir, people).join(ids, "patid").drop("patid").withColumnRenamed("bene_id", "patid")
+    visits = spark.read.parquet(write_new(visits, f"{folder}/encounter"))
+    diagnoses, procedures = (
+        spark.read.parquet(write_new(table(spark, source_dir, visits), f"{folder}/{table.__name__}"))
+        for table in (cdm_plans.cdm_diagnosis, cdm_plans.cdm_procedures)
+    )
+    missing = sum(table.where("enc_type IS NULL").count() for table in (diagnoses, procedures))
+    if missing:
+        raise MissingEncounter(f"{missing} diagnoses and procedures have no row in ENCOUNTER")
+    return quality.encounter_code_summary(diagnoses, procedures)
+
+
+def _encounter_code_counts_sql() -> str:
+    records = f"""
+SELECT diagnosisid AS id, patid, admit_date AS day, 1 AS dx, CAST(pdx = 'P' AS INTEGER) AS main
+FROM ({cdm_plans.CDM_DIAGNOSIS_SQL}) d
+UNION ALL SELECT proceduresid, patid, px_date, 0, 0 FROM ({cdm_plans.CDM_PROCEDURES_SQL}) p"""
+    return f"""
+SELECT CAST(coalesce(s.encounter_num, c.encounter_num) AS VARCHAR) AS encounterid, r.patid, sum(r.dx) AS diagnoses,
+       sum(r.main) AS principal, sum(1 - r.dx) AS procedures, min(r.day) AS first_date
+FROM ({records}) r
+LEFT JOIN ({STAY_ENCOUNTER_NUMBERS_SQL}) s ON r.id LIKE 'IP:%' AND s.medpar_id = split_part(r.id, ':', 2)
+LEFT JOIN ({ATTACH_CLAIM_ENCOUNTERS_SQL}) c ON r.id LIKE 'CC:%' AND c.bene_id = r.patid AND c.day = r.day
+GROUP BY ALL
+"""
+
+
+# The counts alone: type and provider come from the visit dimension, which has no statement in SQL.
+ENCOUNTER_CODE_COUNTS_SQL = _encounter_code_counts_sql()
