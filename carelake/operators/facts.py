@@ -354,7 +354,9 @@ class LoadSpec:
     """Roles of one claims table in the fact load.
 
     ``key`` columns identify a source row; ``start``/``end``/``update`` give the fact dates; ``provider``
-    the provider column; ``stay`` the column holding the fact's own stay id, if any.
+    the provider column; ``stay`` the column holding the fact's own stay id, if any. ``diagnoses`` and ``procedures``
+    are its code slots, ``principal`` the diagnosis groups whose first slot is the principal one (None: all).
+    ``quantity`` and ``supply`` ride along with each fact of a prescription.
     """
 
     key: tuple[str, ...]
@@ -367,6 +369,11 @@ class LoadSpec:
     schemes: dict = field(default_factory=dict)
     wide_text: tuple[str, ...] = ()
     year: str | None = None
+    diagnoses: tuple[SlotGroup, ...] = ()
+    procedures: SlotGroup | None = None
+    principal: tuple[str, ...] | None = None
+    quantity: str | None = None
+    supply: str | None = None
 
 
 def _slot_columns(groups) -> tuple[str, ...]:
@@ -390,13 +397,43 @@ LOAD_SPECS = {
     "medicaid_summary": LoadSpec(("msis_id", "state_cd", "max_yr_dt"), None, "extract_dt", None, year="extract_dt"),
     "inpatient_stays": LoadSpec(
         ("medpar_id", "ltst_clm_acrtn_dt"), "admsn_dt", "dschrg_dt", "ltst_clm_acrtn_dt", "org_npi_num", "medpar_id",
-        roles=_slot_columns(STAY_DX_GROUPS + (STAY_PX_GROUP,)) + _POA, schemes={"drg_cd": "MSDRG"},
+        roles=_POA, schemes={"drg_cd": "MSDRG"}, diagnoses=STAY_DX_GROUPS, procedures=STAY_PX_GROUP, principal=("DGNS",),
     ),
     "carrier_claims": LoadSpec(
-        ("clm_id",), "clm_from_dt", "clm_thru_dt", "nch_wkly_proc_dt", roles=_slot_columns(CARRIER_DX_GROUPS)
+        ("clm_id",), "clm_from_dt", "clm_thru_dt", "nch_wkly_proc_dt", diagnoses=CARRIER_DX_GROUPS
     ),
     "carrier_lines": LoadSpec(("clm_id", "line_num"), "clm_thru_dt", "clm_thru_dt", "line_last_expns_dt", "prf_physn_npi"),
-    "drug_events": LoadSpec(("pde_id",), "srvc_dt", "srvc_dt", "srvc_dt", "prscrbr_id"),
+    "drug_events": LoadSpec(("pde_id",), "srvc_dt", "srvc_dt", "srvc_dt", "prscrbr_id", quantity="qty_dspnsd_num",
+                            supply="days_suply_num"),
+    # Sources of other deliveries: outpatient and Medicaid claims, and prescriptions of earlier years. Medicaid
+    # claims don't tell the version of a diagnosis.
+    "outpatient_base_claims_k": LoadSpec(
+        ("clm_id",), "clm_from_dt", "clm_thru_dt", "nch_wkly_proc_dt", "at_physn_npi",
+        diagnoses=(CARRIER_DX_GROUPS[0], numbered("ICD_DGNS", "icd_dgns_cd{n}", "icd_dgns_vrsn_cd{n}", 25)),
+        procedures=numbered("ICD_PRCDR", "icd_prcdr_cd{n}", "icd_prcdr_vrsn_cd{n}", 25, "prcdr_dt{n}"),
+    ),
+    "outpatient_revenue_center_k": LoadSpec(
+        ("clm_id", "clm_line_num"), "clm_thru_dt", "clm_thru_dt", "rev_cntr_dt", "rndrng_physn_npi",
+        procedures=SlotGroup("HCPCS", (("hcpcs_cd", None, None),)),
+    ),
+    "maxdata_ip": LoadSpec(
+        ("msis_id", "srvc_bgn_dt"), "srvc_bgn_dt", "srvc_end_dt", "srvc_end_dt", "npi", schemes={"drg_rel_group": "DRG"},
+        diagnoses=(numbered("DIAG", "diag_cd_{n}", None, 10),),
+        procedures=numbered("PRCDR", "prcdr_cd_{n}", "prcdr_cd_sys_{n}", 6),
+    ),
+    "maxdata_ot": LoadSpec(
+        ("msis_id", "srvc_bgn_dt"), "srvc_bgn_dt", "srvc_end_dt", "srvc_end_dt", "npi",
+        diagnoses=(numbered("DIAG", "diag_cd_{n}", None, 2),),
+        procedures=SlotGroup("PRCDR", (("prcdr_cd", "prcdr_cd_sys", None),)),
+    ),
+    "maxdata_rx": LoadSpec(
+        ("msis_id", "prscrptn_fill_dt"), "prscrptn_fill_dt", "prscrptn_fill_dt", "prscrptn_fill_dt", "npi",
+        quantity="qty_srvc_units", supply="days_supply",
+    ),
+    "pde_saf": LoadSpec(
+        ("pde_id",), "srvc_dt", "srvc_dt", "srvc_dt", "prscrbr_id", schemes={"prod_srvc_id": "NDC"},
+        quantity="qty_dspnsd_num", supply="days_suply_num",
+    ),
 }
 
 LOAD_COLUMNS = [
@@ -514,14 +551,15 @@ def table_facts(name: str, df: DataFrame, schemes: frozenset | None = None, keys
         candidates = fill_candidates() if schemes is None or "NDC" in schemes or "FILL_NUM" in schemes else []
     else:
         start = F.col("__start")
-        roles = {*spec.key, spec.start, spec.end, spec.update, spec.provider, "bene_id", "extract_dt", *spec.roles}
+        slots = _slot_columns((*spec.diagnoses, *([spec.procedures] if spec.procedures else [])))
+        roles = {*spec.key, spec.start, spec.end, spec.update, spec.provider, spec.quantity, spec.supply, "bene_id",
+                 "extract_dt", *spec.roles, *slots}
         plain_spec = TableSpec(roles=tuple(r for r in roles if r), wide_text=spec.wide_text, schemes=spec.schemes)
         candidates = plain_candidates(df, plain_spec, start, end, keys, only=schemes)
-        if schemes is None and name == "inpatient_stays":
-            candidates += diagnosis_candidates(df, STAY_DX_GROUPS, start, end, pdx_groups=("DGNS",))
-            candidates += procedure_candidates(df, STAY_PX_GROUP, F.col("admsn_dt"))
-        elif schemes is None and name == "carrier_claims":
-            candidates += diagnosis_candidates(df, CARRIER_DX_GROUPS, start, end)
+        if schemes is None:
+            candidates += diagnosis_candidates(df, spec.diagnoses, start, end, spec.principal)
+        if schemes is None and spec.procedures:
+            candidates += procedure_candidates(df, spec.procedures, F.col(spec.start))
     if not candidates:
         # Keeps the fact columns while emitting nothing.
         candidates = [fact(F.lit(False), F.lit(None).cast("string"))]
@@ -532,12 +570,18 @@ def table_facts(name: str, df: DataFrame, schemes: frozenset | None = None, keys
         (as_midnight(F.col(spec.update)) if spec.update else F.lit(None).cast("timestamp_ntz")).alias("update_date"),
         (F.col(spec.stay) if spec.stay else F.lit(None).cast("string")).alias("stay_id"),
     ]
-    if name == "drug_events":
-        carry += [F.col("qty_dspnsd_num").cast("double").alias("quantity_num"),
-                  F.col("days_suply_num").cast("double").alias("confidence_num")]
+    if spec.quantity:
+        carry += [F.col(spec.quantity).cast("double").alias("quantity_num"),
+                  F.col(spec.supply).cast("double").alias("confidence_num")]
     return _conform(emit(src_df, [*carry, *keys], candidates), name, keys)
 
 
+def is_coded() -> Column:
+    """Whether a fact is a diagnosis, a procedure, a diagnosis-related group or a drug."""
+    modifier, concept = F.col("modifier_cd"), F.col("concept_cd")
+    return modifier.startswith("DX:") | (modifier == PX_MODIFIER) | concept.startswith("DRG:") | concept.startswith("NDC:")
+
+
 def _conform(facts: DataFrame, name: str, keys: tuple[str, ...] = ()) -> DataFrame:
     cols = {
         "source_table": F.lit(name),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.keys import medicaid_key
 from carelake.functions.numbering import ntile_assign
+from carelake.functions.shape import conform
 from carelake.operators import cdm, deid, dimensions, encounters, quality
 from carelake.operators import facts as fct
 from carelake.operators import terminology as term
@@ -134,6 +135,34 @@ def claims_observations(spark: SparkSession, source_dir: str, patients: DataFram
     return observation_facts(keyed.where(F.col("start_date").isNotNull()))
 
 
+OTHER_FACT_COLUMNS = (
+    "source_table string, bene_id string, concept_cd string, start_date timestamp, provider_id string, "
+    "quantity_num double, confidence_num double"
+)
+
+
+def load_other_claims(
+    spark: SparkSession, source_dir: str, sources: dict[str, DataFrame], warehouse: str | None = None
+) -> DataFrame:
+    """Load claims beyond the six tables of ``source_dir``, one upload per source; returns their coded facts.
+
+    ``sources`` holds outpatient, Medicaid or older drug claims under names that ``LOAD_SPECS`` knows. Their people are
+    numbered together with those of ``source_dir``, and days within a hospital stay there take its encounter. Facts of
+    other columns are loaded too. Facts that name no person are left out.
+    """
+    warehouse = warehouse or work_dir(spark, "other-claims")
+    run = f"{warehouse}/runs/{new_version_id()}"
+    tables = read_tables(spark, source_dir, CLAIMS_TABLES)
+    keys = written_keys(tables["inpatient_stays"], numbered_people(spark, {**tables, **sources}, run), run)
+    names = sorted(sources)
+    facts = reduce(DataFrame.unionByName, [
+        fct.keyed_facts(name, sources[name], *keys).withColumn("__upload", F.lit(n)) for n, name in enumerate(names)
+    ])
+    up.load_ranged_uploads(facts, warehouse, dict(enumerate(names)), SOURCE_CD, "__upload", "load_other_claims",
+                           MAX_NULL_START_SHARE)
+    return conform(up.uploaded_facts(spark, warehouse).where(fct.is_coded()), OTHER_FACT_COLUMNS)
+
+
 def known_people(tables: dict[str, DataFrame]) -> DataFrame:
     """``person``: every ``bene_id`` and every Medicaid key that the claims tables name."""
     ids = tables["medicaid_summary"].select(medicaid_key().alias("person"))
