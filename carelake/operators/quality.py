@@ -317,21 +317,28 @@ def age_distribution(patients: DataFrame, as_of: dt.date, bins: int = 25) -> Dat
     """Age statistics and an equal-width histogram, overall (``all``) and per site.
 
     Age is days from birth to death (or ``as_of``) / 365.25; null births and negative ages are excluded.
-    Bins split [min, max] of the group; the maximum falls in the last bin.
+    Bins split [min, max] of the group; the maximum falls in the last bin. Patients are counted per site and age in days
+    first, and everything is rolled up from these counts, which a life's length bounds.
     """
     end = F.coalesce(F.col("death_date"), F.lit(as_of).cast("timestamp_ntz"))
     ages = (
-        patients.select("site", (F.datediff(end, F.col("birth_date")) / 365.25).alias("age"))
-        .where(F.col("age").isNotNull() & (F.col("age") >= 0))
-        .select(F.explode(F.array(F.lit("all"), F.col("site"))).alias("grp"), "age")
+        patients.select("site", F.datediff(end, F.col("birth_date")).alias("days"))
+        .where(F.col("days") >= 0)
+        .groupBy("site", "days")
+        .agg(F.count("*").alias("patients"))
+        .select(F.explode(F.array(F.lit("all"), F.col("site"))).alias("grp"), (F.col("days") / 365.25).alias("age"), "patients")
     )
     stats = ages.groupBy("grp").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("age").alias("mean_age"),
-        F.stddev_samp("age").alias("sd_age"),
+        F.sum("patients").alias("n"),
+        (F.sum(F.col("age") * F.col("patients")) / F.sum("patients")).alias("mean_age"),
         F.min("age").alias("lo_all"),
         F.max("age").alias("hi_all"),
     )
+    squares = F.sum(F.col("patients") * F.pow(F.col("age") - F.col("mean_age"), 2))
+    spread = ages.join(stats, "grp").groupBy("grp").agg(
+        F.sqrt(F.try_divide(squares, F.first("n") - 1)).alias("sd_age")
+    )
+    stats = stats.join(spread, "grp")
     width = (F.col("hi_all") - F.col("lo_all")) / bins
     binned = (
         ages.join(stats.select("grp", "lo_all", "hi_all"), "grp")
@@ -341,7 +348,7 @@ def age_distribution(patients: DataFrame, as_of: dt.date, bins: int = 25) -> Dat
             .otherwise(F.lit(bins)),
         )
         .groupBy("grp", "bin")
-        .agg(F.count(F.lit(1)).alias("n_bin"))
+        .agg(F.sum("patients").alias("n_bin"))
     )
     grid = stats.select("*", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return grid.join(binned, ["grp", "bin"], "left").select(

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.numbering import dense_number
+
 DX_ROOT = "\\PCORI\\DIAGNOSIS\\"
 PX_ROOT = "\\PCORI\\PROCEDURE\\"
 ENCOUNTER_ROOT = "\\PCORI\\ENCOUNTER\\"
@@ -226,10 +228,9 @@ def concept_patient_counts(
 
     A term that already has a count keeps it unless ``reset``; only null counts are filled.
 
-    Child counts cannot be summed (a patient may sit under several children), so patients are deduplicated
-    per concept, joined to every ancestor of the concept's terms, and counted distinct per ancestor in one
-    job. The distinct count aggregates partially on (ancestor, patient) first, so even the root, which
-    every patient reaches, is counted without funnelling raw rows to one task.
+    Child counts cannot be summed, since a patient may sit under several children. So patients are numbered densely, each
+    concept gets a bitmap of its patients per block of numbers, and an ancestor's bitmap joins those of the concepts below
+    it. Facts move once, to the task of their patient's block; no row is made for a patient and an ancestor.
     """
     pairs = subtree_pairs(terms)
     codes = terms.where(F.col("c_basecode").isNotNull()).select(
@@ -239,10 +240,18 @@ def concept_patient_counts(
     patient_concepts = facts.select(F.col(patient_col).alias("patient"), "concept_cd").where(
         F.col("patient").isNotNull()
     ).distinct()
+    numbers = dense_number(patient_concepts.select("patient").distinct(), ["patient"], "number")
     counts = (
-        patient_concepts.join(concept_ancestors, "concept_cd")
+        patient_concepts.join(numbers, "patient")
+        .select("concept_cd", F.bitmap_bucket_number("number").alias("block"), F.bitmap_bit_position("number").alias("bit"))
+        .repartition("block")
+        .groupBy("block", "concept_cd")
+        .agg(F.bitmap_construct_agg("bit").alias("patients"))
+        .join(concept_ancestors, "concept_cd")
+        .groupBy("block", "ancestor")
+        .agg(F.bitmap_count(F.bitmap_or_agg("patients")).alias("n"))
         .groupBy("ancestor")
-        .agg(F.count_distinct("patient").alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     n = F.coalesce(F.col("n"), F.lit(0))
     total = (

@@ -258,8 +258,24 @@ def step_log_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return step_log_views(spark.read.schema(STEP_LOG_SCHEMA).json(log_path))
 
 
+# A step starts a path if it has no parent, or one that the log lacks.
+STEP_PATHS_SQL = """
+WITH RECURSIVE steps AS (SELECT name, min(parent) AS parent FROM {log} GROUP BY name),
+paths(name, path) AS (
+  SELECT s.name, concat_ws('/', s.parent, s.name) FROM steps s LEFT ANTI JOIN steps p ON p.name = s.parent
+  UNION ALL
+  SELECT s.name, concat(p.path, '/', s.name) FROM steps s JOIN paths p ON s.parent = p.name
+)
+SELECT name, path FROM paths
+"""
+
+
 def step_log_views(log: DataFrame) -> DataFrame:
-    """Three views of step records as one table: ``rate``, ``top`` and ``tree`` rows."""
+    """Three views of step records as one table: ``rate``, ``top`` and ``tree`` rows.
+
+    A ``tree`` row is named by the path of its step, from the step that started everything.
+    """
+    paths = log.sparkSession.sql(STEP_PATHS_SQL, log=log)
     rate = log.where(F.col("event") == "upload").select(
         F.lit("rate").alias("view"), "name", F.col("rows").alias("rows"),
         F.round(F.try_divide(F.col("rows"), F.col("seconds")), 1).alias("value"), "status",
@@ -267,9 +283,9 @@ def step_log_views(log: DataFrame) -> DataFrame:
     top = log.where(F.col("parent").isNull() & (F.col("status") == up.OK)).select(
         F.lit("top").alias("view"), "name", "rows", F.col("seconds").alias("value"), "status"
     )
-    tree = log.select(
+    tree = log.join(paths, "name", "left").select(
         F.lit("tree").alias("view"),
-        F.concat_ws("/", F.coalesce("parent", F.lit("")), "name").alias("name"),
+        F.coalesce("path", "name").alias("name"),
         "rows", F.col("seconds").alias("value"), "status",
     )
     return rate.unionByName(top).unionByName(tree)
