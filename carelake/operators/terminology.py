@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.numbering import dense_number
+from carelake.session import checkpoint_dir
 
 DX_ROOT = "\\PCORI\\DIAGNOSIS\\"
 PX_ROOT = "\\PCORI\\PROCEDURE\\"
@@ -237,9 +238,11 @@ def concept_patient_counts(
         F.col("c_fullname").alias("descendant"), F.col("c_basecode").alias("concept_cd")
     ).distinct()
     concept_ancestors = pairs.join(codes, "descendant").select("ancestor", "concept_cd").distinct()
+    checkpoint_dir(facts.sparkSession)
+    # Read twice below; facts are made once.
     patient_concepts = facts.select(F.col(patient_col).alias("patient"), "concept_cd").where(
         F.col("patient").isNotNull()
-    ).distinct()
+    ).distinct().checkpoint()
     numbers = dense_number(patient_concepts.select("patient").distinct(), ["patient"], "number")
     counts = (
         patient_concepts.join(numbers, "patient")
