@@ -46,6 +46,14 @@ def test_overlap_sweep_counts_pairs_like_a_self_join(spark):
     assert (row.overlap_pairs, row.patients) == (3, 2)
 
 
+def test_overlap_sweep_passes_over_the_spans_once(spark, capsys):
+    spans = spark.range(10).selectExpr(
+        "string(id) patid", "DATE'2013-01-01' enr_start_date", "DATE'2013-01-31' enr_end_date", "'AB' raw_basis"
+    )
+    quality.coverage_overlaps(spans).explain()
+    assert capsys.readouterr().out.count("Range (0, 10") == 1
+
+
 def test_shifted_enrollment_moves_whole_months(spark, sf001):
     out = reports.shifted_enrollment(spark, sf001)
     assert out.where("day(enr_start_date) <> 1").count() == 0
