@@ -195,4 +195,4 @@ def reconcile_manifest(loaded: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def folder_of(path_col: Column) -> Column:
     """Name of the folder holding a file: a delivery file written as a folder of parts is named by it."""
-    return F.regexp_extract(path_col, r"([^/]+)/[^/]+$", 1)
+    return F.substring_index(F.substring_index(path_col, "/", -2), "/", 1)

@@ -94,3 +94,12 @@ def test_published_tables_join(spark, sf0001, tmp_path):
         assert table.where(f"{key} like 'IP:%' and encounterid is null").count() == 0
     assert set(rows) == {"DEMOGRAPHIC", "ENCOUNTER", "DIAGNOSIS", "PROCEDURES", "DISPENSING", "DEATH", "ENROLLMENT"}
     assert all(r.ok and r.rows == r.published_rows for r in rows.values())
+
+
+def test_folder_of_a_file_is_cut_without_a_pattern(spark, capsys):
+    # A pattern is matched anew for every row of a delivery and took most of the time.
+    files = spark.createDataFrame([("file:/in/carrier_lines_2013/part-0.parquet",), ("file:/in/a b/x",)], "path string")
+    folders = files.select(dlv.folder_of(files.path).alias("folder"))
+    assert [r.folder for r in folders.collect()] == ["carrier_lines_2013", "a b"]
+    folders.explain()
+    assert "regexp" not in capsys.readouterr().out
