@@ -101,3 +101,17 @@ def test_attachment_losses_by_hand(spark):
     known = spark.createDataFrame([("p",), ("p",), ("x",)], "person string")
     got = sorted(tuple(r) for r in quality.attachment_losses(sets, known).collect())
     assert got == [("a", 6, 2, 4, 2), ("b", 1, 1, 0, 0), ("none", 0, 0, 0, 0)]
+
+
+def test_each_upload_is_promoted_by_itself(spark, tmp_path, monkeypatch):
+    work, prod = str(tmp_path / "work"), str(tmp_path / "prod")
+    day = F.lit("2014-01-01").cast("timestamp_ntz").alias("start_date")
+    facts = spark.range(30).select((F.col("id") % 2).alias("part"), day, "id")
+    up.load_ranged_uploads(facts, work, {0: "a", 1: "b", 2: "none"}, "SRC", "part")
+    copied, write = [], up.write_attempt
+    monkeypatch.setattr(up, "write_attempt", lambda facts, *to: copied.append(to[1]) or write(facts, *to))
+    ledger = {r.upload_label: r for r in up.promote_uploads(spark, work, prod).collect()}
+    assert {k: (r.load_status, r.loaded_record) for k, r in ledger.items()} == {
+        "a": (up.OK, 15), "b": (up.OK, 15), "none": (up.OK, 0)}
+    assert sorted(copied) == sorted(ledger[k].upload_id for k in "ab") and up.uploaded_facts(spark, prod).count() == 30
+    assert up.promote_uploads(spark, work, prod).count() == 0
