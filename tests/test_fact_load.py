@@ -103,6 +103,13 @@ def test_attachment_losses_by_hand(spark):
     assert got == [("a", 6, 2, 4, 2), ("b", 1, 1, 0, 0), ("none", 0, 0, 0, 0)]
 
 
+def test_source_rows_move_to_the_files_of_their_uploads(spark):
+    fills = spark.range(4000).selectExpr("id AS pde_id", "string(id % 50) AS bene_id", "int(id % 50 div 10) + 1 AS chunk_num")
+    rows = fct.in_files(fills, "drug_events", 3, 5, F.col("chunk_num")).withColumn("part", F.spark_partition_id())
+    parts = rows.groupBy("part").agg(F.count_distinct("chunk_num").alias("ranges"), F.count("*").alias("n")).collect()
+    assert len(parts) == 15 and {p.ranges for p in parts} == {1} and max(p.n for p in parts) < 400
+
+
 def test_each_upload_is_promoted_by_itself(spark, tmp_path, monkeypatch):
     work, prod = str(tmp_path / "work"), str(tmp_path / "prod")
     day = F.lit("2014-01-01").cast("timestamp_ntz").alias("start_date")
