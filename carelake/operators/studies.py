@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelake.operators.enrollment import SUMMARIES_PER_TASK
+from carelake.session import partitions_for
+
 DIED = "20"
 READMISSION_DAYS = 30
 # Months before the first diagnosis in which all medical claims must be visible.
@@ -98,9 +101,12 @@ def comparison_pool(first: DataFrame, spans: DataFrame, summary: DataFrame) -> D
         .withColumn("year", F.year("month"))
     )
     line = Window.partitionBy(*STRATUM).orderBy(F.col("index_date").desc_nulls_first())
+    # Summaries are small on disk, so both sides would be sent whole to every task; merging keeps tasks small.
     return (
-        months.join(people.dropna(subset=["sex", "birth_year"]), ["bene_id", "year"])
-        .join(first, "bene_id", "left")
+        months.join(first.hint("merge"), "bene_id", "left")
+        .join(people.dropna(subset=["sex", "birth_year"]).hint("merge"), ["bene_id", "year"])
+        # As many partitions as the summaries need, so that the lines a task sorts don't grow with them.
+        .repartition(partitions_for(summary, SUMMARIES_PER_TASK), *STRATUM)
         .select(
             *STRATUM, "bene_id", "index_date", (F.rank().over(line) - 1).alias("healthy"),
             F.row_number().over(line.orderBy(F.col("index_date").desc_nulls_first(), "bene_id")).alias("place"),

@@ -8,6 +8,7 @@ import pytest
 from carelake.operators import studies
 from carelake.plans import enrollment
 from carelake.plans import studies as jobs
+from carelake.sources.tables import read_table
 from tests.oracle import assert_same_rows, duckdb_rows
 
 STATEMENTS = [
@@ -77,6 +78,16 @@ def test_comparators_are_eligible_and_complete(spark, data_root):
     assert sorted(rows) == sorted(tuple(r) for r in jobs.matched_comparators(spark, source).collect())
 
 
+def test_no_task_holds_everyone_who_could_be_compared(spark, sf001, monkeypatch):
+    monkeypatch.setattr(studies, "SUMMARIES_PER_TASK", 50)
+    summary = read_table(spark, sf001, "bene_summary")
+    spans = enrollment.medical_enrollment_spans(spark, sf001)
+    pool = studies.comparison_pool(jobs._first_diagnoses(spark, sf001), spans, summary)
+    plan = pool._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+    assert pool.rdd.getNumPartitions() >= summary.count() / 50
+
+
 def test_each_eligible_person_is_equally_likely(spark):
     day = dt.date(2014, 5, 3)
     month = day.replace(day=1)
