@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 
@@ -96,3 +97,18 @@ def test_numeric_codes_stay_codes(spark):
     assert got == want
     loaded = {r.concept_cd for r in facts.table_facts("medicaid_summary", summary).collect()}
     assert loaded == {concept for _, concept, _ in want}
+
+
+def test_facts_of_a_wide_table_are_made_by_small_methods(spark, capsys):
+    """The JVM never compiles a method of more than 8,000 bytes, and runs it many times slower."""
+    columns = [f"answer_{n}" for n in range(70)]
+    rows = spark.createDataFrame(
+        [("p1", 2010, dt.date(2011, 1, 1), *[str(n) if n % 2 else None for n in range(70)])],
+        f"bene_id string, bene_enrollmt_ref_yr int, extract_dt date, {', '.join(f'{c} string' for c in columns)}",
+    )
+    made = facts.bene_summary_facts(rows)
+    made.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+    concepts = {r.concept_cd for r in made.collect()}
+    assert concepts == {f"ANSWER_{n}:{n}" for n in range(1, 70, 2)} | {"BENE_ENROLLMT_REF_YR:"}
