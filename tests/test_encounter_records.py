@@ -31,6 +31,17 @@ def test_published_records_name_their_encounter(spark, sf0001, tmp_path):
         assert records.join(visits, ["encounterid", "patid"], "left_anti").count() == 0
 
 
+def test_visits_are_looked_up_before_facts_are_made(spark, sf0001):
+    visits = spark.createDataFrame([], "encounterid string, patid string, enc_type string, providerid string")
+    for table in (cdm.cdm_diagnosis, cdm.cdm_procedures):
+        plan = table(spark, sf0001, visits)._jdf.queryExecution().analyzed().toString()
+        joins = [i for i, line in enumerate(plan.splitlines()) if "Join LeftOuter" in line and "encounterid" in line]
+        facts = [i for i, line in enumerate(plan.splitlines()) if "Expand [" in line]
+        # A plan lists each step above those that it reads from.
+        assert joins and len(joins) == len(facts)
+        assert all(fact < join for fact, join in zip(facts, joins))
+
+
 def test_visits_are_completed_from_records(spark):
     day = [dt.datetime(2014, 1, d) for d in range(1, 9)]
     visits = spark.createDataFrame(
