@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from carelake.operators import dimensions
+from carelake.functions.keys import day_encounter_num
+from carelake.operators import dimensions, encounters
 from carelake.plans import cdm, pipeline, warehouse
 from carelake.sources.store import read_current
 from tests.oracle import assert_same_rows
@@ -42,6 +44,34 @@ def test_visits_are_looked_up_before_facts_are_made(spark, sf0001):
         assert all(fact < join for fact, join in zip(facts, joins))
 
 
+def test_days_find_their_visit_with_one_join(spark):
+    jan = [dt.date(2014, 1, d) for d in range(1, 32)]
+    stays = spark.createDataFrame(
+        [("s1", "a", jan[0], jan[2]), ("s1", "a", jan[0], jan[2]), ("s2", "b", jan[0], jan[2]), ("s3", "b", jan[9], None)],
+        "medpar_id string, bene_id string, admsn_dt date, dschrg_dt date",
+    )
+    numbers = spark.createDataFrame([("s1", 1), ("s2", 2), ("s3", 3)], "medpar_id string, encounter_num long")
+    days = spark.createDataFrame([("a", jan[4]), ("b", jan[4])], "person string, day date")
+    outside = {r[0]: str(r[1]) for r in days.select("person", day_encounter_num(F.col("day"), F.col("person"))).collect()}
+    visits = spark.createDataFrame(
+        [("1", "a", "IP", "x"), ("2", "other", "IP", "x"), (outside["a"], "a", "AV", None)],
+        "encounterid string, patid string, enc_type string, providerid string",
+    )
+    rows = [(1, "a", jan[1]), (2, "a", jan[4]), (2, "a", jan[4]), (3, "b", jan[2]), (4, "b", jan[4]), (5, "a", None), (6, None, jan[1])]
+    claims = spark.createDataFrame(rows, "clm_id int, bene_id string, day date")
+    found = encounters.with_day_encounter(claims, "day", stays, numbers, visits)
+    assert sorted(tuple(r) for r in found.select("clm_id", *encounters.VISIT_COLUMNS).collect()) == [
+        (1, "1", "IP", "x"), (2, outside["a"], "AV", None), (2, outside["a"], "AV", None), (3, "2", None, None),
+        (4, outside["b"], None, None), (5, None, None, None), (6, None, None, None),
+    ]
+    # Claims are the first input of each step that they pass.
+    step, joins = found._jdf.queryExecution().analyzed(), 0
+    while step.children().size():
+        joins += step.nodeName() == "Join"
+        step = step.children().head()
+    assert joins == 1
+
+
 def test_visits_are_completed_from_records(spark):
     day = [dt.datetime(2014, 1, d) for d in range(1, 9)]
     visits = spark.createDataFrame(
