fixed_width_load: rejected lines are found and numbered in one scan

Symptom: fixed_width_load read the delivered file three times: to find rejected lines, to count lines for their numbers, and to write the typed rows.
Evidence: 7.30 million rows read for 1.46 million lines; the write of the rejects had two text scans in its plan.
Fix: one scan groups the good lines of a split into a single counted row and keeps each rejected line; numbers come from that small table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 714 -> 559 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.96 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3406 -> 2135 s, shuffle 0.05 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 25.69 -> 17.77 GB, longest task 30 -> 34 s, peak JVM execution memory of a task 34 -> 38 MB; with hot keys, at 1 GB of input CPU 786 -> 506 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 2.96 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelake.session import checkpoint_dir
+
 DATE_PATTERN = "yyyyMMdd"
 END_MARK = "\u0003"
 
@@ -67,7 +69,7 @@ def _split_typed(lines: DataFrame, layout: list[Field], raw: list[Column], broke
     for i in range(len(layout)):
         bad = bad | (F.col(f"__{i}").isNotNull() & F.col(f"__typed_{i}").isNull())
     rows = typed.where(~bad).select(*[F.col(f"__typed_{i}").alias(f.name) for i, f in enumerate(layout)])
-    return rows, _number(typed.where(bad).select(*lines.columns), lines)
+    return rows, _rejects(typed, bad)
 
 
 def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -80,18 +82,21 @@ def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
-def _number(chosen: DataFrame, lines: DataFrame) -> DataFrame:
-    """``file_name, line_no, line`` of the chosen lines; line numbers are 1-based per file.
+def _rejects(lines: DataFrame, bad: Column) -> DataFrame:
+    """``file_name, line_no, line`` of the bad lines; line numbers are 1-based per file.
 
     A line's number is its position in its split plus the lines of the file's earlier splits. A file scan's
-    partitions are fixed, so the ids repeat exactly when a task is retried.
+    partitions are fixed, so the ids repeat exactly when a task is retried. Bad lines are found and all lines are counted
+    in one scan, which runs at once: the good lines of a split are summed up in one row before anything moves.
     """
-    splits = lines.groupBy("file_name", "__block").agg(
-        F.min("__mid").alias("__first"), F.count(F.lit(1)).alias("__n")
-    )
+    checkpoint_dir(lines.sparkSession)
+    tally = lines.groupBy(
+        "file_name", "__block", F.when(bad, F.col("__mid")).alias("__mid"), F.when(bad, F.col("line")).alias("line")
+    ).agg(F.min("__mid").alias("__first"), F.count(F.lit(1)).alias("__n")).checkpoint()
+    splits = tally.groupBy("file_name", "__block").agg(F.min("__first").alias("__first"), F.sum("__n").alias("__n"))
     earlier = Window.partitionBy("file_name").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
-    return chosen.join(offsets, ["file_name", "__block"]).select(
+    return tally.drop("__first", "__n").where("__mid IS NOT NULL").join(offsets, ["file_name", "__block"]).select(
         "file_name", (F.col("__mid") - F.col("__first") + F.col("__before") + 1).alias("line_no"), "line"
     )
 

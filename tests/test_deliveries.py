@@ -79,6 +79,27 @@ def test_delimited_lines_that_do_not_fit_are_kept_apart(spark, tmp_path):
         (2, "z,y"), (3, "2,y,EXTRA"), (5, '4,"open'), (8, "6,,,")]
 
 
+def test_rejects_and_line_numbers_come_from_one_scan(spark, tmp_path):
+    # Made-up lines: in one file each third is broken, one has blank and short lines, one is empty and one all broken.
+    lines = {
+        "a": [f"{i:4}2015010{1 + i % 9}" if i % 3 else "   x20150101" for i in range(300)],
+        "b": ["", "   7", "   8        ", "    20151340", "   9 20150101"], "c": [], "d": ["?"] * 3,
+    }
+    for name, text in lines.items():
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in text))
+    layout = dlv.layout_from_rows([("n", "NUM", 4), ("day", "DATE", 8)])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        rows, rejects = dlv.read_fixed_width(spark, [str(tmp_path / name) for name in lines], layout)
+        assert rejects.inputFiles() == []
+        assert rows.count() == 200 + 3
+        found = sorted((r.file_name[-1], r.line_no, r.line) for r in rejects.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    bad = {"a": range(1, 301, 3), "b": (4, 5), "d": (1, 2, 3)}
+    assert found == [(name, n, lines[name][n - 1]) for name in bad for n in bad[name]]
+
+
 def test_published_tables_join(spark, sf0001, tmp_path):
     rows = {r.table_name: r for r in pipeline.publish_cdm(spark, sf0001, str(tmp_path)).collect()}
     people = read_current(spark, f"{tmp_path}/cdm/demographic").select("patid")
