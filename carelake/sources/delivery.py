fixed_width_load: a field is typed once per check and once per load

Symptom: fixed_width_load spent most of its time cutting and typing fields.
Evidence: the filter for rejected lines cut each field up to four times and typed it, texts included, before the loaded columns did so again.
Fix: only numbers and dates are checked, by their value first; their text is looked at only where there is no value.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 714 -> 559 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.96 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3406 -> 2135 s, shuffle 0.05 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 25.69 -> 17.77 GB, longest task 30 -> 34 s, peak JVM execution memory of a task 34 -> 38 MB; with hot keys, at 1 GB of input CPU 786 -> 506 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 2.96 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -62,14 +62,14 @@ def _split_typed(lines: DataFrame, layout: list[Field], raw: list[Column], broke
 
     Rejects are ``broken`` lines and those with a field that has text but no value of its type.
     """
-    texts = [F.when(text != "", text).alias(f"__{i}") for i, text in enumerate(raw)]
-    cut = lines.select("*", *texts, broken.alias("__broken"))
-    typed = cut.select("*", *[_typed(F.col(f"__{i}"), f).alias(f"__typed_{i}") for i, f in enumerate(layout)])
-    bad = F.coalesce(F.col("__broken"), F.lit(False))
-    for i in range(len(layout)):
-        bad = bad | (F.col(f"__{i}").isNotNull() & F.col(f"__typed_{i}").isNull())
-    rows = typed.where(~bad).select(*[F.col(f"__typed_{i}").alias(f.name) for i, f in enumerate(layout)])
-    return rows, _rejects(typed, bad)
+    values = [F.when(text != "", text) if f.spark_type == "string" else _typed(text, f) for text, f in zip(raw, layout)]
+    bad = F.coalesce(broken, F.lit(False))
+    for text, value, f in zip(raw, values, layout):
+        # Text is never a bad value; others are rarely null, so their text is seldom looked at.
+        if f.spark_type != "string":
+            bad = bad | (value.isNull() & (F.coalesce(text, F.lit("")) != ""))
+    rows = lines.where(~bad).select(*[value.alias(f.name) for value, f in zip(values, layout)])
+    return rows, _rejects(lines, bad)
 
 
 def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -100,6 +100,16 @@ def test_rejects_and_line_numbers_come_from_one_scan(spark, tmp_path):
     assert found == [(name, n, lines[name][n - 1]) for name in bad for n in bad[name]]
 
 
+def test_fields_are_typed_once_to_check_a_line_and_once_to_load_it(spark, tmp_path):
+    # Made-up lines with an empty number, an empty text and a number that can't be read.
+    (tmp_path / "in").write_text("  12abc\n    abc\n   7\n  x abc\n")
+    rows, _ = dlv.read_fixed_width(spark, [str(tmp_path / "in")], dlv.layout_from_rows([("n", "NUM", 4), ("name", "CHAR", 3)]))
+    assert sorted(map(tuple, rows.collect()), key=str) == [(12, "abc"), (7, None), (None, "abc")]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    # A number is typed twice and its text looked at once more where there is none; texts are only loaded.
+    assert (plan.count("try_cast("), plan.count("rtrim(")) == (2, 3 + 2)
+
+
 def test_published_tables_join(spark, sf0001, tmp_path):
     rows = {r.table_name: r for r in pipeline.publish_cdm(spark, sf0001, str(tmp_path)).collect()}
     people = read_current(spark, f"{tmp_path}/cdm/demographic").select("patid")
