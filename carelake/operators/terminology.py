@@ -231,26 +231,28 @@ def concept_patient_counts(
 
     Child counts cannot be summed, since a patient may sit under several children. So patients are numbered densely, each
     concept gets a bitmap of its patients per block of numbers, and an ancestor's bitmap joins those of the concepts below
-    it. Facts move once, to the task of their patient's block; no row is made for a patient and an ancestor.
+    it. Facts move once, to the task of their patient's block; no row is made for a patient and an ancestor. Concepts move
+    as numbers, not as text, and only those under a term.
     """
     pairs = subtree_pairs(terms)
     codes = terms.where(F.col("c_basecode").isNotNull()).select(
         F.col("c_fullname").alias("descendant"), F.col("c_basecode").alias("concept_cd")
     ).distinct()
-    concept_ancestors = pairs.join(codes, "descendant").select("ancestor", "concept_cd").distinct()
+    concepts = dense_number(codes.select("concept_cd").distinct(), ["concept_cd"], "concept")
+    concept_ancestors = pairs.join(codes, "descendant").join(concepts, "concept_cd").select("ancestor", "concept").distinct()
     checkpoint_dir(facts.sparkSession)
-    # Read twice below; facts are made once.
-    patient_concepts = facts.select(F.col(patient_col).alias("patient"), "concept_cd").where(
-        F.col("patient").isNotNull()
+    # Read twice below; facts are made once. The concepts of a terminology are few, however many facts there are.
+    patient_concepts = facts.where(F.col(patient_col).isNotNull()).join(F.broadcast(concepts), "concept_cd").select(
+        F.col(patient_col).alias("patient"), "concept"
     ).distinct().checkpoint()
     numbers = dense_number(patient_concepts.select("patient").distinct(), ["patient"], "number")
     counts = (
         patient_concepts.join(numbers, "patient")
-        .select("concept_cd", F.bitmap_bucket_number("number").alias("block"), F.bitmap_bit_position("number").alias("bit"))
+        .select("concept", F.bitmap_bucket_number("number").alias("block"), F.bitmap_bit_position("number").alias("bit"))
         .repartition("block")
-        .groupBy("block", "concept_cd")
+        .groupBy("block", "concept")
         .agg(F.bitmap_construct_agg("bit").alias("patients"))
-        .join(concept_ancestors, "concept_cd")
+        .join(concept_ancestors, "concept")
         .groupBy("block", "ancestor")
         .agg(F.bitmap_count(F.bitmap_or_agg("patients")).alias("n"))
         .groupBy("ancestor")

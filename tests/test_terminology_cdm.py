@@ -90,3 +90,27 @@ def test_counts_fill_only_missing_unless_reset(spark):
     kept = {r.c_fullname: r.c_totalnum for r in term.concept_patient_counts(terms, facts).collect()}
     fresh = {r.c_fullname: r.c_totalnum for r in term.concept_patient_counts(terms, facts, reset=True).collect()}
     assert kept == {"\\A\\": 7, "\\A\\B\\": 12} and fresh == {"\\A\\": 12, "\\A\\B\\": 12}
+
+
+def test_patients_are_counted_once_and_concepts_move_as_numbers(spark):
+    from carelake.operators import terminology as term
+
+    rows = [("\\A\\", None), ("\\A\\B\\", "c1"), ("\\A\\C\\", "c2"), ("\\A\\D\\", "c1"), ("\\E\\", "c3")]
+    terms = spark.createDataFrame(
+        [(path, "N", path, "LA", code, "concept_dimension") for path, code in rows],
+        "c_fullname string, c_synonym_cd string, c_name string, c_visualattributes string, c_basecode string, c_tablename string",
+    )
+    pairs = [("p", "c1"), ("p", "c1"), ("p", "c2"), ("q", "c2"), ("r", "unknown"), ("r", None), (None, "c1"), (None, None)]
+    facts = spark.createDataFrame(pairs, "bene_id string, concept_cd string")
+    counts = term.concept_patient_counts(terms, facts, min_cell=0)
+    assert {r.c_fullname[-2:-1]: r.c_totalnum for r in counts.collect()} == {"A": 2, "B": 1, "C": 2, "D": 1, "E": 0}
+    for some_terms, some_facts in ((terms, facts.limit(0)), (terms.where("c_basecode IS NULL"), facts)):
+        assert {r.c_totalnum for r in term.concept_patient_counts(some_terms, some_facts, min_cell=0).collect()} == {0}
+
+    def steps(plan):
+        yield plan
+        for i in range(plan.children().size()):
+            yield from steps(plan.children().apply(i))
+
+    moved = [x for x in steps(counts._jdf.queryExecution().analyzed()) if x.nodeName() == "RepartitionByExpression"]
+    assert len(moved) == 1 and "string" not in moved[0].schema().simpleString()
